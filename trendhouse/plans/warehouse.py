@@ -9,7 +9,6 @@ log is an append-only Parquet table of audit rows.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,11 +86,12 @@ class Warehouse:
               version: str | None = None, mode: str = "overwrite") -> int:
         """Write a table whole (or append) and log the step with its observed row count."""
         started = dt.datetime.now(dt.timezone.utc)
-        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if name == "fact_video_stats":
-            observed = clustered(observed, list(FACT_LAYOUT))
-        observed.write.mode(mode).parquet(self.path(name, version))
+            df = clustered(df, list(FACT_LAYOUT))
+        # Observed above any range-partitioning exchange, whose sampling pass
+        # would otherwise count rows twice.
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(self.path(name, version))
         rows = int(obs.get.get("rows", 0))
         self.log.step(pipeline, step or f"WRITE_{name.upper()}", "SUCCESS", rows, started)
         return rows
@@ -111,7 +111,3 @@ def clustered(df: DataFrame, by: list[str], partitions: int | None = None) -> Da
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
-
-
-def elapsed(since: float) -> float:
-    return round(time.time() - since, 3)
