@@ -409,3 +409,190 @@ SELECT path, max(size_bytes) AS size_bytes, timezone('UTC', landed_at) AS landed
 FROM landed_files
 WHERE ends_with(path, 'videos.csv.gz') OR ends_with(path, '_category_id.json.gz')
 GROUP BY path, landed_at"""
+
+# --------------------------------------------------------------------------
+# One merge batch at t0 = 2019-07-01 00:00 UTC
+# --------------------------------------------------------------------------
+
+_T0 = "TIMESTAMP '2019-07-01 00:00:00'"
+_VIDEO_COLS = ", ".join(STAGING_VIDEO_COLUMNS)
+_CAT_COLS = "category_id, category_name, assignable, etag, source_file, load_timestamp"
+
+
+def _cols(prefix: str, cols: str) -> str:
+    return ", ".join(f"{prefix}.{c.strip()}" for c in cols.split(","))
+
+
+_VIDEO_SPLIT = f""",
+before AS (SELECT * FROM staging_videos WHERE load_timestamp <= {_T0}),
+later AS (SELECT * FROM staging_videos WHERE load_timestamp > {_T0}),
+batch AS (
+  SELECT {_VIDEO_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, trending_date ORDER BY load_timestamp DESC,
+      {_rest(("video_id", "trending_date", "load_timestamp"))}) AS rn
+    FROM later WHERE video_id IS NOT NULL AND trending_date IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT {_VIDEO_COLS} FROM later WHERE video_id IS NULL OR trending_date IS NULL
+),
+merged AS (
+  SELECT {_cols('b', _VIDEO_COLS)} FROM before t JOIN batch b
+    ON t.video_id = b.video_id AND t.trending_date = b.trending_date
+  UNION ALL SELECT {_cols('t', _VIDEO_COLS)} FROM before t ANTI JOIN batch b
+    ON t.video_id = b.video_id AND t.trending_date = b.trending_date
+  UNION ALL SELECT {_cols('b', _VIDEO_COLS)} FROM batch b ANTI JOIN before t
+    ON t.video_id = b.video_id AND t.trending_date = b.trending_date
+),
+changes AS (
+  SELECT n.*, CASE WHEN n.video_id IS NOT NULL AND n.trending_date IS NOT NULL AND EXISTS (
+      SELECT 1 FROM before t WHERE t.video_id = n.video_id AND t.trending_date = n.trending_date)
+    THEN 'UPDATE' ELSE 'INSERT' END AS change_type
+  FROM (SELECT * FROM merged EXCEPT ALL SELECT * FROM before) n
+)"""
+
+LATEST_VIDEO_SNAPSHOTS = "WITH " + STAGING_VIDEOS + f"""
+SELECT {_VIDEO_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id, trending_date ORDER BY load_timestamp DESC,
+    {_rest(("video_id", "trending_date", "load_timestamp"))}) AS rn
+  FROM staging_videos WHERE video_id IS NOT NULL AND trending_date IS NOT NULL) WHERE rn = 1
+UNION ALL SELECT {_VIDEO_COLS} FROM staging_videos WHERE video_id IS NULL OR trending_date IS NULL"""
+
+UPSERT_STAGING_VIDEOS = "WITH " + STAGING_VIDEOS + _VIDEO_SPLIT + "\nSELECT * FROM merged"
+
+STAGING_VIDEO_CHANGES = "WITH " + STAGING_VIDEOS + _VIDEO_SPLIT + """
+SELECT video_id, trending_date, title, category_id, publish_date, views, likes, dislikes, comment_count,
+  description, source_file, load_timestamp, change_type FROM changes"""
+
+_CATEGORY_SPLIT = f""",
+before AS (SELECT * FROM staging_categories WHERE load_timestamp <= {_T0}),
+later AS (SELECT * FROM staging_categories WHERE load_timestamp > {_T0}),
+batch AS (
+  SELECT {_CAT_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY load_timestamp DESC,
+      category_name ASC NULLS LAST, assignable ASC NULLS LAST, etag ASC NULLS LAST,
+      source_file ASC NULLS LAST) AS rn
+    FROM later WHERE category_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT {_CAT_COLS} FROM later WHERE category_id IS NULL
+),
+merged AS (
+  SELECT {_cols('b', _CAT_COLS)} FROM before t JOIN batch b ON t.category_id = b.category_id
+  UNION ALL SELECT {_cols('t', _CAT_COLS)} FROM before t ANTI JOIN batch b ON t.category_id = b.category_id
+  UNION ALL SELECT {_cols('b', _CAT_COLS)} FROM batch b ANTI JOIN before t ON t.category_id = b.category_id
+)"""
+
+UPSERT_STAGING_CATEGORIES = "WITH " + STAGING_CATEGORIES + _CATEGORY_SPLIT + "\nSELECT * FROM merged"
+
+STAGING_CATEGORY_CHANGES = "WITH " + STAGING_CATEGORIES + _CATEGORY_SPLIT + """
+SELECT n.*, CASE WHEN n.category_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM before t WHERE t.category_id = n.category_id) THEN 'UPDATE' ELSE 'INSERT' END AS change_type
+FROM (SELECT * FROM merged EXCEPT ALL SELECT * FROM before) n"""
+
+_DIM_VIDEO_ATTRS = ("video_id, title, channel_title, category_id, publish_date, publish_year, publish_month, "
+                    "publish_day, tags, thumbnail_link, comments_disabled, ratings_disabled, "
+                    "video_error_or_removed, description, source_file, load_timestamp")
+
+
+def _scd2_video(null_safe: bool) -> str:
+    tracked = ["title", "channel_title", "category_id", "description"]
+    if null_safe:
+        diff = " OR ".join(f"b.{c} IS DISTINCT FROM c.{c}" for c in tracked)
+    else:
+        diff = " OR ".join(f"coalesce(b.{c} <> c.{c}, FALSE)" for c in tracked)
+    return "WITH " + STAGING_VIDEOS + f""",
+start AS (
+  SELECT video_id AS video_key, {_DIM_VIDEO_ATTRS},
+    CAST(row_number() OVER (PARTITION BY video_id ORDER BY load_timestamp ASC NULLS LAST,
+      {_TRENDING_DAY} ASC NULLS LAST, {_rest(("video_id", "load_timestamp"))}) AS INTEGER) AS version,
+    count(*) OVER (PARTITION BY video_id) AS n
+  FROM staging_videos WHERE load_timestamp <= {_T0}
+),
+start_dim AS (SELECT * EXCLUDE (n), version = n AS is_current FROM start),
+later AS (SELECT * FROM staging_videos WHERE load_timestamp > {_T0}),
+batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY load_timestamp DESC,
+      {_TRENDING_DAY} DESC NULLS LAST, {_rest(("video_id", "load_timestamp"))}) AS rn
+    FROM later WHERE video_id IS NOT NULL) WHERE rn = 1
+),
+cur AS (SELECT * FROM start_dim WHERE is_current),
+top AS (SELECT video_id, max(version) AS top FROM start_dim GROUP BY video_id),
+changed AS (SELECT b.* FROM batch b JOIN cur c ON b.video_id = c.video_id WHERE {diff}),
+new_ids AS (SELECT b.* FROM batch b ANTI JOIN cur c ON b.video_id = c.video_id),
+out AS (
+  SELECT video_key, {_DIM_VIDEO_ATTRS}, version,
+    CASE WHEN is_current AND video_id IN (SELECT video_id FROM changed) THEN FALSE ELSE is_current END AS is_current
+  FROM start_dim
+  UNION ALL SELECT c.video_id, {_cols('c', _DIM_VIDEO_ATTRS)}, CAST(t.top + 1 AS INTEGER), TRUE
+  FROM changed c JOIN top t ON t.video_id = c.video_id
+  UNION ALL SELECT video_id, {_DIM_VIDEO_ATTRS}, 1, TRUE FROM new_ids
+  UNION ALL SELECT video_id, {_DIM_VIDEO_ATTRS}, 1, TRUE FROM later WHERE video_id IS NULL
+)
+SELECT video_key, video_id, title, channel_title, category_id, publish_date, tags, description, source_file,
+  load_timestamp, version, is_current FROM out"""
+
+
+SCD2_DIM_VIDEO = _scd2_video(False)
+SCD2_DIM_VIDEO_NULL_SAFE = _scd2_video(True)
+
+SCD2_DIM_CATEGORY = "WITH " + STAGING_CATEGORIES + f""",
+start AS (
+  SELECT category_id AS category_key, {_CAT_COLS},
+    CAST(row_number() OVER (PARTITION BY category_id ORDER BY load_timestamp ASC NULLS LAST,
+      category_name ASC NULLS LAST, assignable ASC NULLS LAST, etag ASC NULLS LAST,
+      source_file ASC NULLS LAST) AS INTEGER) AS version,
+    count(*) OVER (PARTITION BY category_id) AS n
+  FROM staging_categories WHERE load_timestamp <= {_T0}
+),
+start_dim AS (SELECT * EXCLUDE (n), version = n AS is_current FROM start),
+later AS (SELECT * FROM staging_categories WHERE load_timestamp > {_T0}),
+batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY load_timestamp DESC,
+      category_name ASC NULLS LAST, assignable ASC NULLS LAST, etag ASC NULLS LAST,
+      source_file ASC NULLS LAST) AS rn
+    FROM later WHERE category_id IS NOT NULL) WHERE rn = 1
+),
+cur AS (SELECT * FROM start_dim WHERE is_current),
+top AS (SELECT category_id, max(version) AS top FROM start_dim GROUP BY category_id),
+changed AS (
+  SELECT b.* FROM batch b JOIN cur c ON b.category_id = c.category_id
+  WHERE coalesce(b.category_name <> c.category_name, FALSE) OR coalesce(b.assignable <> c.assignable, FALSE)
+     OR coalesce(b.etag <> c.etag, FALSE)
+),
+new_ids AS (SELECT b.* FROM batch b ANTI JOIN cur c ON b.category_id = c.category_id)
+SELECT category_key, {_CAT_COLS}, version,
+  CASE WHEN is_current AND category_id IN (SELECT category_id FROM changed) THEN FALSE ELSE is_current END
+    AS is_current
+FROM start_dim
+UNION ALL SELECT c.category_id, {_cols('c', _CAT_COLS)}, CAST(t.top + 1 AS INTEGER), TRUE
+FROM changed c JOIN top t ON t.category_id = c.category_id
+UNION ALL SELECT category_id, {_CAT_COLS}, 1, TRUE FROM new_ids
+UNION ALL SELECT category_id, {_CAT_COLS}, 1, TRUE FROM later WHERE category_id IS NULL"""
+
+UPSERT_FACT_VIDEO_STATS = "WITH " + STAGING_VIDEOS + _VIDEO_SPLIT + f""",
+cal_start AS (SELECT min(publish_date) AS d0 FROM before),
+cal AS (
+  SELECT d AS full_date, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key
+  FROM (SELECT CAST(unnest(generate_series(d0, d0 + INTERVAL 999 DAY, INTERVAL 1 DAY)) AS DATE) AS d FROM cal_start)
+  WHERE d <= current_date
+),
+target AS (
+  SELECT s.video_id AS video_key, s.category_id AS category_key, c.date_key, s.views, s.likes, s.dislikes,
+    s.comment_count, s.trending_date, s.source_file, s.load_timestamp
+  FROM before s JOIN cal c ON c.full_date = s.publish_date
+),
+latest_changes AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, trending_date ORDER BY load_timestamp DESC,
+      {_rest(("video_id", "trending_date", "load_timestamp"))}) AS rn
+    FROM changes WHERE video_id IS NOT NULL AND trending_date IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT * EXCLUDE (change_type), NULL FROM changes WHERE video_id IS NULL OR trending_date IS NULL
+),
+fb AS (
+  SELECT s.video_id AS video_key, s.category_id AS category_key, c.date_key, s.views, s.likes, s.dislikes,
+    s.comment_count, s.trending_date, s.source_file, s.load_timestamp
+  FROM latest_changes s JOIN cal c ON c.full_date = s.publish_date
+)
+SELECT t.video_key, t.category_key, t.date_key, b.views, b.likes, b.dislikes, b.comment_count, t.trending_date,
+  b.source_file, b.load_timestamp
+FROM target t JOIN fb b ON t.video_key = b.video_key AND t.trending_date = b.trending_date
+UNION ALL SELECT t.* FROM target t ANTI JOIN fb b ON t.video_key = b.video_key AND t.trending_date = b.trending_date
+UNION ALL SELECT b.* FROM fb b ANTI JOIN target t ON t.video_key = b.video_key AND t.trending_date = b.trending_date"""
