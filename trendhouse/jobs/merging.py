@@ -16,6 +16,7 @@ from ..operators.dimensions import build_dim_category, build_dim_date, build_dim
 from ..operators.merge import latest_per_key, scd2, table_changes, upsert
 from ..schemas import (CATEGORY_TRACKED, FACT_COLUMNS, FACT_MERGE_KEY, STAGING_CATEGORY_COLUMNS,
                        STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY, VIDEO_TRACKED)
+from ..session import cut_lineage
 from . import common
 
 DEFAULT_T0 = "2019-07-01 00:00:00"
@@ -30,15 +31,24 @@ def split_at(df: DataFrame, t0: str = DEFAULT_T0) -> tuple[DataFrame, DataFrame]
     return df.where(F.col("load_timestamp") <= cut), df.where(F.col("load_timestamp") > cut)
 
 
+def staged_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging videos, checkpointed so later merge steps plan against a short lineage."""
+    return cut_lineage(common.star(spark, folder).staging_videos)
+
+
+def staged_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return cut_lineage(common.star(spark, folder).staging_categories)
+
+
 def _video_merge(spark: SparkSession, folder: str, t0: str):
-    staging = common.star(spark, folder).staging_videos
+    staging = staged_videos(spark, folder)
     before, later = split_at(staging, t0)
     batch = latest_per_key(later, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
     return before, batch
 
 
 def _category_merge(spark: SparkSession, folder: str, t0: str):
-    staging = common.star(spark, folder).staging_categories
+    staging = staged_categories(spark, folder)
     before, later = split_at(staging, t0)
     batch = latest_per_key(later, ["category_id"], STAGING_CATEGORY_COLUMNS)
     return before, batch
@@ -96,7 +106,7 @@ def staging_category_changes(spark: SparkSession, folder: str, t0: str = DEFAULT
 
 
 def _scd2_video(spark: SparkSession, folder: str, t0: str, null_safe: bool) -> DataFrame:
-    staging = common.star(spark, folder).staging_videos
+    staging = staged_videos(spark, folder)
     before, later = split_at(staging, t0)
     start = build_dim_video(before, current="latest")
     batch = latest_per_key(later, ["video_id"], STAGING_VIDEO_COLUMNS, latest_trending_day=True)
@@ -104,7 +114,7 @@ def _scd2_video(spark: SparkSession, folder: str, t0: str, null_safe: bool) -> D
 
 
 def _scd2_category(spark: SparkSession, folder: str, t0: str) -> DataFrame:
-    staging = common.star(spark, folder).staging_categories
+    staging = staged_categories(spark, folder)
     before, later = split_at(staging, t0)
     start = build_dim_category(before, current="latest")
     batch = latest_per_key(later, ["category_id"], STAGING_CATEGORY_COLUMNS)
@@ -161,7 +171,7 @@ def upsert_fact_video_stats(spark: SparkSession, folder: str, t0: str = DEFAULT_
     before, batch = _video_merge(spark, folder, t0)
     cal = build_dim_date(before)
     target = build_fact(before, cal)
-    after = upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES)
-    changes = table_changes(before, after, VIDEO_MERGE_KEY, batch)
+    after = cut_lineage(upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES))
+    changes = cut_lineage(table_changes(before, after, VIDEO_MERGE_KEY, batch))
     merged = upsert(target, fact_batch(changes, cal), FACT_MERGE_KEY, FACT_UPDATES)
     return merged.select(*FACT_COLUMNS)

@@ -64,6 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="trendhouse-")
     spark.conf.set("spark.checkpoint.dir", local)
@@ -71,6 +73,15 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Reliable checkpoints survive executor loss, unlike local ones.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder no earlier run has used, under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

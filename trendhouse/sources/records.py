@@ -25,16 +25,15 @@ def taken(records: DataFrame, suffix: str = VIDEO_FILE_SUFFIX) -> DataFrame:
     return records.where(F.col("source_file").endswith(suffix))
 
 
-def reject_reason(fields: dict[str, Column], field_count: Column) -> Column:
+def reject_reason(text: dict[str, Column], typed: dict[str, Column], field_count: Column) -> Column:
     """First failing rule: field count, then per field in file order a failed
     cast or an over-long text. NULL when the record is good."""
     checks = [F.when(F.coalesce(field_count != EXPECTED_FIELDS, F.lit(True)), F.lit("field_count"))]
     for name, type_name, limit in CSV_FIELDS:
-        text = fields[name]
         if type_name == "string":
-            checks.append(F.when(too_long(text, limit), F.lit(f"length:{name}")))
+            checks.append(F.when(too_long(text[name], limit), F.lit(f"length:{name}")))
         else:
-            checks.append(F.when(failed(text, parse_as(text, type_name)), F.lit(f"cast:{name}")))
+            checks.append(F.when(failed(text[name], typed[name]), F.lit(f"cast:{name}")))
     return F.coalesce(*checks)
 
 
@@ -42,16 +41,21 @@ def type_records(records: DataFrame) -> DataFrame:
     """All 16 fields typed, plus lineage and ``reject_reason``.
 
     Works on any frame with the 16 text fields, ``source_file``,
-    ``load_timestamp`` and ``field_count``.
+    ``load_timestamp`` and ``field_count``. Each field is parsed once; the
+    rejection rules compare the typed value with its text.
     """
-    cleaned = {name: null_tokens(F.col(name)) for name, _, _ in CSV_FIELDS}
-    typed = [parse_as(cleaned[name], t).cast(t).alias(name) if t != "string" else cleaned[name].alias(name)
-             for name, t, _ in CSV_FIELDS]
-    return records.select(
-        *typed,
+    tokens = records.select(*[null_tokens(F.col(n)).alias(n) for n, _, _ in CSV_FIELDS],
+                            "source_file", "load_timestamp", "field_count")
+    typed_names = [n for n, t, _ in CSV_FIELDS if t != "string"]
+    parsed = tokens.select("*", *[parse_as(F.col(n), t).cast(t).alias(f"_t_{n}")
+                                  for n, t, _ in CSV_FIELDS if t != "string"])
+    text = {n: F.col(n) for n, _, _ in CSV_FIELDS}
+    typed = {n: F.col(f"_t_{n}") for n in typed_names}
+    return parsed.select(
+        *[typed[n].alias(n) if n in typed else text[n] for n, _, _ in CSV_FIELDS],
         F.col("source_file"),
         F.col("load_timestamp"),
-        reject_reason(cleaned, F.col("field_count")).alias("reject_reason"),
+        reject_reason(text, typed, F.col("field_count")).alias("reject_reason"),
     )
 
 
