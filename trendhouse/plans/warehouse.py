@@ -27,45 +27,54 @@ FACT_LAYOUT = ("date_key", "category_key")
 
 
 class StepLog:
-    """Append-only audit rows: one per executed step, with its row count and timing."""
+    """Append-only audit rows: one per executed step, with its row count and timing.
+
+    Rows are buffered and appended in one write per :meth:`flush`, so a run of
+    many small steps costs one write to the log.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._next_id: int | None = None
+        self._pending: list[dict] = []
 
     def _new_id(self) -> int:
         if self._next_id is None:
-            try:
+            top = None
+            if path_exists(self.spark, self.path):
                 top = self.spark.read.schema(STEP_LOG).parquet(self.path).agg(F.max("pipeline_run_id")).head()[0]
-            except Exception:
-                top = None
             self._next_id = (top or 0) + 1
         value = self._next_id
         self._next_id += 1
         return value
 
-    def append(self, rows: list[dict]) -> DataFrame:
-        """Append audit rows (dicts with ``STEP_LOG`` fields) and return them."""
+    def add(self, rows: list[dict]) -> list[dict]:
+        """Buffer audit rows (dicts with ``STEP_LOG`` fields); returns them with ids."""
         full = []
         for r in rows:
             row = {f.name: r.get(f.name) for f in STEP_LOG.fields}
             row["pipeline_run_id"] = self._new_id()
             full.append(row)
-        df = self.spark.createDataFrame(full, STEP_LOG)
-        df.write.mode("append").parquet(self.path)
-        return df
+        self._pending.extend(full)
+        return full
 
     def step(self, pipeline: str, step: str, status: str, records: int | None,
-             started: dt.datetime, error: str | None = None) -> None:
+             started: dt.datetime, error: str | None = None) -> dict:
         ended = dt.datetime.now(dt.timezone.utc)
-        self.append([{
+        return self.add([{
             "pipeline_name": pipeline, "step_name": step, "status": status, "records_processed": records,
             "error_message": error, "start_time": started, "end_time": ended,
             "duration_seconds": int((ended - started).total_seconds()),
-        }])
+        }])[0]
+
+    def flush(self) -> None:
+        if self._pending:
+            self.spark.createDataFrame(self._pending, STEP_LOG).write.mode("append").parquet(self.path)
+            self._pending = []
 
     def read(self) -> DataFrame:
+        self.flush()
         return self.spark.read.schema(STEP_LOG).parquet(self.path)
 
 
@@ -83,22 +92,44 @@ class Warehouse:
         return f"{base}/v={version}" if version is not None else base
 
     def write(self, name: str, df: DataFrame, pipeline: str = "DATA_TRANSFORMATION", step: str | None = None,
-              version: str | None = None, mode: str = "overwrite") -> int:
-        """Write a table whole (or append) and log the step with its observed row count."""
+              version: str | None = None, mode: str = "overwrite", partition_by: str | None = None,
+              dynamic: bool = False) -> int:
+        """Write a table whole (or append) and log the step with its observed row count.
+
+        The fact is laid out by (date_key, category_key); ``partition_by``
+        splits the files into one folder per value, and ``dynamic`` replaces
+        only the partitions present in ``df``.
+        """
         started = dt.datetime.now(dt.timezone.utc)
         if name == "fact_video_stats":
             df = clustered(df, list(FACT_LAYOUT))
         # Observed above any range-partitioning exchange, whose sampling pass
         # would otherwise count rows twice.
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(self.path(name, version))
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name, version))
         rows = int(obs.get.get("rows", 0))
         self.log.step(pipeline, step or f"WRITE_{name.upper()}", "SUCCESS", rows, started)
         return rows
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
+        self.log.flush()
         return self.spark.read.parquet(self.path(name, version))
 
+    def exists(self, name: str, version: str | None = None) -> bool:
+        return path_exists(self.spark, self.path(name, version))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
 
 def clustered(df: DataFrame, by: list[str], partitions: int | None = None) -> DataFrame:
     """Lay rows out by ``by`` (NULLs last): each output file covers a narrow,

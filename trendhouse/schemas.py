@@ -91,3 +91,40 @@ CATEGORY_TRACKED = ["category_name", "assignable", "etag"]
 
 VIDEO_MERGE_KEY = ["video_id", "trending_date"]
 FACT_MERGE_KEY = ["video_key", "trending_date"]
+
+_SPARK_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+                "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
+                "boolean": T.BooleanType(), "date": T.DateType()}
+
+
+def struct(fields: list[tuple[str, str]]) -> T.StructType:
+    """A nullable struct type from ``(name, type name)`` pairs."""
+    return T.StructType([T.StructField(n, _SPARK_TYPES[t]) for n, t in fields])
+
+
+RAW_VIDEO_TYPES = [(n, t) for n, t, _ in CSV_FIELDS] + [("source_file", "string"), ("load_timestamp", "timestamp")]
+STAGING_VIDEO_TYPES = RAW_VIDEO_TYPES + [("publish_date", "date"), ("publish_year", "int"),
+                                         ("publish_month", "int"), ("publish_day", "int")]
+STAGING_CATEGORY_TYPES = [("category_id", "bigint"), ("category_name", "string"), ("assignable", "boolean"),
+                          ("etag", "string"), ("source_file", "string"), ("load_timestamp", "timestamp")]
+DIM_DATE_TYPES = [("date_key", "bigint"), ("full_date", "date"), ("year", "int"), ("month", "int"),
+                  ("month_name", "string"), ("day", "int"), ("day_of_week", "int"), ("day_name", "string"),
+                  ("quarter", "int"), ("week_of_year", "int"), ("is_weekend", "boolean")]
+_STAGING = dict(STAGING_VIDEO_TYPES)
+DIM_VIDEO_TYPES = ([("video_key", "string")]
+                   + [(c, _STAGING[c]) for c in DIM_VIDEO_COLUMNS if c not in ("video_key", "version", "is_current")]
+                   + [("version", "int"), ("is_current", "boolean")])
+DIM_CATEGORY_TYPES = ([("category_key", "bigint")] + STAGING_CATEGORY_TYPES
+                      + [("version", "int"), ("is_current", "boolean")])
+FACT_TYPES = [("video_key", "string"), ("category_key", "bigint"), ("date_key", "bigint"), ("views", "bigint"),
+              ("likes", "bigint"), ("dislikes", "bigint"), ("comment_count", "bigint"),
+              ("trending_date", "string"), ("source_file", "string"), ("load_timestamp", "timestamp")]
+
+TABLE_SCHEMAS = {
+    "staging_videos": struct(STAGING_VIDEO_TYPES),
+    "staging_categories": struct(STAGING_CATEGORY_TYPES),
+    "dim_date": struct(DIM_DATE_TYPES),
+    "dim_video": struct(DIM_VIDEO_TYPES),
+    "dim_category": struct(DIM_CATEGORY_TYPES),
+    "fact_video_stats": struct(FACT_TYPES),
+}
