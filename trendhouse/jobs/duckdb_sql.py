@@ -596,3 +596,121 @@ SELECT t.video_key, t.category_key, t.date_key, b.views, b.likes, b.dislikes, b.
 FROM target t JOIN fb b ON t.video_key = b.video_key AND t.trending_date = b.trending_date
 UNION ALL SELECT t.* FROM target t ANTI JOIN fb b ON t.video_key = b.video_key AND t.trending_date = b.trending_date
 UNION ALL SELECT b.* FROM fb b ANTI JOIN target t ON t.video_key = b.video_key AND t.trending_date = b.trending_date"""
+
+# --------------------------------------------------------------------------
+# Landing area, scheduled loads, change reading, refresh
+# --------------------------------------------------------------------------
+
+_LANDINGS = """
+landings AS (
+  SELECT path, timezone('UTC', landed_at) AS landed_at, max(size_bytes) AS size_bytes,
+    CASE WHEN ends_with(path, 'videos.csv.gz') THEN 'videos' ELSE 'categories' END AS kind
+  FROM landed_files
+  WHERE ends_with(path, 'videos.csv.gz') OR ends_with(path, '_category_id.json.gz')
+  GROUP BY path, landed_at
+)"""
+
+_OUTCOMES = """,
+video_outcomes AS (
+  SELECT source_file, load_timestamp, count(*) AS landed_records,
+    count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+    count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+    count(DISTINCT CASE WHEN reject_reason IS NULL THEN video_id END) AS distinct_videos
+  FROM typed_records GROUP BY source_file, load_timestamp
+),
+doc_outcomes AS (
+  SELECT source_file, load_timestamp, sum(accepted) AS accepted, sum(rejected) AS rejected FROM (
+    SELECT source_file, load_timestamp, count(*) AS accepted, 0 AS rejected FROM raw_categories GROUP BY 1, 2
+    UNION ALL
+    SELECT source_file, load_timestamp, 0, count(*) FROM cat_files WHERE NOT json_valid(raw_json) GROUP BY 1, 2
+  ) GROUP BY 1, 2
+)"""
+
+FILE_MANIFEST = "WITH " + TYPED_RECORDS + "," + RAW_CATEGORIES + "," + _LANDINGS + _OUTCOMES + """,
+outcomes AS (
+  SELECT source_file, load_timestamp, accepted, rejected FROM video_outcomes
+  UNION ALL SELECT source_file, load_timestamp, accepted, rejected FROM doc_outcomes
+)
+SELECT l.path AS file_name, l.size_bytes AS file_size, CAST(coalesce(o.accepted, 0) AS BIGINT) AS row_count,
+  CAST(coalesce(o.rejected, 0) AS BIGINT) AS rejected_count, l.landed_at AS load_timestamp,
+  CASE WHEN coalesce(o.rejected, 0) = 0 THEN 'LOADED' WHEN coalesce(o.accepted, 0) = 0 THEN 'LOAD_FAILED'
+    ELSE 'PARTIALLY_LOADED' END AS status
+FROM landings l LEFT JOIN outcomes o ON o.source_file = l.path AND o.load_timestamp = l.landed_at"""
+
+SOURCE_RECONCILIATION = STAR + _OUTCOMES.replace("doc_outcomes AS", "unused_doc_outcomes AS") + """
+SELECT v.source_file, v.load_timestamp, v.landed_records, v.accepted, v.rejected,
+  (SELECT count(*) FROM staging_videos s WHERE s.source_file = v.source_file
+     AND s.load_timestamp = v.load_timestamp) AS staging_rows,
+  (SELECT count(*) FROM fact_video_stats f WHERE f.source_file = v.source_file
+     AND f.load_timestamp = v.load_timestamp) AS fact_rows,
+  v.distinct_videos
+FROM video_outcomes v"""
+
+LOAD_DIRECTORY = ("WITH " + TYPED_RECORDS.replace("ends_with(source_file, 'videos.csv.gz')",
+                                                  "ends_with(source_file, '.csv')")
+                  + "," + RAW_CATEGORIES.replace("ends_with(source_file, '_category_id.json.gz')",
+                                                 "ends_with(source_file, '.json')") + """
+SELECT video_id, trending_date, title, category_id, views, regexp_extract(source_file, '[^/]+$', 0) AS file_base,
+  'csv' AS kind, load_timestamp
+FROM typed_records WHERE reject_reason IS NULL
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, regexp_extract(source_file, '[^/]+$', 0), 'json', load_timestamp
+FROM raw_categories""")
+
+LOAD_NEW_FILES_ONCE = "WITH " + _LANDINGS + """,
+first_landing AS (SELECT path, min(landed_at) AS landed_at FROM landings GROUP BY path),
+counts AS (
+  SELECT source_file, timezone('UTC', load_timestamp) AS load_timestamp, count(*) AS n FROM trending_rows GROUP BY 1, 2
+  UNION ALL
+  SELECT source_file, timezone('UTC', load_timestamp), count(*) FROM category_docs GROUP BY 1, 2
+)
+SELECT f.path, f.landed_at,
+  TIMESTAMP '2018-01-01 00:00:00' + to_seconds(CAST(greatest(ceil(epoch(f.landed_at - TIMESTAMP '2018-01-01 00:00:00')
+    / 21600.0), 0) * 21600 AS BIGINT)) AS run_time,
+  CAST(coalesce(sum(c.n), 0) AS BIGINT) AS record_count
+FROM first_landing f LEFT JOIN counts c ON c.source_file = f.path AND c.load_timestamp = f.landed_at
+GROUP BY f.path, f.landed_at"""
+
+APPENDED_RAW_ROWS = "WITH " + RAW_VIDEOS + """
+SELECT * FROM raw_videos
+WHERE load_timestamp > TIMESTAMP '2019-07-01 00:00:00'
+  AND load_timestamp <= (SELECT max(load_timestamp) FROM raw_videos)"""
+
+REFRESH_STAR_BATCHES = "WITH " + STAGING_VIDEOS + f""",
+batched AS (SELECT *, time_bucket(INTERVAL 6 HOUR, load_timestamp) AS b FROM staging_videos),
+per_batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, trending_date, b ORDER BY load_timestamp DESC,
+      {_rest(("video_id", "trending_date", "load_timestamp"))}) AS rn
+    FROM batched WHERE video_id IS NOT NULL AND trending_date IS NOT NULL) WHERE rn = 1
+),
+used AS (SELECT * FROM per_batch WHERE publish_date IS NOT NULL),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, trending_date ORDER BY b) AS k FROM used)
+  WHERE k = 1
+),
+lasts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, trending_date ORDER BY b DESC) AS k FROM used)
+  WHERE k = 1
+)
+SELECT f.video_id AS video_key, f.category_id AS category_key,
+  CAST(strftime(f.publish_date, '%Y%m%d') AS BIGINT) AS date_key,
+  l.views, l.likes, l.dislikes, l.comment_count, f.trending_date, l.source_file, l.load_timestamp
+FROM firsts f JOIN lasts l ON l.video_id = f.video_id AND l.trending_date = f.trending_date
+UNION ALL
+SELECT video_id, category_id, CAST(strftime(publish_date, '%Y%m%d') AS BIGINT), views, likes, dislikes,
+  comment_count, trending_date, source_file, load_timestamp
+FROM staging_videos WHERE (video_id IS NULL OR trending_date IS NULL) AND publish_date IS NOT NULL"""
+
+RUN_QUALITY_CHECKS = STAR + _ORPHANS + """,
+n1 AS (SELECT count(*) AS n FROM fact_video_stats WHERE video_key IS NULL OR category_key IS NULL),
+n2 AS (SELECT count(*) AS n FROM orphans)
+SELECT 1 AS seq, 'DATA_QUALITY' AS pipeline_name, 'START_CHECKS' AS step_name, 'RUNNING' AS status,
+  0 AS records_processed, NULL AS error_message
+UNION ALL SELECT 2, 'DATA_QUALITY', 'NULL_KEY_CHECK', CASE WHEN n > 0 THEN 'FAILED' ELSE 'PASSED' END, n,
+  CASE WHEN n > 0 THEN 'Found records with null keys' END FROM n1
+UNION ALL SELECT 3, 'DATA_QUALITY', 'MISSING_CATEGORY_CHECK', CASE WHEN n > 0 THEN 'FAILED' ELSE 'PASSED' END, n,
+  CASE WHEN n > 0 THEN 'Found videos without valid categories' END FROM n2
+UNION ALL SELECT 4, 'DATA_QUALITY', 'COMPLETE', 'SUCCESS', 0, NULL"""
+
+REFRESH_STORED_REPORTS = CATEGORY_METRICS
