@@ -714,3 +714,16 @@ UNION ALL SELECT 3, 'DATA_QUALITY', 'MISSING_CATEGORY_CHECK', CASE WHEN n > 0 TH
 UNION ALL SELECT 4, 'DATA_QUALITY', 'COMPLETE', 'SUCCESS', 0, NULL"""
 
 REFRESH_STORED_REPORTS = CATEGORY_METRICS
+
+_FIRST_LANDINGS = """
+first_landing AS (
+  SELECT path, min(timezone('UTC', landed_at)) AS landed_at FROM landed_files WHERE ends_with(path, '{suffix}')
+  GROUP BY path
+)"""
+
+STREAM_VIDEO_FILES = "WITH " + RAW_VIDEOS + "," + _FIRST_LANDINGS.format(suffix="videos.csv.gz") + """
+SELECT r.* FROM raw_videos r JOIN first_landing f ON f.path = r.source_file AND f.landed_at = r.load_timestamp"""
+
+STREAM_CATEGORY_FILES = "WITH " + RAW_CATEGORIES + "," + _FIRST_LANDINGS.format(suffix="_category_id.json.gz") + """
+SELECT CAST(r.doc AS VARCHAR) AS doc, r.source_file, r.load_timestamp, r.doc_index, r.item_count
+FROM raw_categories r JOIN first_landing f ON f.path = r.source_file AND f.landed_at = r.load_timestamp"""
