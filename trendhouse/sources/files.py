@@ -34,8 +34,8 @@ def csv_reader(spark: SparkSession, sep: str = ",", glob: str = "*videos.csv.gz"
     Records with too few or too many fields are kept, flagged as corrupt.
     """
     base = spark.readStream if streaming else spark.read
-    return (base.schema(RECORD_SCHEMA).option("header", True).option("sep", sep).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+    return (base.format("csv").schema(RECORD_SCHEMA).option("header", True).option("sep", sep)
+            .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
             .option("pathGlobFilter", glob).option("recursiveFileLookup", True))
 
 
