@@ -49,3 +49,12 @@ def pick_first(df, keys: list[str], order: list[Column], columns: list[str]):
                       F.struct(*columns).alias("row"))
     return (df.groupBy(*keys).agg(F.min(packed).alias("_best"))
               .select(*[F.col(f"_best.row.{c}").alias(c) for c in columns]))
+
+
+def pick_last(df, keys: list[str], order: list[Column], columns: list[str]):
+    """One row per ``keys`` value: the last by ``order`` (struct keys from
+    :func:`asc_key`), computed as a partial ``max`` aggregate."""
+    packed = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
+                      F.struct(*columns).alias("row"))
+    return (df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+              .select(*[F.col(f"_best.row.{c}").alias(c) for c in columns]))

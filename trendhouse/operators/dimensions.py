@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns
+from ..functions.ordering import asc_key, pick_last
 from ..functions.parsing import trending_day
 from ..schemas import (DIM_CATEGORY_COLUMNS, DIM_DATE_COLUMNS, DIM_VIDEO_COLUMNS, FACT_COLUMNS,
                        STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS)
@@ -92,6 +93,30 @@ def build_dim_video(staging_videos: DataFrame, current: str = "all") -> DataFram
     )
 
 
+def video_rows(staging_videos: DataFrame) -> DataFrame:
+    """The video dimension's attribute rows, all current, without version numbers."""
+    return staging_videos.select(
+        F.col("video_id").alias("video_key"),
+        *[c for c in DIM_VIDEO_COLUMNS if c not in ("video_key", "version", "is_current")],
+        F.lit(True).alias("is_current"))
+
+
+def current_video_rows(staging_videos: DataFrame, current: str = "all") -> DataFrame:
+    """The rows :func:`build_dim_video` marks current, without numbering them.
+
+    With ``current="latest"`` that is each id's last row in version order,
+    picked by a partial ``max`` aggregate (NULL ids form one group).
+    """
+    rows = video_rows(staging_videos)
+    if current == "all":
+        return rows
+    order = ([asc_key("load_timestamp"), asc_key(trending_day(F.col("trending_date")))]
+             + [asc_key(c) for c in STAGING_VIDEO_COLUMNS if c not in ("video_id", "load_timestamp")])
+    cols = [c for c in DIM_VIDEO_COLUMNS if c not in ("video_key", "version", "is_current")]
+    last = pick_last(staging_videos, ["video_id"], order, cols)
+    return last.select(F.col("video_id").alias("video_key"), *cols, F.lit(True).alias("is_current"))
+
+
 def _current_flag(current: str, size_col: str) -> Column:
     if current == "all":
         return F.lit(True)

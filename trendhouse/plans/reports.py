@@ -37,8 +37,7 @@ SKETCH_RSD = 0.01
 
 
 def _video_rows(star: Star, cols: list[str], current_only: bool = False) -> DataFrame:
-    dim = star.dim_video.where(F.col("is_current")) if current_only else star.dim_video
-    return dim.select("video_id", *cols)
+    return star.video_rows(current_only).select("video_id", *cols)
 
 
 def _category_rows(star: Star, current_only: bool = False) -> DataFrame:
