@@ -11,13 +11,15 @@ from trendhouse.operators.cleanse import clean_videos
 from trendhouse.operators.quality import scd2_integrity
 from trendhouse.plans import reports
 from trendhouse.plans.ingest import load_run, load_schedule, registry
-from trendhouse.plans.refresh import StarRefresh, load_window, refresh_in_windows, replay_fact
+from trendhouse.plans.refresh import (StarRefresh, apply_category_windows, load_window, refresh_in_windows,
+                                      replay_fact)
 from trendhouse.plans.warehouse import Warehouse
 from trendhouse.schemas import LANDED_FILES, TRENDING_ROWS
 from trendhouse.sources.documents import load_category_documents
 from trendhouse.sources.files import read_delimited, read_json_files
 from trendhouse.sources.records import load_video_records, type_records
 from trendhouse.streaming.landing import LandedFileLoader
+from trendhouse.streaming.refresh import StreamingStarRefresh
 
 
 def _bag(df, cols):
@@ -74,7 +76,7 @@ def test_window_by_window_refresh_equals_one_pass(spark, scratch):
     for dim, key, name in [("dim_video", "video_id", "dim_video"), ("dim_category", "category_id", "dim_category")]:
         assert all(r["violations"] == 0 for r in scd2_integrity(refresh.current(dim), key, name).collect())
     star = refresh.star(refresh.manifest)
-    stored = wh.read("category_metrics", batches[-1])
+    stored = wh.read("category_metrics", refresh.manifest["category_metrics"])
     assert _bag(stored, stored.columns) == _bag(reports.category_metrics(star), stored.columns)
     checks = wh.log.read().where(F.col("pipeline_name") == "DATA_QUALITY")
     assert checks.where(F.col("step_name") == "COMPLETE").count() == len(batches)
@@ -166,3 +168,46 @@ def test_file_readers_round_trip(spark, scratch):
         fh.write(category_doc({2: ("Autos", True, "e")})[0])
     docs = load_category_documents(read_json_files(spark, scratch))
     assert [r["item_count"] for r in docs.collect()] == [1]
+
+
+def test_category_fold_equals_one_merge_per_window(spark, scratch):
+    # Made-up category files over five windows: a rename, a flag flip, a NULL
+    # etag (not a change), a new id, a file repeating the current values.
+    docs = docs_frame(spark, [
+        category_doc({2: ("Autos", True, "e1"), 10: ("Music", True, "e1")}, load_timestamp="2020-01-01T01:00:00"),
+        category_doc({2: ("Autos ", True, "e1")}, load_timestamp="2020-01-01T07:00:00"),
+        category_doc({2: ("Autos ", False, None), 15: ("Pets", True, "e1")}, load_timestamp="2020-01-01T13:00:00"),
+        category_doc({2: ("Autos ", False, "e1")}, "GB/GB_category_id.json.gz", "2020-01-01T13:30:00"),
+        category_doc({10: ("music", True, "e2")}, load_timestamp="2020-01-02T01:00:00"),
+        category_doc({10: ("music", True, "e2")}, load_timestamp="2020-01-02T07:00:00"),
+    ])
+    raw = load_category_documents(docs).withColumn("load_window", load_window(F.col("load_timestamp")))
+    stepwise = StarRefresh(Warehouse(spark, os.path.join(scratch, "stepwise")))
+    windows = sorted(r[0] for r in raw.select("load_window").distinct().collect())
+    for w in windows:
+        stepwise.apply(w, None, raw.where(F.col("load_window") == w).drop("load_window"))
+    folded = StarRefresh(Warehouse(spark, os.path.join(scratch, "folded")))
+    apply_category_windows(folded, "1-" + windows[-1], raw)
+    for name in ("dim_category", "staging_categories"):
+        a, b = stepwise.current(name), folded.current(name)
+        assert _bag(a, a.columns) == _bag(b, a.columns), name
+    versions = {(r["category_id"], r["version"]) for r in folded.current("dim_category").collect()}
+    assert versions == {(2, 1), (2, 2), (2, 3), (10, 1), (10, 2), (15, 1)}
+
+
+def test_streaming_refresh_equals_one_pass(spark, scratch):
+    records, files = _history(spark)
+    wh = Warehouse(spark, scratch)
+    window = load_window(F.col("load_timestamp"))
+    wh.write("raw_categories", load_category_documents(files).withColumn("load_window", window))
+    wh.write("raw_videos", load_video_records(records).withColumn("load_window", window))
+    streams = {n: spark.readStream.schema(wh.read(n).schema).parquet(wh.path(n)) for n in ("raw_categories", "raw_videos")}
+    refresh = StarRefresh(wh)
+    driver = StreamingStarRefresh(refresh)
+    driver.run(streams["raw_categories"], streams["raw_videos"], os.path.join(scratch, "checkpoints"))
+    # A restart with the same checkpoints finds nothing new and changes nothing.
+    StreamingStarRefresh(StarRefresh(wh)).run(streams["raw_categories"], streams["raw_videos"],
+                                              os.path.join(scratch, "checkpoints"))
+    expected = replay_fact(clean_videos(load_video_records(records)), load_window(F.col("load_timestamp")))
+    fact = StarRefresh(wh).current("fact_video_stats")
+    assert _bag(fact, expected.columns) == _bag(expected, expected.columns)

@@ -727,3 +727,5 @@ SELECT r.* FROM raw_videos r JOIN first_landing f ON f.path = r.source_file AND
 STREAM_CATEGORY_FILES = "WITH " + RAW_CATEGORIES + "," + _FIRST_LANDINGS.format(suffix="_category_id.json.gz") + """
 SELECT CAST(r.doc AS VARCHAR) AS doc, r.source_file, r.load_timestamp, r.doc_index, r.item_count
 FROM raw_categories r JOIN first_landing f ON f.path = r.source_file AND f.landed_at = r.load_timestamp"""
+
+STREAM_REFRESH_STAR = REFRESH_STAR_BATCHES

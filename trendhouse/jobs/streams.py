@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from ..plans.refresh import StarRefresh, load_window
 from ..schemas import CATEGORY_DOCS, TRENDING_ROWS
 from ..session import configure
+from ..sources.documents import load_category_documents
+from ..sources.records import load_video_records
 from ..streaming.landing import LandedFileLoader
+from ..streaming.refresh import StreamingStarRefresh
 from . import common
 
 
@@ -34,3 +40,19 @@ def stream_video_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_category_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw category documents after the landing stream has drained."""
     return _drain(spark, folder, "category_docs", "categories", "stream-categories")
+
+
+def stream_refresh_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Final fact of the streaming refresh: raw tables read as streams, categories
+    drained before videos, each video window applied as its own batch."""
+    wh = common.fresh_warehouse(spark, "stream-refresh")
+    window = load_window(F.col("load_timestamp"))
+    wh.write("raw_categories", load_category_documents(common.category_files(spark, folder))
+             .withColumn("load_window", window), "DATA_INGESTION", "LOAD_CATEGORY_DOCUMENTS")
+    wh.write("raw_videos", load_video_records(common.records(spark, folder)).withColumn("load_window", window),
+             "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
+    streams = {name: spark.readStream.schema(wh.read(name).schema).parquet(wh.path(name))
+               for name in ("raw_categories", "raw_videos")}
+    refresh = StarRefresh(wh)
+    StreamingStarRefresh(refresh).run(streams["raw_categories"], streams["raw_videos"], f"{wh.root}/checkpoints")
+    return refresh.current("fact_video_stats")

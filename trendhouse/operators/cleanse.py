@@ -33,15 +33,16 @@ def clean_videos(raw: DataFrame) -> DataFrame:
     )
 
 
-def flatten_categories(documents: DataFrame) -> DataFrame:
+def flatten_categories(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One staging row per element of each document's ``items`` array.
 
     The id is read as an integer from a JSON number or a numeric string; the
     assignable flag from a JSON boolean or ``true``/``false`` text in any case.
-    Names keep their case and spaces. The file's load time is kept.
+    Names keep their case and spaces. The file's load time is kept, and so
+    are the document columns named in ``keep``.
     """
     items = F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
-    exploded = documents.select("source_file", "load_timestamp", F.explode(items).alias("item"))
+    exploded = documents.select("source_file", "load_timestamp", *keep, F.explode(items).alias("item"))
     id_text = F.try_variant_get(F.col("item"), "$.id", "string")
     flag_text = F.lower(F.try_variant_get(F.col("item"), "$.snippet.assignable", "string"))
     return exploded.select(
@@ -51,4 +52,5 @@ def flatten_categories(documents: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("item"), "$.etag", "string").alias("etag"),
         F.col("source_file"),
         F.col("load_timestamp"),
-    ).select(*STAGING_CATEGORY_COLUMNS)
+        *keep,
+    ).select(*STAGING_CATEGORY_COLUMNS, *keep)

@@ -24,6 +24,7 @@ restarts are safe. One writer per warehouse is assumed.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,16 +158,27 @@ class StarRefresh:
             counts.update(self._categories(m, batch_id, raw_categories))
         if raw_videos is not None:
             counts.update(self._videos(m, batch_id, raw_videos))
+        self.finish(m, batch_id, counts)
+        return counts
+
+    def finish(self, m: dict, batch_id: str, counts: dict) -> None:
+        """End of a batch: checks, stored reports, log, and the manifest commit."""
         star = self.star(m)
         run_checks(self.wh.log, star.fact_video_stats, star.dim_category)
-        counts["category_metrics"] = self.wh.write("category_metrics", reports.category_metrics(star),
-                                                   step="REFRESH_CATEGORY_METRICS", version=batch_id)
+        # Category metrics read only the category dimension: when this batch
+        # left it as it was, the stored table still equals its report.
+        if "dim_category" in counts or "category_metrics" not in m:
+            counts["category_metrics"] = self.wh.write("category_metrics", reports.category_metrics(star),
+                                                       step="REFRESH_CATEGORY_METRICS", version=batch_id)
+            m["category_metrics"] = batch_id
         counts["daily_video_metrics"] = self.wh.write("daily_video_metrics", reports.daily_video_metrics(star),
                                                       step="REFRESH_DAILY_VIDEO_METRICS", version=batch_id)
-        m["category_metrics"] = m["daily_video_metrics"] = batch_id
+        m["daily_video_metrics"] = batch_id
         self.wh.log.flush()
         self._commit(batch_id, m)
-        return counts
+
+    def committed(self, batch_id: str) -> bool:
+        return any(b == batch_id for b, _ in self._completed())
 
     def _categories(self, m: dict, batch_id: str, raw: DataFrame) -> dict:
         shredded = flatten_categories(raw)
@@ -294,3 +306,102 @@ def refresh_in_windows(refresh: StarRefresh, raw_videos: DataFrame, raw_categori
                       if w in category_windows else None)
         done.append(w)
     return done
+
+
+
+CATEGORY_FOLD_SCHEMA = ("category_id bigint, category_name string, assignable boolean, etag string, "
+                        "source_file string, load_timestamp timestamp, version int, is_current boolean")
+_FOLD_COLUMNS = [c.split(" ")[0] for c in CATEGORY_FOLD_SCHEMA.split(", ")]
+
+
+def _missing(value) -> bool:
+    return value is None or (isinstance(value, float) and math.isnan(value))
+
+
+def _fold_category_versions(rows):
+    """Type-2 history of one category id over its windows, in order (one pandas group).
+
+    A row flagged ``_existing`` is the id's stored current version; every other
+    row is one window's latest staging row. A row opens a new version when a
+    tracked value differs from the current version's, a change to or from
+    NULL not counting.
+    """
+    import pandas as pd
+
+    tracked = ["category_name", "assignable", "etag"]
+    out, current, top = [], None, 0
+    for rec in rows.sort_values("_order", kind="stable").to_dict("records"):
+        if rec["_existing"]:
+            current, top = rec, int(rec["version"])
+            out.append(dict(rec, is_current=True))
+            continue
+        if current is not None and not any(
+                not _missing(rec[c]) and not _missing(current[c]) and rec[c] != current[c] for c in tracked):
+            continue
+        if current is not None:
+            out[-1]["is_current"] = False
+        top = top + 1 if current is not None else 1
+        current = dict(rec, version=top)
+        out.append(dict(current, is_current=True))
+    return pd.DataFrame(out, columns=_FOLD_COLUMNS)
+
+
+def fold_category_windows(dim: DataFrame, staged: DataFrame) -> DataFrame:
+    """Type-2 category history after applying many windows in order, in one pass.
+
+    ``staged`` holds staging category rows with a ``_window`` column. Each
+    window keeps its latest row per id; ids are folded independently with
+    ``applyInPandas``, a group holding the id's current version plus one row
+    per window it appears in (bounded by the number of category files, which
+    does not grow with video volume). The result equals one type-2 merge per
+    window.
+    """
+    cols = STAGING_CATEGORY_COLUMNS
+    rest = [c for c in cols if c not in ("category_id", "load_timestamp")]
+    order = [desc_key("load_timestamp", "timestamp")] + [asc_key(c) for c in rest]
+    per_window = pick_first(staged.where(F.col("category_id").isNotNull()), ["category_id", "_window"], order,
+                            cols + ["_window"])
+    live = F.col("is_current") & F.col("category_id").isNotNull()
+    state = dim.where(live).select(*cols, "version", F.lit(True).alias("_existing"), F.lit("").alias("_order"))
+    fresh = per_window.select(*cols, F.lit(None).cast("int").alias("version"), F.lit(False).alias("_existing"),
+                              F.col("_window").alias("_order"))
+    folded = state.unionByName(fresh).groupBy("category_id").applyInPandas(_fold_category_versions,
+                                                                           CATEGORY_FOLD_SCHEMA)
+    history = dim.where(~live).select(*cols, "version", "is_current")
+    null_ids = (staged.where(F.col("category_id").isNull())
+                .select(*cols, F.lit(1).alias("version"), F.lit(True).alias("is_current")))
+    rows = folded.unionByName(history).unionByName(null_ids)
+    return rows.select(F.col("category_id").alias("category_key"), *cols, "version", "is_current")
+
+
+def latest_category_rows(staged: DataFrame) -> DataFrame:
+    """Per category id, the row the last window leaves in staging (NULL ids: every row)."""
+    cols = STAGING_CATEGORY_COLUMNS
+    rest = [c for c in cols if c not in ("category_id", "load_timestamp")]
+    order = ([desc_key(F.col("_window").cast("long"), "number"), desc_key("load_timestamp", "timestamp")]
+             + [asc_key(c) for c in rest])
+    keyed = pick_first(staged.where(F.col("category_id").isNotNull()), ["category_id"], order, cols)
+    return keyed.unionByName(staged.where(F.col("category_id").isNull()).select(*cols))
+
+
+def apply_category_windows(refresh: StarRefresh, batch_id: str, raw_categories: DataFrame) -> dict:
+    """Apply many windows of category documents (``load_window`` column) as one batch.
+
+    Staging ends as one upsert per window would leave it, the dimension gets
+    the same type-2 history as one merge per window, and checks and stored
+    reports run once at the end.
+    """
+    m = refresh.manifest_before(batch_id)
+    staged = flatten_categories(raw_categories, keep=("load_window",)).withColumnRenamed("load_window", "_window")
+    staged = cut_lineage(staged)
+    wh = refresh.wh
+    before = refresh.read(m, "staging_categories")
+    merged = upsert(before, latest_category_rows(staged), ["category_id"], CATEGORY_UPDATES)
+    counts = {"staging_categories": wh.write("staging_categories", merged, step="PROCESS_NEW_CATEGORIES",
+                                             version=batch_id)}
+    m["staging_categories"] = batch_id
+    dim = fold_category_windows(refresh.read(m, "dim_category"), staged)
+    counts["dim_category"] = wh.write("dim_category", dim, step="UPDATE_DIM_CATEGORY", version=batch_id)
+    m["dim_category"] = batch_id
+    refresh.finish(m, batch_id, counts)
+    return counts
