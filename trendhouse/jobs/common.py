@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.cleanse import flatten_categories
 from ..plans.star import Star, build_star
 from ..plans.warehouse import Warehouse
-from ..session import configure, new_run_dir
+from ..session import configure, cut_lineage, new_run_dir
 from ..sources import read_input
+from ..sources.documents import load_category_documents
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +35,19 @@ def step_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star(spark: SparkSession, folder: str, current: str = "all") -> Star:
-    """The star built lazily from the landed inputs of ``folder``."""
-    return build_star(records(spark, folder), category_files(spark, folder), current=current)
+    """The star built from the landed inputs of ``folder``.
+
+    Staging videos are checkpointed in the shared folder first: the calendar,
+    the video dimension and the fact all read them, and parsing landed text
+    is the costliest step, so it runs once per job.
+    """
+    return build_star(records(spark, folder), category_files(spark, folder), current=current, stage=cut_lineage)
+
+
+def categories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Raw category documents and staging categories, without touching video records."""
+    raw = load_category_documents(category_files(spark, folder))
+    return raw, flatten_categories(raw)
 
 
 def fresh_warehouse(spark: SparkSession, label: str, env: str = "DEV") -> Warehouse:

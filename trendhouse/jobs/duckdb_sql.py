@@ -729,3 +729,91 @@ SELECT CAST(r.doc AS VARCHAR) AS doc, r.source_file, r.load_timestamp, r.doc_ind
 FROM raw_categories r JOIN first_landing f ON f.path = r.source_file AND f.landed_at = r.load_timestamp"""
 
 STREAM_REFRESH_STAR = REFRESH_STAR_BATCHES
+
+# --------------------------------------------------------------------------
+# Statements composed from the ones above
+# --------------------------------------------------------------------------
+
+WRITE_FACT_CLUSTERED = BUILD_FACT_VIDEO_STATS
+
+
+def _integrity(dimension: str, statement: str, id_col: str) -> str:
+    return f"""
+SELECT '{dimension}' AS dimension, rule, CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS violations FROM (
+  SELECT unnest(['no_current', 'many_current', 'duplicate_version', 'version_gap']) AS rule,
+    unnest([cur = 0, cur > 1, dv < n, NOT (lo = 1 AND hi = n AND dv = n)]) AS bad
+  FROM (SELECT {id_col}, count(*) FILTER (WHERE is_current) AS cur, count(*) AS n,
+          count(DISTINCT version) AS dv, min(version) AS lo, max(version) AS hi
+        FROM ({statement}) WHERE {id_col} IS NOT NULL GROUP BY {id_col})
+) GROUP BY rule"""
+
+
+SCD2_INTEGRITY_CHECK = (_integrity("dim_video", SCD2_DIM_VIDEO, "video_id") + "\nUNION ALL"
+                        + _integrity("dim_category", SCD2_DIM_CATEGORY, "category_id"))
+
+CHECK_REPORT_INVARIANTS = f"""
+WITH top AS ({TOP_VIDEOS_BY_CATEGORY}), dis AS ({MOST_DISLIKED_VIDEOS}), likes AS ({CATEGORY_LIKES}),
+cats AS ({TOP_CATEGORIES_2014_2018}), src AS ({VIDEO_COUNTS_BY_SOURCE})
+SELECT 'top_videos_not_empty' AS rule, CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations FROM top
+UNION ALL SELECT 'top_videos_max_10', CAST(count(*) AS BIGINT) FROM (
+  SELECT category_name FROM top GROUP BY category_name HAVING count(*) > 10)
+UNION ALL SELECT 'disliked_exactly_5', CAST(CASE WHEN count(*) <> 5 THEN 1 ELSE 0 END AS BIGINT) FROM dis
+UNION ALL SELECT 'disliked_percentage', CAST(count(*) FILTER (WHERE NOT (
+  (dislike_percentage IS NULL AND CAST(dislikes AS DOUBLE) / CAST(views AS DOUBLE) * 100 IS NULL)
+  OR coalesce(abs(dislike_percentage - CAST(dislikes AS DOUBLE) / CAST(views AS DOUBLE) * 100) <= 0.001, FALSE)))
+  AS BIGINT) FROM dis
+UNION ALL SELECT 'auto_likes_name', CAST(count(*) FILTER (WHERE category_name IS DISTINCT FROM 'Autos & Vehicles')
+  AS BIGINT) FROM likes
+UNION ALL SELECT 'auto_likes_order', CAST(count(*) FILTER (WHERE NOT coalesce(min_likes <= avg_likes
+  AND avg_likes <= max_likes, FALSE)) AS BIGINT) FROM likes
+UNION ALL SELECT 'top_categories_max_3', CAST(CASE WHEN count(*) > 3 THEN 1 ELSE 0 END AS BIGINT) FROM cats
+UNION ALL SELECT 'top_categories_years', CAST(count(*) FILTER (WHERE coalesce(min_year < 2014 OR max_year > 2018,
+  FALSE)) AS BIGINT) FROM cats
+UNION ALL SELECT 'source_counts_not_empty', CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) FROM src
+UNION ALL SELECT 'source_counts_positive', CAST(count(*) FILTER (WHERE video_count <= 0) AS BIGINT) FROM src"""
+
+
+def _performance(by: str, joins: str) -> str:
+    return STAR + f"""
+SELECT {by}, count(DISTINCT f.video_key) AS video_count, count(*) AS snapshot_count,
+  CAST(sum(f.views) AS DECIMAL(38,0)) AS total_views, CAST(sum(f.likes) AS DECIMAL(38,0)) AS total_likes,
+  CAST(sum(f.dislikes) AS DECIMAL(38,0)) AS total_dislikes,
+  CAST(sum(f.comment_count) AS DECIMAL(38,0)) AS total_comments, avg(CAST(f.views AS DOUBLE)) AS avg_views,
+  CAST(sum(f.likes) AS DOUBLE) / CAST(nullif(sum(f.likes) + sum(f.dislikes), 0) AS DOUBLE) AS like_ratio,
+  max(f.views) AS peak_views
+FROM fact_video_stats f {joins} GROUP BY {by}"""
+
+
+CHANNEL_PERFORMANCE = _performance(
+    "v.channel_title", "JOIN dim_video_latest v ON v.video_id = f.video_key AND v.is_current")
+CATEGORY_PERFORMANCE = _performance(
+    "c.category_name", "JOIN dim_category_latest c ON c.category_id = f.category_key AND c.is_current")
+
+_VIEWS = [("TOP_VIDEOS_BY_CATEGORY", TOP_VIDEOS_BY_CATEGORY), ("MOST_DISLIKED_VIDEOS", MOST_DISLIKED_VIDEOS),
+          ("AUTO_CATEGORY_LIKES", CATEGORY_LIKES), ("TOP_CATEGORIES_VIDEOS_2014_2018", TOP_CATEGORIES_2014_2018),
+          ("VIDEO_COUNTS_BY_SOURCE", VIDEO_COUNTS_BY_SOURCE), ("DAILY_VIDEO_METRICS", DAILY_VIDEO_METRICS),
+          ("CATEGORY_METRICS", CATEGORY_METRICS)]
+
+PUBLISH_ENVIRONMENT_VIEWS = "\nUNION ALL\n".join(
+    f"SELECT 'DEV' AS env, '{name}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in _VIEWS)
+
+DEPLOY_ENVIRONMENT = (f"SELECT 'DEV' AS env, table_name AS object_name, 'TABLE' AS object_type, "
+                      f"CAST(row_count AS BIGINT) AS row_count FROM ({BUILD_STAR})\nUNION ALL\n"
+                      + "\nUNION ALL\n".join(
+                          f"SELECT 'DEV', '{name}', 'VIEW', CAST(count(*) AS BIGINT) FROM ({sql})" for name, sql in _VIEWS))
+
+TRENDING_STREAKS = "WITH " + STAGING_VIDEOS + f""",
+days AS (
+  SELECT video_id, split_part(source_file, '/', 1) AS region, CAST({_TRENDING_DAY} AS DATE) AS day,
+    max(views) AS views
+  FROM staging_videos WHERE video_id IS NOT NULL AND ({_TRENDING_DAY}) IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+islands AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY video_id, region ORDER BY day) AS INTEGER) AS island
+  FROM days
+)
+SELECT video_id, region, min(day) AS streak_start, max(day) AS streak_end, count(*) AS days,
+  max(views) AS peak_views
+FROM islands GROUP BY video_id, region, island"""

@@ -33,11 +33,11 @@ def split_at(df: DataFrame, t0: str = DEFAULT_T0) -> tuple[DataFrame, DataFrame]
 
 def staged_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Staging videos, checkpointed so later merge steps plan against a short lineage."""
-    return cut_lineage(common.star(spark, folder).staging_videos)
+    return common.star(spark, folder).staging_videos
 
 
 def staged_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(common.star(spark, folder).staging_categories)
+    return cut_lineage(common.categories(spark, folder)[1])
 
 
 def _video_merge(spark: SparkSession, folder: str, t0: str):
@@ -56,7 +56,7 @@ def _category_merge(spark: SparkSession, folder: str, t0: str):
 
 def latest_video_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Staging videos reduced to the latest loaded row per (video_id, trending_date)."""
-    return latest_per_key(common.star(spark, folder).staging_videos, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
+    return latest_per_key(staged_videos(spark, folder), VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
 
 
 def upsert_staging_videos(spark: SparkSession, folder: str, t0: str = DEFAULT_T0) -> DataFrame:

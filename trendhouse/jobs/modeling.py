@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profiling
-from ..operators.cleanse import clean_videos, flatten_categories
+from ..operators.cleanse import clean_videos
 from ..operators.dimensions import build_dim_category, build_dim_date, build_dim_video, build_fact, extend_dim_date
 from ..plans.build import BUILD_TABLES, build_into, load_raw_categories, load_raw_videos
+from ..sources import records as record_loader
 from ..sources.records import rejected_record_summary as summarise_rejects
 from . import common
 
@@ -40,15 +41,15 @@ def rejected_record_summary(spark: SparkSession, folder: str) -> DataFrame:
 def clean_staging_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The staging videos table: trimmed text, zero counters NULL, publish date parts."""
     wh = common.fresh_warehouse(spark, "staging-videos")
-    wh.write("staging_videos", clean_videos(common.star(spark, folder).raw_videos), step="CREATE_STAGING_VIDEOS")
+    wh.write("staging_videos", clean_videos(record_loader.load_video_records(common.records(spark, folder))),
+             step="CREATE_STAGING_VIDEOS")
     return wh.read("staging_videos")
 
 
 def flatten_staging_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The staging categories table: one row per category item."""
     wh = common.fresh_warehouse(spark, "staging-categories")
-    wh.write("staging_categories", flatten_categories(common.star(spark, folder).raw_categories),
-             step="CREATE_STAGING_CATEGORIES")
+    wh.write("staging_categories", common.categories(spark, folder)[1], step="CREATE_STAGING_CATEGORIES")
     return wh.read("staging_categories")
 
 
@@ -70,7 +71,7 @@ def extend_dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_category_job(spark: SparkSession, folder: str) -> DataFrame:
     """The category dimension, every row current."""
     wh = common.fresh_warehouse(spark, "dim-category")
-    wh.write("dim_category", build_dim_category(common.star(spark, folder).staging_categories), step="CREATE_DIM_CATEGORY")
+    wh.write("dim_category", build_dim_category(common.categories(spark, folder)[1]), step="CREATE_DIM_CATEGORY")
     return wh.read("dim_category")
 
 

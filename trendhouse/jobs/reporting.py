@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
+from ..operators.dimensions import build_dim_category
 from ..plans import reports
 from . import common
 
@@ -76,7 +77,8 @@ def approx_daily_video_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per category id and name: dimension rows, first and last load."""
-    return reports.category_metrics(common.star(spark, folder))
+    _, staging = common.categories(spark, folder)
+    return reports.category_metrics_of(build_dim_category(staging))
 
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +114,8 @@ def check_report_invariants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_report_invariants(
         reports.top_videos_by_category(s), reports.most_disliked_videos(s), reports.category_likes(s),
         reports.top_categories(s), reports.video_counts_by_source(s))
+
+
+def trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive trending days per video and region, with peak views."""
+    return reports.trending_streaks(common.star(spark, folder).staging_videos)

@@ -18,10 +18,10 @@ a side only after measuring it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import percentage
+from ..functions.parsing import percentage, trending_day
 from ..operators.weighted import capped_weight, top_n_per_key, top_n_weighted
 from .star import Star
 
@@ -278,7 +278,12 @@ def category_metrics(star: Star) -> DataFrame:
     ``video_count`` counts category dimension rows, not videos; the name is
     kept because stored reports and dashboards use it.
     """
-    return star.dim_category.groupBy("category_id", "category_name").agg(
+    return category_metrics_of(star.dim_category)
+
+
+def category_metrics_of(dim_category: DataFrame) -> DataFrame:
+    """:func:`category_metrics` over a category dimension."""
+    return dim_category.groupBy("category_id", "category_name").agg(
         F.count(F.lit(1)).alias("video_count"),
         F.min("load_timestamp").alias("first_loaded"),
         F.max("load_timestamp").alias("last_loaded"))
@@ -330,3 +335,28 @@ REPORT_VIEWS = {
     "DAILY_VIDEO_METRICS": daily_video_metrics,
     "CATEGORY_METRICS": category_metrics,
 }
+
+
+# --------------------------------------------------------------------------
+# Trending streaks
+# --------------------------------------------------------------------------
+
+def trending_streaks(staging_videos: DataFrame) -> DataFrame:
+    """Runs of consecutive trending days per video and region, with peak views.
+
+    The region is the first folder of the landed file's path. Snapshots are
+    reduced to one row per (video, region, trending day) first, so a window
+    group holds at most one row per calendar day however many files repeat
+    a snapshot; days that are not ``yy.dd.MM`` text are left out.
+    """
+    days = (staging_videos
+            .select("video_id", F.substring_index("source_file", "/", 1).alias("region"),
+                    trending_day(F.col("trending_date")).alias("day"), "views")
+            .where(F.col("video_id").isNotNull() & F.col("day").isNotNull())
+            .groupBy("video_id", "region", "day").agg(F.max("views").alias("views")))
+    ordered = Window.partitionBy("video_id", "region").orderBy("day")
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(ordered)))
+    return (islands.groupBy("video_id", "region", "_island")
+            .agg(F.min("day").alias("streak_start"), F.max("day").alias("streak_end"),
+                 F.count(F.lit(1)).alias("days"), F.max("views").alias("peak_views"))
+            .drop("_island"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,15 +51,20 @@ TABLES = ["raw_videos", "raw_categories", "staging_videos", "staging_categories"
 
 
 def build_star(records: DataFrame, category_files: DataFrame, days: int = DEFAULT_CALENDAR_DAYS,
-               as_of: dt.date | str | None = None, current: str = "all") -> Star:
+               as_of: dt.date | str | None = None, current: str = "all",
+               stage: Callable[[DataFrame], DataFrame] | None = None) -> Star:
     """Full rebuild from landed records and category files.
 
     ``current="all"`` reproduces the historical build in which every
     dimension row is current; ``"latest"`` keeps one current row per id.
+    ``stage`` (for example a checkpoint) is applied to staging videos, which
+    the calendar, the video dimension and the fact all read.
     """
     raw_videos = load_video_records(records)
     raw_categories = load_category_documents(category_files)
     staging_videos = clean_videos(raw_videos)
+    if stage is not None:
+        staging_videos = stage(staging_videos)
     staging_categories = flatten_categories(raw_categories)
     dim_date = build_dim_date(staging_videos, days=days, as_of=as_of)
     return Star(

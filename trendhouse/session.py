@@ -57,20 +57,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     Read from ``spark.checkpoint.dir`` (on a cluster this names storage all
-    executors can reach). Only when the session has none, as in local tests,
-    a fresh folder is made and registered.
+    executors can reach), or from the context's checkpoint folder. Only when
+    the session has neither, as in local tests, a fresh folder is made and
+    registered as the context's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="trendhouse-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendhouse-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def cut_lineage(df):
