@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.refresh import StarRefresh, load_window
+from ..plans.warehouse import is_directory
 from ..schemas import CATEGORY_DOCS, TRENDING_ROWS
 from ..session import configure
 from ..sources.documents import load_category_documents
@@ -17,11 +18,17 @@ from . import common
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The landed table ``<folder>/<name>.parquet`` as a file stream (new files are picked up as they land)."""
+    """The landed table ``<folder>/<name>.parquet`` as a file stream (new files are picked up as they land).
+
+    The table may be a directory of files or a single file.
+    """
     configure(spark)
     schema = {"trending_rows": TRENDING_ROWS, "category_docs": CATEGORY_DOCS}[name]
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", True).parquet(folder))
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _drain(spark: SparkSession, folder: str, name: str, kind: str, label: str) -> DataFrame:
