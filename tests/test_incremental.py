@@ -211,3 +211,32 @@ def test_streaming_refresh_equals_one_pass(spark, scratch):
     expected = replay_fact(clean_videos(load_video_records(records)), load_window(F.col("load_timestamp")))
     fact = StarRefresh(wh).current("fact_video_stats")
     assert _bag(fact, expected.columns) == _bag(expected, expected.columns)
+
+
+def test_csv_files_stream_into_the_raw_table(spark, scratch):
+    # Made-up landed CSV files: two files, one re-landed later under the same path.
+    landing = os.path.join(scratch, "landing")
+    header = ",".join(["video_id", "trending_date", "title", "channel_title", "category_id", "publish_time", "tags",
+                       "views", "likes", "dislikes", "comment_count", "thumbnail_link", "comments_disabled",
+                       "ratings_disabled", "video_error_or_removed", "description"])
+
+    def land(folder, name, ids):
+        os.makedirs(os.path.join(landing, folder), exist_ok=True)
+        lines = [header] + [f"{i},17.14.11,T,C,2,2017-11-12T10:00:00.000Z,x,10,1,1,1,t.jpg,False,False,False,d"
+                            for i in ids]
+        with gzip.open(os.path.join(landing, folder, name), "wt", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    land("US", "US_1_videos.csv.gz", ["a", "b"])
+    land("GB", "GB_1_videos.csv.gz", ["c"])
+    from trendhouse.sources.files import as_records, csv_reader, list_files
+    listed = sorted(r["path"].rsplit("/", 1)[-1] for r in list_files(spark, landing, "*videos.csv.gz").collect())
+    assert listed == ["GB_1_videos.csv.gz", "US_1_videos.csv.gz"]
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    loader = LandedFileLoader(wh, "videos")
+    stream = as_records(csv_reader(spark, streaming=True).load(landing))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    loader.start(stream, checkpoint).awaitTermination()
+    land("FR", "FR_1_videos.csv.gz", ["d"])
+    LandedFileLoader(wh, "videos").start(stream, checkpoint).awaitTermination()
+    assert sorted(r["video_id"] for r in loader.table().collect()) == ["a", "b", "c", "d"]

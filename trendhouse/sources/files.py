@@ -79,3 +79,14 @@ def read_csv_by_header(spark: SparkSession, path: str, glob: str = "*.csv",
     cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in CSV_COLUMNS]
     return _lineage(raw.select(*cols, "_metadata"), load_ts).select(
         *CSV_COLUMNS, "source_file", "load_timestamp", F.lit(16).alias("field_count"))
+
+
+def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Files under ``path`` matching ``glob``, as rows of path, size and modification time.
+
+    File contents are never read: only the listing columns are selected, and
+    the binary-file source prunes the content column.
+    """
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+            .load(path).select("path", F.col("length").alias("size_bytes"),
+                               F.col("modificationTime").alias("modified_at")))
