@@ -9,11 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators.cleanse import clean_videos, flatten_categories
 from ..operators.dimensions import DEFAULT_CALENDAR_DAYS, build_dim_category, build_dim_date, build_dim_video, build_fact
+from ..schemas import RAW_VIDEO_COLUMNS
+from ..session import cut_lineage
 from ..sources.documents import load_category_documents, rejected_category_files
-from ..sources.records import load_video_records, rejected_video_records
+from ..sources.records import taken, type_records
 from .star import Star
 from .warehouse import Warehouse
 
@@ -22,9 +25,15 @@ BUILD_TABLES = ["raw_videos", "raw_categories", "staging_videos", "staging_categ
 
 
 def load_raw_videos(wh: Warehouse, records: DataFrame) -> int:
-    """Accepted records to the raw videos table, rejected ones to quarantine."""
-    wh.write("raw_rejected_videos", rejected_video_records(records), "DATA_INGESTION", "QUARANTINE_VIDEO_RECORDS")
-    return wh.write("raw_videos", load_video_records(records), "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
+    """Accepted records to the raw videos table, rejected ones to quarantine.
+
+    Records are typed once and checkpointed; both outputs split that result.
+    """
+    typed = cut_lineage(type_records(taken(records)))
+    ok = F.col("reject_reason").isNull()
+    wh.write("raw_rejected_videos", typed.where(~ok), "DATA_INGESTION", "QUARANTINE_VIDEO_RECORDS")
+    return wh.write("raw_videos", typed.where(ok).select(*RAW_VIDEO_COLUMNS), "DATA_INGESTION",
+                    "LOAD_VIDEO_RECORDS")
 
 
 def load_raw_categories(wh: Warehouse, files: DataFrame) -> int:
