@@ -118,9 +118,11 @@ def scd2(dim: DataFrame, batch: DataFrame, id_col: str, key_col: str, tracked: l
     """
     attrs = [c for c in dim.columns if c not in (key_col, "version", "is_current")]
     keyed = batch.where(F.col(id_col).isNotNull())
-    current = dim.where(F.col("is_current") & F.col(id_col).isNotNull()).select(
+    # Only the batch's ids need their current row and highest version.
+    scoped = dim.join(keyed.select(id_col).distinct(), id_col, "left_semi")
+    current = scoped.where(F.col("is_current")).select(
         id_col, *[F.col(c).alias(f"_cur_{c}") for c in tracked], F.lit(True).alias("_has_current"))
-    top = dim.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("version").alias("_top"))
+    top = scoped.groupBy(id_col).agg(F.max("version").alias("_top"))
     classified = (keyed.join(current, id_col, "left").join(top, id_col, "left")
                   .withColumn("_has_current", F.coalesce(F.col("_has_current"), F.lit(False))))
     changed = classified.where(F.col("_has_current") & differs(tracked, null_safe))

@@ -203,7 +203,9 @@ class StarRefresh:
 
     def _videos(self, m: dict, batch_id: str, raw: DataFrame) -> dict:
         cleaned = clean_videos(raw)
-        batch = latest_per_key(cleaned, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
+        # The partition lookup, the merge and the change feed all read the
+        # reduced batch: compute it once.
+        batch = cut_lineage(latest_per_key(cleaned, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS))
         parts = [r[0] for r in batch.select(staging_partition()).distinct().collect()]
         before = self.read_parts(m, "staging_videos", parts)
         merged = upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES)
