@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from trendhouse.operators.merge import latest_per_key, scd2, table_changes, upsert
+from trendhouse.operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes
 
 TARGET = "k string, d string, v bigint, c bigint"
 
@@ -72,3 +72,17 @@ def _scd2_history(spark, null_safe):
 def test_scd2_scenarios(spark):
     assert _scd2_history(spark, False) == [1, 1, 1, 2, 3, 3]
     assert _scd2_history(spark, True) == [1, 2, 2, 3, 4, 4]
+
+
+def test_upsert_changes_equal_the_compared_feed(spark):
+    # Made-up target with a repeated key, one row already equal to the batch,
+    # NULL values and a NULL key; the batch updates, repeats and inserts.
+    target = spark.createDataFrame([("a", "1", 1, 10), ("a", "1", 7, 70), ("b", "1", None, 30), ("c", "1", 5, 50),
+                                    (None, "1", 4, 40)], TARGET)
+    batch = spark.createDataFrame([("a", "1", 7, 70), ("b", "1", None, 30), ("c", "1", None, 50),
+                                   ("d", "1", 9, 90), (None, "1", 6, 60)], TARGET)
+    after = upsert(target, batch, ["k", "d"], ["v", "c"])
+    compared = table_changes(target, after, ["k", "d"], batch)
+    cols = ["k", "d", "v", "c", "change_type"]
+    assert _rows(upsert_changes(target, batch, ["k", "d"]), cols) == _rows(compared, cols)
+    assert len(_rows(compared, cols)) == 4

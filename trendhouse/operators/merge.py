@@ -141,3 +141,29 @@ def scd2(dim: DataFrame, batch: DataFrame, id_col: str, key_col: str, tracked: l
              .unionByName(as_dim(new_ids, F.lit(1)))
              .unionByName(as_dim(batch.where(F.col(id_col).isNull()), F.lit(1))))
     return kept.unionByName(added.select(*dim.columns))
+
+
+def upsert_changes(before: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The change feed of ``upsert(before, batch, keys, <all other columns>)``, without the merged table.
+
+    After such an upsert every target row with a batch key equals the batch
+    row, so the new images are, per key, one copy of the batch row for each
+    target row that differs from it (UPDATE), the batch rows whose key is
+    new (INSERT), and the batch rows with a NULL key part (INSERT). This is
+    the bag difference that :func:`table_changes` computes, found with one
+    keyed join instead of a comparison of whole rows.
+    """
+    present = _all_present(keys)
+    keyed = batch.where(present)
+    columns = [c for c in batch.columns if c not in keys]
+    incoming = keyed.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in columns], F.lit(True))
+    differing = (before.join(incoming, keys).groupBy(*keys).agg(F.count_if(~same).alias("_differ"))
+                 .where(F.col("_differ") > 0))
+    updates = (keyed.join(differing, keys)
+               .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_differ"))))
+               .select(*batch.columns, F.lit("UPDATE").alias("change_type")))
+    inserts = (keyed.join(before.where(present).select(*keys).distinct(), keys, "left_anti")
+               .select(*batch.columns, F.lit("INSERT").alias("change_type")))
+    unkeyed = batch.where(~present).select(*batch.columns, F.lit("INSERT").alias("change_type"))
+    return updates.unionByName(inserts).unionByName(unkeyed)

@@ -4,8 +4,8 @@ Each batch:
 
 1. shreds and merges new category documents into staging categories;
 2. cleans and merges new video rows into staging videos;
-3. derives each staging change feed once and shares it between the
-   dimension merges and the fact merge;
+3. derives each staging change feed once, from the merge's keys, and
+   shares it between the dimension merges and the fact merge;
 4. applies type-2 history to both dimensions;
 5. extends the calendar to every publish date seen;
 6. merges the fact, keeping category and date keys of matched rows;
@@ -33,7 +33,7 @@ from ..functions.calendar import calendar_columns
 from ..functions.ordering import asc_key, desc_key, pick_first
 from ..operators.cleanse import clean_videos, flatten_categories
 from ..operators.dimensions import build_fact
-from ..operators.merge import latest_per_key, scd2, table_changes, upsert
+from ..operators.merge import latest_per_key, scd2, upsert, upsert_changes
 from ..schemas import (CATEGORY_TRACKED, DIM_CATEGORY_COLUMNS, DIM_DATE_COLUMNS, DIM_VIDEO_COLUMNS, FACT_COLUMNS,
                        FACT_MERGE_KEY, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, TABLE_SCHEMAS,
                        VIDEO_MERGE_KEY, VIDEO_TRACKED)
@@ -187,8 +187,7 @@ class StarRefresh:
         n = self.wh.write("staging_categories", upsert(before, batch, ["category_id"], CATEGORY_UPDATES),
                           step="PROCESS_NEW_CATEGORIES", version=batch_id)
         m["staging_categories"] = batch_id
-        after = self.read(m, "staging_categories")
-        changed = self.wh.write("staging_category_changes", table_changes(before, after, ["category_id"], batch),
+        changed = self.wh.write("staging_category_changes", upsert_changes(before, batch, ["category_id"]),
                                 step="STAGING_CATEGORY_CHANGES", version=batch_id)
         out = {"staging_categories": n, "staging_category_changes": changed}
         if changed:
@@ -211,8 +210,7 @@ class StarRefresh:
         merged = upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES)
         n = self._write_parts(m, "staging_videos", merged, staging_partition(), parts, batch_id,
                               "PROCESS_NEW_VIDEOS")
-        after = self.read_parts(m, "staging_videos", parts)
-        changed = self.wh.write("staging_video_changes", table_changes(before, after, VIDEO_MERGE_KEY, batch),
+        changed = self.wh.write("staging_video_changes", upsert_changes(before, batch, VIDEO_MERGE_KEY),
                                 step="STAGING_VIDEO_CHANGES", version=batch_id)
         out = {"staging_videos": n, "staging_video_changes": changed}
         if not changed:
