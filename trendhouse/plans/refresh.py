@@ -217,11 +217,19 @@ class StarRefresh:
             return out
         changes = self.wh.read("staging_video_changes", batch_id).select(*STAGING_VIDEO_COLUMNS)
 
-        calendar = self.read(m, "dim_date")
-        new_days = extend_calendar(calendar, changes)
-        added = self.wh.write("dim_date", new_days, step="EXTEND_DIM_DATE", version=batch_id)
-        if added:
-            m["dim_date"] = list(m.get("dim_date") or []) + [batch_id]
+        # The calendar is one contiguous run of days; its span is kept in the
+        # manifest, so a batch whose publish dates fall inside it adds nothing.
+        lo, hi = changes.agg(F.min("publish_date"), F.max("publish_date")).head()
+        span = m.get("dim_date_span")
+        inside = lo is None or (span is not None and span[0] <= lo.isoformat() and hi.isoformat() <= span[1])
+        added = 0
+        if not inside:
+            new_days = extend_calendar(self.read(m, "dim_date"), changes)
+            added = self.wh.write("dim_date", new_days, step="EXTEND_DIM_DATE", version=batch_id)
+            if added:
+                m["dim_date"] = list(m.get("dim_date") or []) + [batch_id]
+            m["dim_date_span"] = [min(lo.isoformat(), span[0]) if span else lo.isoformat(),
+                                  max(hi.isoformat(), span[1]) if span else hi.isoformat()]
         out["dim_date"] = added
 
         dim_batch = latest_per_key(changes, ["video_id"], STAGING_VIDEO_COLUMNS, latest_trending_day=True)
