@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents, free_name
-from .words import Memo, runs, words_of
+from .words import Memo, lay_out, runs, words_of
 
 #: Labelled rows of each class that a model is fitted on at most.
-SAMPLE = 5000
+SAMPLE = 4000
 #: Expected severity from which a text counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -68,25 +68,26 @@ def fit_severity(texts: pa.Array, toxic: np.ndarray, grades: np.ndarray | None =
     owner, word, distinct = distinct_words(texts)
     numbers: dict[str, int] = {}
     lists = [[numbers.setdefault(f, len(numbers)) for f in word_features(w)] if w else [] for w in distinct.to_pylist()]
-    sizes = np.array([len(x) for x in lists])
-    flat = np.array([f for x in lists for f in x], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    count = sizes[word]
-    owner = np.repeat(owner, count)
-    ends = np.cumsum(count)
-    feature = flat[np.repeat(starts[word] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
+    of_word = np.repeat(np.arange(len(lists)), list(map(len, lists)))
+    feature = np.fromiter((f for x in lists for f in x), np.int64, len(of_word))
+    del lists
 
     toxic = np.asarray(toxic, bool)
     n, bad = len(toxic), toxic.sum()
-    seen = np.bincount(feature, minlength=len(numbers))
-    hits = np.bincount(feature, weights=toxic[owner], minlength=len(numbers))
+    seen = np.bincount(feature, weights=np.bincount(word, minlength=len(distinct))[of_word], minlength=len(numbers))
+    hits = np.bincount(feature, weights=np.bincount(word[toxic[owner]], minlength=len(distinct))[of_word], minlength=len(numbers))
     expected = seen * bad / max(n, 1)
     evidence = (hits - expected) ** 2 / np.maximum(expected * (1 - bad / max(n, 1)), 1e-9)
     chosen = np.flatnonzero((evidence >= least_evidence) & (seen >= 3))
+    names = np.array(list(numbers), object)[chosen].tolist()
     place = np.full(len(numbers), -1)
     place[chosen] = np.arange(len(chosen))
-    kept = place[feature] >= 0
-    owner, feature = owner[kept], place[feature[kept]]
+    del numbers
+    kept = place[feature] >= 0  # from here on, only what is left of each word's features
+    of_word, feature = of_word[kept], place[feature[kept]]
+    count = np.bincount(of_word, minlength=len(distinct))
+    starts, count = (np.cumsum(count) - count)[word], count[word]
+    owner, feature = np.repeat(owner, count), lay_out(feature, starts, count)
     if grades is None:
         telling = (hits > 2 * expected)[chosen]
         amount = np.bincount(owner, weights=telling[feature], minlength=n)
@@ -116,8 +117,7 @@ def fit_severity(texts: pa.Array, toxic: np.ndarray, grades: np.ndarray | None =
         first -= move[len(chosen)]
         gaps -= move[len(chosen) + 1:]
     thresholds = first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
-    names = list(numbers)
-    return SeverityModel({names[f]: float(w) for f, w in zip(chosen, weights)}, thresholds.tolist())
+    return SeverityModel(dict(zip(names, weights.tolist())), thresholds.tolist())
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
