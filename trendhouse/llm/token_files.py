@@ -130,10 +130,31 @@ def _word_ids(tokenizer: bytes) -> Memo:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_buffer(tokenizer)
+    space = library.encode(" ", add_special_tokens=False).tokens[0]
+    opens = np.array([(library.id_to_token(i) or "").startswith(space) for i in range(library.get_vocab_size())])
+
+    def one_by_one(words: list[str]) -> list[bytes]:
+        return [np.array(x.ids, np.uint32).tobytes() for x in library.encode_batch_fast(words, add_special_tokens=False)]
+
+    def together(words: list[str]) -> list[bytes]:
+        """Words with a space before and none inside are encoded as one text; each begins at an id that opens with a space."""
+        ids = np.array(library.encode("".join(words), add_special_tokens=False).ids, np.uint32)
+        starts = (np.flatnonzero(opens[ids]) * 4).tolist()
+        if len(starts) != len(words):
+            return one_by_one(words)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes() for k in range(0, len(words), 1000)
-                for x in library.encode_batch_fast(words[k:k + 1000], add_special_tokens=False)]
+        plain = [word[:1] == " " and word[1:].split() == [word[1:]] for word in words]
+
+        def parts(flag: bool) -> Iterator[bytes]:
+            some = [word for word, p in zip(words, plain) if p == flag]
+            for k in range(0, len(some), 500):
+                yield from (together if flag else one_by_one)(some[k:k + 500])
+
+        found = {flag: parts(flag) for flag in (True, False)}
+        return [next(found[flag]) for flag in plain]
 
     return Memo(encode)
 
