@@ -240,3 +240,39 @@ def test_csv_files_stream_into_the_raw_table(spark, scratch):
     land("FR", "FR_1_videos.csv.gz", ["d"])
     LandedFileLoader(wh, "videos").start(stream, checkpoint).awaitTermination()
     assert sorted(r["video_id"] for r in loader.table().collect()) == ["a", "b", "c", "d"]
+
+
+def test_second_drain_applies_late_rows_and_category_changes(spark, scratch):
+    records, files = _history(spark)
+    late_categories = docs_frame(spark, [category_doc({2: ("Renamed", True, "e9"), 77: ("New", True, "e1")},  # made up
+                                                      "US/late_category_id.json.gz", "2030-01-01T01:00:00")])
+    wh = Warehouse(spark, scratch)
+    window = load_window(F.col("load_timestamp"))
+    videos = load_video_records(records).withColumn("load_window", window)
+    late = sorted(r[0] for r in videos.select("load_window").distinct().collect())[1]
+    first, second = videos.where(F.col("load_window") != late), videos.where(F.col("load_window") == late)
+
+    def drain():
+        streams = {n: spark.readStream.schema(wh.read(n).schema).parquet(wh.path(n)) for n in ("raw_categories", "raw_videos")}
+        StreamingStarRefresh(StarRefresh(wh)).run(streams["raw_categories"], streams["raw_videos"], os.path.join(scratch, "checkpoints"))
+
+    wh.write("raw_categories", load_category_documents(files).withColumn("load_window", window))
+    wh.write("raw_videos", first)
+    drain()
+    wh.write("raw_categories", load_category_documents(late_categories).withColumn("load_window", window), mode="append")
+    wh.write("raw_videos", second, mode="append")
+    drain()
+    expected = replay_fact(clean_videos(load_video_records(records)), load_window(F.col("load_timestamp")))
+    star = StarRefresh(wh)
+    assert _bag(star.current("fact_video_stats"), expected.columns) == _bag(expected, expected.columns)
+    current = {r["category_id"]: r["category_name"] for r in star.current("dim_category").where("is_current").collect()}
+    assert current[2] == "Renamed" and current[77] == "New"
+
+
+def test_loader_takes_files_that_land_after_it_started(spark, scratch):
+    _, records, _ = _landings(spark)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    empty_listing = spark.createDataFrame([], "path string, landed_at timestamp")
+    loader = LandedFileLoader(wh, "videos", empty_listing)
+    loader.load_batch(records, 0)
+    assert sorted(r["video_id"] for r in loader.table().collect()) == ["x1", "y2"]

@@ -3,6 +3,9 @@
 import datetime as dt
 
 from builders import category_doc, docs_frame, record, records_frame
+from pyspark.sql import functions as F
+
+from trendhouse.functions.parsing import iso_timestamp_ntz, strict_bigint
 from trendhouse.operators.cleanse import clean_videos, flatten_categories
 from trendhouse.sources.documents import load_category_documents, rejected_category_files
 from trendhouse.sources.records import load_video_records, rejected_record_summary, type_records
@@ -82,3 +85,9 @@ def test_documents_split_arrays_and_reject_unparseable(spark):
     assert [(r["category_id"], r["category_name"], r["assignable"]) for r in items] == [
         (10, "music ", True), (None, None, None), (2, "Autos & Vehicles", True), (2, "Autos & Vehicles", True),
         (2, "Autos & Vehicles", True)]
+
+
+def test_numbers_and_zones_are_read_strictly(spark):
+    texts = spark.createDataFrame([("12\n", "2018-01-01T00:00:00+99:99"), ("12", "2018-01-01T00:00:00+02:00")], "n string, t string")
+    got = texts.select(strict_bigint(F.col("n")).alias("n"), iso_timestamp_ntz(F.col("t")).cast("string").alias("t")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (12, "2017-12-31 22:00:00")]

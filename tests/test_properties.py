@@ -74,7 +74,7 @@ def test_split_numbering_matches_window_on_a_hot_key(spark):
     rows = [("hot" if i % 5 else f"k{i % 7}", i % 11, i) for i in range(400)] + [(None, 1, 1), (None, 1, 1)]
     df = spark.createDataFrame(rows, "g string, a int, b int")
     order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
-    ours = number_within(df, ["g"], order, "n", "size", partitions=6)
+    ours = number_within(df, ["g"], order, F.col("a"), "n", "size")
     w = Window.partitionBy("g").orderBy(*order)
     ref = df.withColumn("n", F.row_number().over(w)).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("g")))
     cols = ["g", "a", "b", "n", "size"]

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 # Field values the CSV loader reads as NULL.
 NULL_TOKENS = ("NULL", "null", "")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?" + r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+# Offsets run from -18:00 to +18:00.
+_OFFSET = r"(Z|[+-](?:(?:0[0-9]|1[0-7])(?::?[0-5][0-9])?|18(?::?00)?))"
+_ZONE = _OFFSET + r"\z"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?" + _OFFSET + r"?\z"
 
 
 def null_tokens(c: Column) -> Column:

@@ -33,7 +33,7 @@ def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _drain(spark: SparkSession, folder: str, name: str, kind: str, label: str) -> DataFrame:
     wh = common.fresh_warehouse(spark, label)
-    loader = LandedFileLoader(wh, kind, common.landed_files(spark, folder))
+    loader = LandedFileLoader(wh, kind, lambda: common.landed_files(spark, folder))
     query = loader.start(landed_stream(spark, folder, name), f"{wh.root}/checkpoints/{kind}")
     query.awaitTermination()
     return loader.table()

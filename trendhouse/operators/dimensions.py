@@ -81,10 +81,11 @@ def video_version_order() -> list[Column]:
 def build_dim_video(staging_videos: DataFrame, current: str = "all") -> DataFrame:
     """One video row per staging row, numbered per id by load time and trending day.
 
-    Numbering is split across partitions so a video trending everywhere every
+    Numbering is split by load day so a video trending everywhere every
     day (a large share of all rows) is not numbered by a single task.
     """
-    numbered = number_within(staging_videos, ["video_id"], video_version_order(), "version", "_versions")
+    numbered = number_within(staging_videos, ["video_id"], video_version_order(),
+                             F.to_date("load_timestamp"), "version", "_versions")
     return numbered.select(
         F.col("video_id").alias("video_key"),
         *[c for c in DIM_VIDEO_COLUMNS if c not in ("video_key", "version", "is_current")],

@@ -2,10 +2,10 @@
 
 ``row_number() OVER (PARTITION BY g ORDER BY o)`` sorts every row of a group
 in a single task, so a group that holds a third of the table becomes the
-whole job's critical path. :func:`number_within` computes the same numbers
-by range-partitioning on ``(g, o)``: a hot group spans several partitions,
-each partition numbers its slice locally in sorted order, and a small
-per-(partition, group) count table supplies each slice's offset.
+whole job's critical path. :func:`number_within` cuts each group into slices
+that follow each other in the order, numbers each slice on its own, and adds
+the row count of the group's earlier slices. Slices are told apart by their
+values, so it does not matter where or how often Spark computes them.
 """
 
 from __future__ import annotations
@@ -14,39 +14,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(df: DataFrame, group: list[str], order: list[Column], out: str = "version",
-                  size_col: str | None = None, partitions: int | None = None) -> DataFrame:
+def number_within(df: DataFrame, group: list[str], order: list[Column], slice_by: Column, out: str = "version",
+                  size_col: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group by ``order``.
 
-    NULL group values form one group. Rows tied on the whole order get
-    distinct consecutive numbers. When ``size_col`` is given, the group's
-    row count is added too (the highest number in the group).
+    ``slice_by`` must never fall along ``order`` (NULLs last), such as the day
+    of its leading timestamp. NULL group values form one group. Rows tied on
+    the whole order get distinct consecutive numbers. When ``size_col`` is
+    given, the group's row count is added too (the highest number in the group).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_order = [F.col(g).asc_nulls_first() for g in group]
-    ranged = (df.repartitionByRange(n, *group_order, *order)
-                .sortWithinPartitions(*group_order, *order)
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .withColumn("_part", F.spark_partition_id()))
-    slices = (ranged.groupBy("_part", *group)
-                    .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
-    slices = slices.select(
-        F.col("_part").alias("_s_part"),
-        *[F.col(g).alias(f"_s_{g}") for g in group],
-        "_first",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(whole).alias("_size"),
-    )
-    cond = [F.col("_part") == F.col("_s_part")] + [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group]
-    joined = ranged.join(slices, cond, "inner")
-    numbered = joined.withColumn(out, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+    sliced = df.withColumn("_slice", slice_by)
+    before = Window.partitionBy(*group).orderBy(F.col("_slice").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    slices = (sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+              .select(F.col("_slice").alias("_s_slice"), *[F.col(g).alias(f"_s_{g}") for g in group],
+                      F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+                      F.sum("_rows").over(Window.partitionBy(*group)).alias("_size")))
+    own = Window.partitionBy(*group, "_slice").orderBy(*order)
+    placed = sliced.withColumn("_place", F.row_number().over(own))
+    cond = [F.col("_slice").eqNullSafe(F.col("_s_slice"))] + [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group]
+    numbered = placed.join(slices, cond).withColumn(out, (F.col("_offset") + F.col("_place")).cast("int"))
     if size_col:
         numbered = numbered.withColumn(size_col, F.col("_size").cast("int"))
-    return numbered.drop("_pos", "_part", "_s_part", "_first", "_offset", "_size",
-                         *[f"_s_{g}" for g in group])
+    return numbered.drop("_slice", "_place", "_s_slice", "_offset", "_size", *[f"_s_{g}" for g in group])
 
 
 def number_within_small(df: DataFrame, group: list[str], order: list[Column], out: str = "version",

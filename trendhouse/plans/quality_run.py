@@ -27,12 +27,10 @@ def run_checks(log: StepLog, fact: DataFrame, dim_category: DataFrame) -> list[d
     """
     rows = [{"step_name": "START_CHECKS", "status": "RUNNING", "records_processed": 0, "start_time": now()}]
     try:
-        started = now()
-        outcomes = {o["check_name"]: o for o in
-                    check_null_keys(fact).unionByName(check_references(fact, dim_category)).collect()}
-        for name in ("NULL_KEY_CHECK", "MISSING_CATEGORY_CHECK"):
-            o = outcomes[name]
-            rows.append({"step_name": name, "status": o["status"], "records_processed": o["failed_count"],
+        for check in (check_null_keys(fact), check_references(fact, dim_category)):
+            started = now()
+            o = check.first()
+            rows.append({"step_name": o["check_name"], "status": o["status"], "records_processed": o["failed_count"],
                          "error_message": o["message"], "start_time": started})
         rows.append({"step_name": "COMPLETE", "status": "SUCCESS", "records_processed": 0, "start_time": now()})
     except Exception as err:

@@ -47,6 +47,8 @@ FACT_UPDATES = ["views", "likes", "dislikes", "comment_count", "source_file", "l
 VIDEO_UPDATES = [c for c in STAGING_VIDEO_COLUMNS if c not in VIDEO_MERGE_KEY]
 CATEGORY_UPDATES = [c for c in STAGING_CATEGORY_COLUMNS if c != "category_id"]
 WINDOW_HOURS = 6
+#: Tables that category batches change; all others are changed by video batches.
+CATEGORY_TABLES = ("staging_categories", "dim_category", "category_metrics")
 PIPELINE = "DATA_TRANSFORMATION"
 LOG_SCHEMA = "batch_id string, completed_at timestamp, manifest string"
 
@@ -92,19 +94,31 @@ class StarRefresh:
             self._log = []
             if self.wh.exists("refresh_log"):
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-                self._log = sorted((r["batch_id"], r["manifest"]) for r in rows)
+                done: dict[str, str] = {}  # keeps the place of a batch's first commit and its last manifest
+                for r in sorted(rows, key=lambda r: r["completed_at"]):
+                    done[r["batch_id"]] = r["manifest"]
+                self._log = list(done.items())
         return self._log
 
     def manifest_before(self, batch_id: str) -> dict:
-        """The manifest of the last completed batch before ``batch_id``."""
-        earlier = [m for b, m in self._completed() if b < batch_id]
-        return json.loads(earlier[-1]) if earlier else {}
+        """The manifest that ``batch_id`` starts from: of the batch committed before it, or the newest if it is new."""
+        done = self._completed()
+        place = next((k for k, (b, _) in enumerate(done) if b == batch_id), len(done))
+        return json.loads(done[place - 1][1]) if place else {}
+
+    def before_window(self, prefix: str, window: str) -> dict:
+        """The newest manifest, with video tables as the last ``prefix`` batch of an earlier window left them."""
+        done = self._completed()
+        earlier = [m for b, m in done if b.startswith(prefix) and b.rpartition("-")[2] < window]
+        newest, old = (json.loads(m[-1]) if m else {} for m in ([m for _, m in done], earlier))
+        return ({k: v for k, v in newest.items() if k in CATEGORY_TABLES}
+                | {k: v for k, v in old.items() if k not in CATEGORY_TABLES})
 
     def _commit(self, batch_id: str, manifest: dict) -> None:
         text = json.dumps(manifest, sort_keys=True)
         self.spark.createDataFrame([(batch_id, utc_now(), text)], LOG_SCHEMA).write.mode("append").parquet(
             self.log_path)
-        self._log = sorted([(b, m) for b, m in self._completed() if b != batch_id] + [(batch_id, text)])
+        self._log = list((dict(self._completed()) | {batch_id: text}).items())
         self.manifest = manifest
 
     def current(self, name: str) -> DataFrame:
@@ -150,9 +164,13 @@ class StarRefresh:
                     dim_video=self.read(m, "dim_video"), fact_video_stats=self.read(m, "fact_video_stats"))
 
     # -- one batch ---------------------------------------------------------
-    def apply(self, batch_id: str, raw_videos: DataFrame | None, raw_categories: DataFrame | None) -> dict:
-        """Apply one batch of raw rows (either may be ``None``); returns row counts by step."""
-        m = self.manifest_before(batch_id)
+    def apply(self, batch_id: str, raw_videos: DataFrame | None, raw_categories: DataFrame | None,
+              base: dict | None = None) -> dict:
+        """Apply one batch of raw rows (either may be ``None``); returns row counts by step.
+
+        ``base`` is the manifest to start from, if not the one before the batch.
+        """
+        m = self.manifest_before(batch_id) if base is None else dict(base)
         counts: dict[str, int] = {}
         if raw_categories is not None:
             counts.update(self._categories(m, batch_id, raw_categories))
@@ -392,14 +410,15 @@ def latest_category_rows(staged: DataFrame) -> DataFrame:
     return keyed.unionByName(staged.where(F.col("category_id").isNull()).select(*cols))
 
 
-def apply_category_windows(refresh: StarRefresh, batch_id: str, raw_categories: DataFrame) -> dict:
+def apply_category_windows(refresh: StarRefresh, batch_id: str, raw_categories: DataFrame,
+                           base: dict | None = None) -> dict:
     """Apply many windows of category documents (``load_window`` column) as one batch.
 
     Staging ends as one upsert per window would leave it, the dimension gets
     the same type-2 history as one merge per window, and checks and stored
     reports run once at the end.
     """
-    m = refresh.manifest_before(batch_id)
+    m = refresh.manifest_before(batch_id) if base is None else dict(base)
     staged = flatten_categories(raw_categories, keep=("load_window",)).withColumnRenamed("load_window", "_window")
     staged = cut_lineage(staged)
     wh = refresh.wh

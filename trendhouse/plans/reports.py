@@ -295,6 +295,7 @@ def category_metrics_of(dim_category: DataFrame) -> DataFrame:
 
 def _performance(joined: DataFrame, by: str) -> DataFrame:
     likes, dislikes = F.sum(F.col("likes").cast(EXACT)), F.sum(F.col("dislikes").cast(EXACT))
+    some_likes, some_dislikes = F.coalesce(likes, F.lit(0)), F.coalesce(dislikes, F.lit(0))
     return joined.groupBy(by).agg(
         F.count_distinct("video_key").alias("video_count"),
         F.count(F.lit(1)).alias("snapshot_count"),
@@ -303,7 +304,7 @@ def _performance(joined: DataFrame, by: str) -> DataFrame:
         dislikes.cast(EXACT).alias("total_dislikes"),
         F.sum(F.col("comment_count").cast(EXACT)).cast(EXACT).alias("total_comments"),
         F.avg(F.col("views").cast("double")).alias("avg_views"),
-        (likes.cast("double") / F.nullif(likes + dislikes, F.lit(0)).cast("double")).alias("like_ratio"),
+        (some_likes.cast("double") / F.nullif(some_likes + some_dislikes, F.lit(0)).cast("double")).alias("like_ratio"),
         F.max("views").alias("peak_views"),
     )
 

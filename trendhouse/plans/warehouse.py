@@ -26,6 +26,9 @@ LAYERS = {
 FACT_LAYOUT = ("date_key", "category_key")
 
 
+#: Columns that part the rows of one date and category: a video can hold most of them.
+FACT_SPREAD = ("trending_date", "source_file", "video_key")
+
 class StepLog:
     """Append-only audit rows: one per executed step, with its row count and timing.
 
@@ -102,7 +105,7 @@ class Warehouse:
         """
         started = dt.datetime.now(dt.timezone.utc)
         if name == "fact_video_stats":
-            df = clustered(df, list(FACT_LAYOUT))
+            df = clustered(df, list(FACT_LAYOUT), FACT_SPREAD)
         # Observed above any range-partitioning exchange, whose sampling pass
         # would otherwise count rows twice.
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
@@ -139,12 +142,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def clustered(df: DataFrame, by: list[str], partitions: int | None = None) -> DataFrame:
+def clustered(df: DataFrame, by: list[str], spread: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """Lay rows out by ``by`` (NULLs last): each output file covers a narrow,
     mostly disjoint key range, so Parquet min/max statistics let filters on
-    those keys skip files."""
+    those keys skip files. ``spread`` names further columns that part rows with
+    equal keys, so one frequent key is written by several tasks."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_last() for c in by]
+    order = [F.col(c).asc_nulls_last() for c in (*by, *spread)]
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 

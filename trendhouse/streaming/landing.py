@@ -22,6 +22,8 @@ the stream checkpoint; a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +40,10 @@ REGISTRY_SCHEMA = "source_file string, load_timestamp timestamp, batch_id bigint
 class LandedFileLoader:
     """Loads each landed path once, from its first landing, batch by batch."""
 
-    def __init__(self, wh: Warehouse, kind: str, listing: DataFrame | None = None):
+    def __init__(self, wh: Warehouse, kind: str, listing: DataFrame | Callable[[], DataFrame] | None = None):
         """``listing`` (``path``, ``landed_at``) names every landing, including
-        ones that brought no rows; without it, first landings are judged from
-        the rows that arrive."""
+        ones that brought no rows; a function that returns it is called for each
+        batch. Rows that arrive count as landings too."""
         if kind not in ("videos", "categories"):
             raise ValueError("kind must be 'videos' or 'categories'")
         self.wh, self.kind, self.listing = wh, kind, listing
@@ -64,8 +66,9 @@ class LandedFileLoader:
         if self.listing is None:
             landings = rows.select(*LANDING)
         else:
-            landings = self.listing.select(F.col("path").alias("source_file"),
-                                           F.col("landed_at").alias("load_timestamp"))
+            listing = self.listing() if callable(self.listing) else self.listing
+            landings = listing.select(F.col("path").alias("source_file"), F.col("landed_at").alias("load_timestamp"))
+            landings = landings.unionByName(rows.select(*LANDING))  # files can land after they were listed
         first = (landings.where(F.col("source_file").endswith(self.suffix))
                  .groupBy("source_file").agg(F.min("load_timestamp").alias("load_timestamp"))
                  .join(seen, "source_file", "left_anti"))
