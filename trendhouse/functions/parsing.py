@@ -79,7 +79,7 @@ def parse_as(c: Column, type_name: str) -> Column:
 
 def trending_day(c: Column) -> Column:
     """The ``yy.dd.MM`` trending-date text as a date; NULL when unreadable."""
-    return F.when(c.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"), F.try_to_date(c, "yy.dd.MM"))
+    return F.when(c.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(c, "yy.dd.MM"))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -37,7 +37,7 @@ def step_log(spark: SparkSession, folder: str) -> DataFrame:
 def star(spark: SparkSession, folder: str, current: str = "all") -> Star:
     """The star built from the landed inputs of ``folder``.
 
-    Staging videos are checkpointed in the shared folder first: the calendar,
+    Staging videos are stored in the shared folder first: the calendar,
     the video dimension and the fact all read them, and parsing landed text
     is the costliest step, so it runs once per job.
     """

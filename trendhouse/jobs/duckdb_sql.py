@@ -191,9 +191,7 @@ FLATTEN_STAGING_CATEGORIES = "WITH " + STAGING_CATEGORIES + "\nSELECT * FROM sta
 BUILD_DIM_DATE = STAR + "\nSELECT * FROM dim_date"
 BUILD_DIM_CATEGORY = STAR + "\nSELECT * FROM dim_category"
 BUILD_DIM_VIDEO = STAR + "\nSELECT * FROM dim_video"
-BUILD_DIM_VIDEO_LATEST = STAR + """
-SELECT video_key, video_id, title, channel_title, category_id, publish_date, description, source_file,
-  load_timestamp, version, is_current FROM dim_video_latest"""
+BUILD_DIM_VIDEO_LATEST = STAR + "\nSELECT * FROM dim_video_latest"
 BUILD_FACT_VIDEO_STATS = STAR + "\nSELECT * FROM fact_video_stats"
 
 EXTEND_DIM_DATE = "WITH " + STAGING_VIDEOS + """,
@@ -567,7 +565,7 @@ FROM changed c JOIN top t ON t.category_id = c.category_id
 UNION ALL SELECT category_id, {_CAT_COLS}, 1, TRUE FROM new_ids
 UNION ALL SELECT category_id, {_CAT_COLS}, 1, TRUE FROM later WHERE category_id IS NULL"""
 
-UPSERT_FACT_VIDEO_STATS = "WITH " + STAGING_VIDEOS + _VIDEO_SPLIT + f""",
+_FACT_MERGE = "WITH " + STAGING_VIDEOS + _VIDEO_SPLIT + f""",
 cal_start AS (SELECT min(publish_date) AS d0 FROM before),
 cal AS (
   SELECT d AS full_date, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key
@@ -590,7 +588,9 @@ fb AS (
   SELECT s.video_id AS video_key, s.category_id AS category_key, c.date_key, s.views, s.likes, s.dislikes,
     s.comment_count, s.trending_date, s.source_file, s.load_timestamp
   FROM latest_changes s JOIN cal c ON c.full_date = s.publish_date
-)
+)"""
+
+UPSERT_FACT_VIDEO_STATS = _FACT_MERGE + """
 SELECT t.video_key, t.category_key, t.date_key, b.views, b.likes, b.dislikes, b.comment_count, t.trending_date,
   b.source_file, b.load_timestamp
 FROM target t JOIN fb b ON t.video_key = b.video_key AND t.trending_date = b.trending_date
@@ -817,3 +817,66 @@ islands AS (
 SELECT video_id, region, min(day) AS streak_start, max(day) AS streak_end, count(*) AS days,
   max(views) AS peak_views
 FROM islands GROUP BY video_id, region, island"""
+
+
+REJECTED_CATEGORY_FILES = """
+SELECT source_file, timezone('UTC', load_timestamp) AS load_timestamp,
+  CASE WHEN trim(raw_json, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'empty' ELSE 'malformed' END AS reason, raw_json
+FROM category_docs WHERE ends_with(source_file, '_category_id.json.gz') AND NOT json_valid(raw_json)"""
+
+STORED_DAILY_VIDEO_METRICS = DAILY_VIDEO_METRICS
+
+MERGE_FACT_PARTITIONS = _FACT_MERGE + """,
+parts AS (
+  SELECT date_key // 100 AS month, 1 AS was, CASE WHEN EXISTS (SELECT 1 FROM fb b WHERE b.video_key = t.video_key
+    AND b.trending_date = t.trending_date) THEN 1 ELSE 0 END AS updated, 0 AS inserted FROM target t
+  UNION ALL SELECT b.date_key // 100, 0, 0, 1 FROM fb b ANTI JOIN target t
+    ON t.video_key = b.video_key AND t.trending_date = b.trending_date
+)
+SELECT CAST(month AS INTEGER) AS month, CAST(sum(was) AS BIGINT) AS rows_before, CAST(sum(updated) AS BIGINT) AS updated,
+  CAST(sum(inserted) AS BIGINT) AS inserted, CAST(sum(was + inserted) AS BIGINT) AS rows_after
+FROM parts GROUP BY month"""
+
+REFRESH_RUN_HISTORY = """
+WITH placed AS (
+  SELECT *, max(CASE WHEN step_name = 'MONITOR_NEW_FILES' AND status = 'RUNNING' THEN pipeline_run_id END)
+    OVER (ORDER BY pipeline_run_id) AS run_id
+  FROM step_log
+)
+SELECT run_id, timezone('UTC', arg_min(start_time, pipeline_run_id)) AS started, count(*) AS step_count,
+  CAST(sum(records_processed) FILTER (WHERE step_name = 'PROCESS_NEW_VIDEOS') AS BIGINT) AS videos_merged,
+  count(*) FILTER (WHERE step_name IN ('NULL_KEY_CHECK', 'MISSING_CATEGORY_CHECK') AND status = 'FAILED') AS failed_checks,
+  last(step_name ORDER BY pipeline_run_id) AS last_step, last(status ORDER BY pipeline_run_id) AS last_status,
+  last(error_message ORDER BY pipeline_run_id) AS last_message,
+  coalesce(bool_or(pipeline_name = 'DATA_QUALITY' AND step_name = 'COMPLETE' AND status = 'SUCCESS'), FALSE) AS completed
+FROM placed WHERE run_id IS NOT NULL GROUP BY run_id"""
+
+VIDEO_VIEW_GROWTH = f"""WITH snapshots AS ({LATEST_VIDEO_SNAPSHOTS}),
+days AS (
+  SELECT video_id, CAST({_TRENDING_DAY} AS DATE) AS trending_day, views, likes FROM snapshots
+  WHERE video_id IS NOT NULL AND ({_TRENDING_DAY}) IS NOT NULL
+)
+SELECT video_id, trending_day, lag(trending_day) OVER w AS previous_day,
+  CAST(trending_day - lag(trending_day) OVER w AS INTEGER) AS days_between, views,
+  CAST(views - lag(views) OVER w AS DECIMAL(38,0)) AS views_gained, CAST(likes - lag(likes) OVER w AS DECIMAL(38,0)) AS likes_gained
+FROM days WINDOW w AS (PARTITION BY video_id ORDER BY trending_day)"""
+
+CATEGORY_TOTALS_AS_OF = f"""WITH snapshots AS ({LATEST_VIDEO_SNAPSHOTS}),
+categories AS ({FLATTEN_STAGING_CATEGORIES}),
+names AS (SELECT category_id, load_timestamp, min(category_name) AS category_name FROM categories GROUP BY ALL)
+SELECT s.category_id, n.category_name, count(*) AS snapshot_count, count(DISTINCT s.video_id) AS video_count,
+  CAST(sum(s.views) AS DECIMAL(38,0)) AS total_views, CAST(sum(s.likes) AS DECIMAL(38,0)) AS total_likes,
+  min(s.load_timestamp) AS first_loaded, max(s.load_timestamp) AS last_loaded
+FROM snapshots s ASOF LEFT JOIN names n ON s.category_id = n.category_id AND s.load_timestamp >= n.load_timestamp
+GROUP BY s.category_id, n.category_name"""
+
+TAG_REACH = "WITH " + STAGING_VIDEOS + """,
+parts AS (
+  SELECT *, unnest(string_split(tags, '|')) AS part FROM staging_videos WHERE tags <> '[none]'
+),
+tagged AS (
+  SELECT *, CASE WHEN length(part) > 1 AND part[1] = '"' AND part[-1] = '"' THEN part[2:-2] ELSE part END AS tag FROM parts
+)
+SELECT tag, count(DISTINCT video_id) AS video_count, count(DISTINCT channel_title) AS channel_count,
+  min(publish_date) AS first_published, max(publish_date) AS last_published, max(views) AS peak_views
+FROM tagged WHERE tag <> '' GROUP BY tag"""

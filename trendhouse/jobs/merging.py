@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..operators.dimensions import build_dim_category, build_dim_date, build_dim_video, build_fact
-from ..operators.merge import latest_per_key, scd2, table_changes, upsert
-from ..schemas import (CATEGORY_TRACKED, FACT_COLUMNS, FACT_MERGE_KEY, STAGING_CATEGORY_COLUMNS,
-                       STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY, VIDEO_TRACKED)
+from ..operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes
+from ..plans.refresh import StarRefresh, fact_partition
+from ..schemas import (CATEGORY_TRACKED, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY,
+                       VIDEO_TRACKED)
 from ..session import cut_lineage
 from . import common
 
 DEFAULT_T0 = "2019-07-01 00:00:00"
-FACT_UPDATES = ["views", "likes", "dislikes", "comment_count", "source_file", "load_timestamp"]
 VIDEO_UPDATES = [c for c in STAGING_VIDEO_COLUMNS if c not in VIDEO_MERGE_KEY]
 CATEGORY_UPDATES = [c for c in STAGING_CATEGORY_COLUMNS if c != "category_id"]
 
@@ -32,7 +32,7 @@ def split_at(df: DataFrame, t0: str = DEFAULT_T0) -> tuple[DataFrame, DataFrame]
 
 
 def staged_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging videos, checkpointed so later merge steps plan against a short lineage."""
+    """Staging videos, stored once for all later merge steps."""
     return common.star(spark, folder).staging_videos
 
 
@@ -154,24 +154,34 @@ def scd2_integrity_check(spark: SparkSession, folder: str, t0: str = DEFAULT_T0)
             .unionByName(quality.scd2_integrity(_scd2_category(spark, folder, t0), "category_id", "dim_category")))
 
 
-def fact_batch(changes: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Fact rows of changed staging rows: the latest image per key, kept when
-    its publish date is a calendar day."""
+def _merge_into_fact(spark: SparkSession, folder: str, t0: str) -> tuple[DataFrame, DataFrame, dict[str, tuple[int, int]]]:
+    """The stored fact before and after the batch at ``t0``, and the rows it updated and inserted by month."""
+    before, batch = _video_merge(spark, folder, t0)
+    calendar = build_dim_date(before)
+    refresh, tables = StarRefresh(common.fresh_warehouse(spark, "fact-merge")), {}
+    refresh.store_fact(tables, "0", build_fact(before, calendar))
+    target = refresh.read(tables, "fact_video_stats")
+    changes = upsert_changes(before, batch, VIDEO_MERGE_KEY)
     latest = latest_per_key(changes.select(*STAGING_VIDEO_COLUMNS), VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
-    return build_fact(latest, dim_date)
+    merged = refresh.merge_fact(tables, "1", cut_lineage(build_fact(latest, calendar)))
+    refresh.wh.log.flush()
+    return target, refresh.read(tables, "fact_video_stats"), merged
 
 
 def upsert_fact_video_stats(spark: SparkSession, folder: str, t0: str = DEFAULT_T0) -> DataFrame:
     """The fact after merging the staging changes of the batch at ``t0``.
 
     Matched facts take new counters and lineage but keep their category and
-    date keys. The stored fact is partitioned by publish month so the merge
-    rewrites only the months it touches.
+    date keys. The stored fact is split into publish months, and the merge
+    writes only those it touches.
     """
-    before, batch = _video_merge(spark, folder, t0)
-    cal = build_dim_date(before)
-    target = build_fact(before, cal)
-    after = cut_lineage(upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES))
-    changes = cut_lineage(table_changes(before, after, VIDEO_MERGE_KEY, batch))
-    merged = upsert(target, fact_batch(changes, cal), FACT_MERGE_KEY, FACT_UPDATES)
-    return merged.select(*FACT_COLUMNS)
+    return _merge_into_fact(spark, folder, t0)[1]
+
+
+def merge_fact_partitions(spark: SparkSession, folder: str, t0: str = DEFAULT_T0) -> DataFrame:
+    """What merging the batch at ``t0`` did to each publish month of the stored fact."""
+    before, after, merged = _merge_into_fact(spark, folder, t0)
+    month = fact_partition().alias("month")
+    was, now = ({r["month"]: r["count"] for r in fact.groupBy(month).count().collect()} for fact in (before, after))
+    return spark.createDataFrame([(int(m), was.get(m, 0), *merged.get(m, (0, 0)), now[m]) for m in sorted(now)],
+                                 "month int, rows_before bigint, updated bigint, inserted bigint, rows_after bigint")

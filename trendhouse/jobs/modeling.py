@@ -33,6 +33,13 @@ def load_category_documents(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("raw_categories")
 
 
+def rejected_category_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined category files: each landing that is not JSON, with its reason and text."""
+    wh = common.fresh_warehouse(spark, "load-categories")
+    load_raw_categories(wh, common.category_files(spark, folder))
+    return wh.read("raw_rejected_categories")
+
+
 def rejected_record_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected video records per file landing and first failing rule."""
     return summarise_rejects(common.records(spark, folder))
@@ -91,9 +98,7 @@ def build_dim_video_latest(spark: SparkSession, folder: str) -> DataFrame:
     wh = common.fresh_warehouse(spark, "dims-latest")
     wh.write("dim_category", s.dim_category, step="CREATE_DIM_CATEGORY")
     wh.write("dim_video", s.dim_video, step="CREATE_DIM_VIDEO")
-    return wh.read("dim_video").select("video_key", "video_id", "title", "channel_title", "category_id",
-                                       "publish_date", "description", "source_file", "load_timestamp",
-                                       "version", "is_current")
+    return wh.read("dim_video")
 
 
 def build_fact_video_stats(spark: SparkSession, folder: str) -> DataFrame:

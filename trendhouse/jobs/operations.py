@@ -16,6 +16,7 @@ from ..plans.warehouse import Warehouse
 from ..session import new_run_dir
 from ..sources.records import load_video_records
 from . import common
+from .merging import DEFAULT_T0, split_at
 
 
 def step_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +29,11 @@ def daily_check_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.daily_check_outcomes(common.step_log(spark, folder))
 
 
+def refresh_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each logged refresh run came, what it merged and which checks failed."""
+    return audit.run_history(common.step_log(spark, folder))
+
+
 def recent_run_steps(spark: SparkSession, folder: str) -> DataFrame:
     """The latest 100 rows of the step log."""
     return audit.recent_steps(common.step_log(spark, folder))
@@ -53,13 +59,23 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_frame(spark, rows)
 
 
-def refresh_stored_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored category metrics and daily metrics recomputed after a full build."""
+def _with_reports(spark: SparkSession, folder: str) -> Warehouse:
+    """A full build with its stored reports."""
     wh = _built(spark, folder, "stored-reports")
     star = stored_star(wh)
     wh.write("daily_video_metrics", reports.daily_video_metrics(star), step="REFRESH_DAILY_VIDEO_METRICS")
     wh.write("category_metrics", reports.category_metrics(star), step="REFRESH_CATEGORY_METRICS")
-    return wh.read("category_metrics")
+    return wh
+
+
+def refresh_stored_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored category metrics, recomputed with the daily metrics after a full build."""
+    return _with_reports(spark, folder).read("category_metrics")
+
+
+def stored_daily_video_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily metrics, recomputed with the category metrics after a full build."""
+    return _with_reports(spark, folder).read("daily_video_metrics")
 
 
 def derive_simulated_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +90,10 @@ def derive_simulated_feed(spark: SparkSession, folder: str) -> DataFrame:
                     "likes", "dislikes", "comment_count", "source_file", "load_timestamp"))
 
 
-def _env_warehouse(spark: SparkSession, env: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, "environments"), check_env(env))
+def _env_warehouse(spark: SparkSession, env: str, root: str | None = None) -> Warehouse:
+    """One environment of the warehouse under ``root``, or of a new one in the shared folder."""
+    common.configure(spark)
+    return Warehouse(spark, root or new_run_dir(spark, "environments"), check_env(env))
 
 
 def publish_environment_views(spark: SparkSession, folder: str, env: str = "DEV") -> DataFrame:
@@ -86,8 +104,21 @@ def publish_environment_views(spark: SparkSession, folder: str, env: str = "DEV"
     return spark.createDataFrame(rows, "env string, view_name string, row_count bigint")
 
 
-def deploy_environment(spark: SparkSession, folder: str, env: str = "DEV") -> DataFrame:
-    """Full build of one environment and its views; one row per table and view."""
-    wh = _env_warehouse(spark, env)
+def redeploy_environment(spark: SparkSession, folder: str, env: str = "DEV", t0: str = DEFAULT_T0,
+                         root: str | None = None) -> DataFrame:
+    """Deploy what was loaded up to ``t0``, then everything, into one warehouse; rows of each table and view both times."""
+    wh = _env_warehouse(spark, env, root)
+    records, files = common.records(spark, folder), common.category_files(spark, folder)
+    first = deploy(wh, split_at(records, t0)[0], split_at(files, t0)[0])
+    rows = [(*old, new[-1]) for old, new in zip(first, deploy(wh, records, files))]
+    return spark.createDataFrame(rows, "env string, object_name string, object_type string, first_row_count bigint, row_count bigint")
+
+
+def deploy_environment(spark: SparkSession, folder: str, env: str = "DEV", root: str | None = None) -> DataFrame:
+    """Full build of one environment and its views; one row per table and view.
+
+    ``root`` is the folder of a lasting warehouse, whose tables are replaced.
+    """
+    wh = _env_warehouse(spark, env, root)
     rows = deploy(wh, common.records(spark, folder), common.category_files(spark, folder))
     return spark.createDataFrame(rows, "env string, object_name string, object_type string, row_count bigint")

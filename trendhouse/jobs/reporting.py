@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
 from ..operators.dimensions import build_dim_category
-from ..plans import reports
+from ..plans import reports, trends
 from . import common
+from .merging import latest_video_snapshots
+
+
+def _as_stored(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Store a report as a table and return it as read back."""
+    wh = common.fresh_warehouse(spark, name)
+    wh.write(name, report, step=f"REFRESH_{name.upper()}")
+    return wh.read(name)
 
 
 def top_videos_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +70,7 @@ def approx_video_counts_by_source(spark: SparkSession, folder: str) -> DataFrame
 
 def daily_video_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per publish day and category name: videos, counter totals and means."""
-    return reports.daily_video_metrics(common.star(spark, folder))
+    return _as_stored(spark, "daily_video_metrics", reports.daily_video_metrics(common.star(spark, folder)))
 
 
 def daily_video_metrics_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +86,7 @@ def approx_daily_video_counts(spark: SparkSession, folder: str) -> DataFrame:
 def category_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per category id and name: dimension rows, first and last load."""
     _, staging = common.categories(spark, folder)
-    return reports.category_metrics_of(build_dim_category(staging))
+    return _as_stored(spark, "category_metrics", reports.category_metrics_of(build_dim_category(staging)))
 
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +127,18 @@ def check_report_invariants(spark: SparkSession, folder: str) -> DataFrame:
 def trending_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive trending days per video and region, with peak views."""
     return reports.trending_streaks(common.star(spark, folder).staging_videos)
+
+
+def video_view_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and likes each video gained since the previous day it trended."""
+    return trends.video_view_growth(latest_video_snapshots(spark, folder))
+
+
+def category_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and likes per category under the name it carried when each snapshot was loaded."""
+    return trends.category_totals_as_of(latest_video_snapshots(spark, folder), common.categories(spark, folder)[1])
+
+
+def tag_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How many videos and channels use each tag, when, and the most views a video with it reached."""
+    return trends.tag_reach(common.star(spark, folder).staging_videos)

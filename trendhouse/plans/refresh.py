@@ -259,17 +259,36 @@ class StarRefresh:
         latest = latest_per_key(changes, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
         fact_batch = build_fact(latest, self.read(m, "dim_date"), broadcast_calendar=False)
         fact_batch = cut_lineage(fact_batch)
-        fact_all = self.read(m, "fact_video_stats")
-        hit = (fact_all.join(fact_batch.select(*FACT_MERGE_KEY), FACT_MERGE_KEY, "left_semi")
-               .select(fact_partition().alias("p"))
-               .unionByName(fact_batch.select(fact_partition().alias("p"))).distinct())
-        fact_parts = [r[0] for r in hit.collect()]
-        target = self.read_parts(m, "fact_video_stats", fact_parts)
-        merged_fact = upsert(target, fact_batch, FACT_MERGE_KEY, FACT_UPDATES).select(*FACT_COLUMNS)
-        out["fact_video_stats"] = self._write_parts(m, "fact_video_stats", merged_fact, fact_partition(),
-                                                    fact_parts, batch_id, "UPDATE_FACT_TABLE")
+        out["fact_video_stats"] = sum(map(sum, self.merge_fact(m, batch_id, fact_batch).values()))
         return out
 
+    # -- the fact, by publish month ------------------------------------------
+    def store_fact(self, m: dict, version: str, fact: DataFrame) -> None:
+        """Store a whole fact, split into publish months."""
+        m["fact_video_stats"] = {}
+        if self.wh.write("fact_video_stats", fact.withColumn("_part", fact_partition()), step="CREATE_FACT_VIDEO_STATS",
+                         version=version, partition_by="_part"):
+            months = self.wh.read("fact_video_stats", version).select(F.col("_part").cast("string")).distinct().collect()
+            m["fact_video_stats"] = {month: version for month, in months}
+
+    def merge_fact(self, m: dict, version: str, batch: DataFrame) -> dict[str, tuple[int, int]]:
+        """Merge ``batch`` (one row per non-NULL key) into the stored fact; returns rows updated and inserted, by month.
+
+        Matched rows take new counters and lineage and keep their category and
+        date keys. Only months with updated or inserted rows are written.
+        """
+        stored, month = self.read(m, "fact_video_stats"), fact_partition().alias("month")
+        updated = stored.join(batch.select(*FACT_MERGE_KEY), FACT_MERGE_KEY, "left_semi")
+        inserted = batch.join(stored.select(*FACT_MERGE_KEY), FACT_MERGE_KEY, "left_anti")
+        counts = (updated.select(month, F.lit(1).alias("updated"), F.lit(0).alias("inserted"))
+                  .unionByName(inserted.select(month, F.lit(0).alias("updated"), F.lit(1).alias("inserted")))
+                  .groupBy("month").agg(F.sum("updated"), F.sum("inserted")).collect())  # a row for each month
+        merged = {month: (changed, new) for month, changed, new in counts}
+        if merged:
+            target = self.read_parts(m, "fact_video_stats", list(merged))
+            self._write_parts(m, "fact_video_stats", upsert(target, batch, FACT_MERGE_KEY, FACT_UPDATES).select(*FACT_COLUMNS),
+                              fact_partition(), list(merged), version, "UPDATE_FACT_TABLE")
+        return merged
 
 def extend_calendar(calendar: DataFrame, rows: DataFrame) -> DataFrame:
     """Calendar days missing from ``calendar`` for it to span every publish date

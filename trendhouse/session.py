@@ -75,12 +75,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+    """Write ``df`` as Parquet in the shared folder and return it as stored.
 
-    Reliable checkpoints survive executor loss, unlike local ones.
+    Later steps plan against a short lineage, survive lost executors, and read
+    only the columns and row groups they need.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

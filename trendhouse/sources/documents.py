@@ -46,9 +46,9 @@ def load_category_documents(files: DataFrame, suffix: str = CATEGORY_FILE_SUFFIX
 
 
 def rejected_category_files(files: DataFrame, suffix: str = CATEGORY_FILE_SUFFIX) -> DataFrame:
-    """Matching files whose text is not JSON, kept whole for inspection."""
+    """Matching files whose text is not JSON, kept whole, with a reason: ``empty`` or ``malformed``."""
     matching = files.where(F.col("source_file").endswith(suffix))
     return (matching.withColumn("doc_root", F.try_parse_json(F.col("raw_json")))
             .where(F.col("doc_root").isNull())
-            .select("source_file", "load_timestamp", "raw_json",
-                    F.lit("unparseable").alias("reject_reason")))
+            .select("source_file", "load_timestamp",
+                    F.when(F.col("raw_json").rlike(r"^[ \t\n\r]*\z"), "empty").otherwise("malformed").alias("reason"), "raw_json"))
