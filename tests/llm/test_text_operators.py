@@ -171,6 +171,22 @@ def test_severity_finds_held_out_texts(spark):
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
 
 
+def test_severity_has_grades_however_many_texts_are_toxic():
+    rng = random.Random(2)
+    for share in (0.1, 0.5, 0.9):  # made-up words stand for toxic ones
+        toxic = np.array([rng.random() < share for _ in range(3000)])
+        texts = [" ".join(rng.choices([f"plain{chr(97 + k)}" for k in range(20)], k=20) + rng.sample(["grim", "vile", "foul"], rng.randint(1, 3) * bad))
+                 for bad in toxic.tolist()]
+        model = toxicity.fit_severity(pa.array(texts), toxic)
+        assert len(model.thresholds) > 1 and model.thresholds == sorted(model.thresholds)
+
+
+def test_word_features_are_the_same_in_both_forms():
+    words = ["", "a", "abc", "abcd", "abcdefg", "éèêëē"]
+    owner, feature, names = toxicity.feature_table(pa.array(words))
+    assert [[names[f].as_py() for f in feature[owner == k].tolist()] for k in range(1, len(words))] == [toxicity.word_features(w) for w in words[1:]]
+
+
 def test_spot_signatures(spark):
     rows = [(1, "the red fox ran, and the old dog slept"), (2, "The RED fox ran and the old dog slept!"), (3, None), (4, "nothing alike here")]
     found = spot_signatures.add_signatures(spark.createDataFrame(rows, "doc_id long, text string"))

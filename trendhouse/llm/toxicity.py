@@ -28,6 +28,8 @@ from .words import Memo, lay_out, runs, words_of
 
 #: Labelled rows of each class that a model is fitted on at most.
 SAMPLE = 4000
+#: Features point to toxicity if they are so many times as frequent in toxic texts as in clean ones.
+TELLING = 10
 #: Expected severity from which a text counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -49,6 +51,19 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in (3, 4, 5) if len(word) > n)]
 
 
+def feature_table(words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All (word, feature) pairs of :func:`word_features` by word, and the features that the second numbers stand for."""
+    lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+    owners = [np.flatnonzero(lengths > n) for n in (0, 3, 4, 5)]
+    names = [words.take(pa.array(owners[0]))] + [
+        pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.take(pa.array(own)), 0, n), "-", "")
+        for own, n in zip(owners[1:], (3, 4, 5))]
+    coded = pa.concat_arrays(names).dictionary_encode()
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return owner[order], coded.indices.to_numpy()[order], coded.dictionary
+
+
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(text, word) pairs without repeats, and the words that the second numbers stand for."""
     words = words_of(pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+"))
@@ -66,30 +81,25 @@ def fit_severity(texts: pa.Array, toxic: np.ndarray, grades: np.ndarray | None =
     Features with a chi-squared statistic under ``least_evidence`` are left out.
     """
     owner, word, distinct = distinct_words(texts)
-    numbers: dict[str, int] = {}
-    lists = [[numbers.setdefault(f, len(numbers)) for f in word_features(w)] if w else [] for w in distinct.to_pylist()]
-    of_word = np.repeat(np.arange(len(lists)), list(map(len, lists)))
-    feature = np.fromiter((f for x in lists for f in x), np.int64, len(of_word))
-    del lists
+    of_word, feature, features = feature_table(distinct)
 
     toxic = np.asarray(toxic, bool)
     n, bad = len(toxic), toxic.sum()
-    seen = np.bincount(feature, weights=np.bincount(word, minlength=len(distinct))[of_word], minlength=len(numbers))
-    hits = np.bincount(feature, weights=np.bincount(word[toxic[owner]], minlength=len(distinct))[of_word], minlength=len(numbers))
+    seen = np.bincount(feature, weights=np.bincount(word, minlength=len(distinct))[of_word], minlength=len(features))
+    hits = np.bincount(feature, weights=np.bincount(word[toxic[owner]], minlength=len(distinct))[of_word], minlength=len(features))
     expected = seen * bad / max(n, 1)
     evidence = (hits - expected) ** 2 / np.maximum(expected * (1 - bad / max(n, 1)), 1e-9)
     chosen = np.flatnonzero((evidence >= least_evidence) & (seen >= 3))
-    names = np.array(list(numbers), object)[chosen].tolist()
-    place = np.full(len(numbers), -1)
+    names = features.take(pa.array(chosen)).to_pylist()
+    place = np.full(len(features), -1)
     place[chosen] = np.arange(len(chosen))
-    del numbers
     kept = place[feature] >= 0  # from here on, only what is left of each word's features
     of_word, feature = of_word[kept], place[feature[kept]]
     count = np.bincount(of_word, minlength=len(distinct))
     starts, count = (np.cumsum(count) - count)[word], count[word]
     owner, feature = np.repeat(owner, count), lay_out(feature, starts, count)
     if grades is None:
-        telling = (hits > 2 * expected)[chosen]
+        telling = (hits * (n - bad) > TELLING * (seen - hits) * bad)[chosen]
         amount = np.bincount(owner, weights=telling[feature], minlength=n)
         cuts = np.quantile(amount[toxic], np.arange(1, levels) / levels) if bad else []
         grades = np.where(toxic, 1 + np.searchsorted(cuts, amount, side="left"), 0)
