@@ -10,6 +10,7 @@ from builders import category_doc, docs_frame, record, records_frame, ts
 from trendhouse.operators.cleanse import clean_videos
 from trendhouse.operators.quality import scd2_integrity
 from trendhouse.plans import reports
+from trendhouse.plans.backfill import backfill, batch_audit
 from trendhouse.plans.ingest import load_run, load_schedule, registry
 from trendhouse.plans.refresh import (StarRefresh, apply_category_windows, load_window, refresh_in_windows,
                                       replay_fact)
@@ -72,6 +73,14 @@ def test_window_by_window_refresh_equals_one_pass(spark, scratch):
     expected = replay_fact(clean_videos(load_video_records(records)), load_window(F.col("load_timestamp")))
     cols = list(expected.columns)
     assert _bag(fact, cols) == _bag(expected, cols)
+    # A backfill over all windows leaves the same tables, and logs what each window did.
+    once = Warehouse(spark, scratch, "TEST")
+    backfill(once, load_video_records(records), load_category_documents(files))
+    for name in ("staging_videos", "staging_categories", "dim_date", "dim_category", "dim_video", "fact_video_stats"):
+        stored = refresh.current(name)
+        assert _bag(once.read(name), stored.columns) == _bag(stored, stored.columns), name
+    assert [tuple(r)[1:] for r in batch_audit(once.log.read()).orderBy("batch_start").collect()] == [
+        (3, 0, 2, 0, 3, 2, 1, 0), (0, 2, 0, 0, 1, 0, 1, 0), (1, 0, 0, 1, 1, 1, 1, 0), (1, 1, 0, 0, 2, 0, 1, 0)]
     # Type-2 history holds, and the stored reports equal the reports over the star.
     for dim, key, name in [("dim_video", "video_id", "dim_video"), ("dim_category", "category_id", "dim_category")]:
         assert all(r["violations"] == 0 for r in scd2_integrity(refresh.current(dim), key, name).collect())

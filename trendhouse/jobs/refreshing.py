@@ -1,48 +1,39 @@
-"""Incremental refresh jobs: batch after batch, and as a stream."""
+"""Incremental refresh jobs: the star after all load windows, its history, and what each window did."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..plans.refresh import StarRefresh, load_window, refresh_in_windows, replay_fact
+from ..plans.backfill import backfill, batch_audit
 from ..plans.warehouse import Warehouse
 from ..sources.documents import load_category_documents
 from ..sources.records import load_video_records
 from . import common
 
 
-def stage_raw_by_window(spark: SparkSession, folder: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Load accepted records and documents into ``wh``'s raw tables, partitioned
-    by 6-hour load window, and return them as stored."""
+def _refreshed(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse refreshed with every 6-hour load window of ``folder``, in one pass."""
+    wh = common.fresh_warehouse(spark, "refresh")
     videos = load_video_records(common.records(spark, folder))
-    docs = load_category_documents(common.category_files(spark, folder))
-    wh.write("raw_videos", videos.withColumn("load_window", load_window(F.col("load_timestamp"))),
-             "DATA_INGESTION", "LOAD_VIDEO_RECORDS", partition_by="load_window")
-    wh.write("raw_categories", docs.withColumn("load_window", load_window(F.col("load_timestamp"))),
-             "DATA_INGESTION", "LOAD_CATEGORY_DOCUMENTS", partition_by="load_window")
-    as_text = F.col("load_window").cast("string")
-    return (wh.read("raw_videos").withColumn("load_window", as_text),
-            wh.read("raw_categories").withColumn("load_window", as_text))
+    backfill(wh, videos, load_category_documents(common.category_files(spark, folder)))
+    return wh
 
 
 def refresh_star_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Final fact of refreshing an empty star window by window, in load order.
+    """The stored fact after refreshing an empty star with every load window."""
+    return _refreshed(spark, folder).read("fact_video_stats")
 
-    Computed as a one-pass backfill (:func:`replay_fact`): per merge key and
-    window the latest row, then first and last used rows per key. It equals
-    applying every window with :class:`StarRefresh` (see the tests), at the
-    cost of one aggregation instead of one merge per window.
-    """
-    staging = common.star(spark, folder).staging_videos
-    return replay_fact(staging, load_window(F.col("load_timestamp")))
 
+def refresh_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of both dimensions after refreshing an empty star with every load window."""
+    wh = _refreshed(spark, folder)
+    videos, categories = (wh.read(name).selectExpr(
+        f"'{name}' AS dimension", f"CAST({key} AS STRING) AS id", f"{title} AS name", "category_id", "version", "is_current",
+        "source_file", "load_timestamp") for name, key, title in (("dim_video", "video_id", "title"),
+                                                                  ("dim_category", "category_id", "category_name")))
+    return videos.unionByName(categories)
 
-def refresh_star_window_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    """The same fact, produced by applying each 6-hour window as its own batch:
-    staging merges, type-2 dimensions, fact merge, checks, stored reports."""
-    wh = common.fresh_warehouse(spark, "refresh")
-    videos, docs = stage_raw_by_window(spark, folder, wh)
-    refresh = StarRefresh(wh)
-    refresh_in_windows(refresh, videos, docs)
-    return refresh.current("fact_video_stats")
+
+def refresh_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What every load window merged, and how the quality checks stood after it."""
+    return batch_audit(_refreshed(spark, folder).log.read())

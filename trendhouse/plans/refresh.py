@@ -24,7 +24,7 @@ restarts are safe. One writer per warehouse is assumed.
 from __future__ import annotations
 
 import json
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -311,6 +311,11 @@ def replay_fact(staging: DataFrame, window: Column) -> DataFrame:
     rows with a NULL key part are each their own fact row. Suited to
     backfills: one aggregation instead of one merge per batch.
     """
+    return replay(staging, window).select(*FACT_COLUMNS)
+
+
+def replay(staging: DataFrame, window: Column) -> DataFrame:
+    """:func:`replay_fact` with the batch that brought each fact in, as ``_since``."""
     staged = staging.withColumn("_batch", window)
     keyed = staged.where(F.col("video_id").isNotNull() & F.col("trending_date").isNotNull())
     rest = [c for c in STAGING_VIDEO_COLUMNS if c not in VIDEO_MERGE_KEY and c != "load_timestamp"]
@@ -325,13 +330,13 @@ def replay_fact(staging: DataFrame, window: Column) -> DataFrame:
         *calendar_columns(F.col("f.publish_date"))[:1],
         *[F.col(f"l.{c}").alias(c) for c in ["views", "likes", "dislikes", "comment_count"]],
         "trending_date", F.col("l.source_file").alias("source_file"),
-        F.col("l.load_timestamp").alias("load_timestamp"))
+        F.col("l.load_timestamp").alias("load_timestamp"), F.col("f._batch").alias("_since"))
     unkeyed = (staged.where((F.col("video_id").isNull() | F.col("trending_date").isNull())
                             & F.col("publish_date").isNotNull())
                .select(F.col("video_id").alias("video_key"), F.col("category_id").alias("category_key"),
                        *calendar_columns(F.col("publish_date"))[:1], "views", "likes", "dislikes",
-                       "comment_count", "trending_date", "source_file", "load_timestamp"))
-    return keyed_facts.unionByName(unkeyed).select(*FACT_COLUMNS)
+                       "comment_count", "trending_date", "source_file", "load_timestamp", F.col("_batch").alias("_since")))
+    return keyed_facts.unionByName(unkeyed)
 
 
 def refresh_in_windows(refresh: StarRefresh, raw_videos: DataFrame, raw_categories: DataFrame) -> list[str]:
@@ -353,70 +358,40 @@ def refresh_in_windows(refresh: StarRefresh, raw_videos: DataFrame, raw_categori
     return done
 
 
+def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column: str, tracked: list[str], columns: list[str],
+                 latest_trending_day: bool = False) -> DataFrame:
+    """Type-2 history after applying many windows in order, in one pass.
 
-CATEGORY_FOLD_SCHEMA = ("category_id bigint, category_name string, assignable boolean, etag string, "
-                        "source_file string, load_timestamp timestamp, version int, is_current boolean")
-_FOLD_COLUMNS = [c.split(" ")[0] for c in CATEGORY_FOLD_SCHEMA.split(", ")]
-
-
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and math.isnan(value))
-
-
-def _fold_category_versions(rows):
-    """Type-2 history of one category id over its windows, in order (one pandas group).
-
-    A row flagged ``_existing`` is the id's stored current version; every other
-    row is one window's latest staging row. A row opens a new version when a
-    tracked value differs from the current version's, a change to or from
-    NULL not counting.
-    """
-    import pandas as pd
-
-    tracked = ["category_name", "assignable", "etag"]
-    out, current, top = [], None, 0
-    for rec in rows.sort_values("_order", kind="stable").to_dict("records"):
-        if rec["_existing"]:
-            current, top = rec, int(rec["version"])
-            out.append(dict(rec, is_current=True))
-            continue
-        if current is not None and not any(
-                not _missing(rec[c]) and not _missing(current[c]) and rec[c] != current[c] for c in tracked):
-            continue
-        if current is not None:
-            out[-1]["is_current"] = False
-        top = top + 1 if current is not None else 1
-        current = dict(rec, version=top)
-        out.append(dict(current, is_current=True))
-    return pd.DataFrame(out, columns=_FOLD_COLUMNS)
-
-
-def fold_category_windows(dim: DataFrame, staged: DataFrame) -> DataFrame:
-    """Type-2 category history after applying many windows in order, in one pass.
-
-    ``staged`` holds staging category rows with a ``_window`` column. Each
-    window keeps its latest row per id; ids are folded independently with
-    ``applyInPandas``, a group holding the id's current version plus one row
-    per window it appears in (bounded by the number of category files, which
-    does not grow with video volume). The result equals one type-2 merge per
-    window.
+    ``staged`` holds staging rows (``columns``) with a ``_window`` column. Each
+    window keeps its latest row per id. An id's windows are then gone through in
+    order, starting from its stored current row if it has one: a window opens a
+    version when a tracked value differs from the current version's, a change to
+    or from NULL not counting. Only tracked values are gathered, at most one row
+    per id and window. The result equals one type-2 merge per window.
     """
-    cols = STAGING_CATEGORY_COLUMNS
-    rest = [c for c in cols if c not in ("category_id", "load_timestamp")]
-    order = [desc_key("load_timestamp", "timestamp")] + [asc_key(c) for c in rest]
-    per_window = pick_first(staged.where(F.col("category_id").isNotNull()), ["category_id", "_window"], order,
-                            cols + ["_window"])
-    live = F.col("is_current") & F.col("category_id").isNotNull()
-    state = dim.where(live).select(*cols, "version", F.lit(True).alias("_existing"), F.lit("").alias("_order"))
-    fresh = per_window.select(*cols, F.lit(None).cast("int").alias("version"), F.lit(False).alias("_existing"),
-                              F.col("_window").alias("_order"))
-    folded = state.unionByName(fresh).groupBy("category_id").applyInPandas(_fold_category_versions,
-                                                                           CATEGORY_FOLD_SCHEMA)
-    history = dim.where(~live).select(*cols, "version", "is_current")
-    null_ids = (staged.where(F.col("category_id").isNull())
-                .select(*cols, F.lit(1).alias("version"), F.lit(True).alias("is_current")))
-    rows = folded.unionByName(history).unionByName(null_ids)
-    return rows.select(F.col("category_id").alias("category_key"), *cols, "version", "is_current")
+    attributes = [c for c in dim.columns if c not in (key_column, "version", "is_current")]
+    latest = latest_per_key(staged, [id_column, "_window"], [*columns, "_window"], latest_trending_day)
+    live = F.col("is_current") & F.col(id_column).isNotNull()
+    rows = cut_lineage(dim.where(live).select(*attributes, "version", F.lit("").alias("_window")).unionByName(
+        latest.select(*attributes, F.lit(None).cast("int").alias("version"), "_window")))
+    keyed, key = rows.where(F.col(id_column).isNotNull()), F.col(id_column).alias(key_column)
+
+    def follow(opened: Column, row: Column) -> Column:
+        current = F.get(opened, F.size(opened) - 1)
+        changed = reduce(lambda a, b: a | b, [F.coalesce(row[c] != current[c], F.lit(False)) for c in tracked])
+        return F.when((F.size(opened) == 0) | changed, F.concat(opened, F.array(row))).otherwise(opened)
+
+    seen = F.sort_array(F.collect_list(F.struct("_window", *tracked)))
+    versions = (keyed.groupBy(id_column).agg(seen.alias("_seen"), F.coalesce(F.max("version"), F.lit(1)).alias("_first"))
+                .withColumn("_opened", F.aggregate("_seen", F.slice("_seen", 1, 0), follow))
+                .select(id_column, "_first", F.size("_opened").alias("_count"),
+                        F.posexplode(F.transform("_opened", lambda r: r["_window"])).alias("_place", "_window")))
+    history = keyed.drop("version").join(versions, [id_column, "_window"]).select(
+        key, *attributes, (F.col("_first") + F.col("_place")).cast("int").alias("version"),
+        (F.col("_place") + 1 == F.col("_count")).alias("is_current"))
+    unkeyed = rows.where(F.col(id_column).isNull()).select(
+        key, *attributes, F.lit(1).alias("version"), F.lit(True).alias("is_current"))
+    return history.unionByName(unkeyed).unionByName(dim.where(~live)).select(*dim.columns)
 
 
 def latest_category_rows(staged: DataFrame) -> DataFrame:
@@ -446,7 +421,8 @@ def apply_category_windows(refresh: StarRefresh, batch_id: str, raw_categories:
     counts = {"staging_categories": wh.write("staging_categories", merged, step="PROCESS_NEW_CATEGORIES",
                                              version=batch_id)}
     m["staging_categories"] = batch_id
-    dim = fold_category_windows(refresh.read(m, "dim_category"), staged)
+    dim = fold_windows(refresh.read(m, "dim_category"), staged, "category_id", "category_key", CATEGORY_TRACKED,
+                       STAGING_CATEGORY_COLUMNS)
     counts["dim_category"] = wh.write("dim_category", dim, step="UPDATE_DIM_CATEGORY", version=batch_id)
     m["dim_category"] = batch_id
     refresh.finish(m, batch_id, counts)
