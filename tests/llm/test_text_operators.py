@@ -195,3 +195,13 @@ def test_spot_signatures(spark):
     pairs = found.alias("a").join(found.select(F.col("doc_id").alias("other"), F.col("signatures").alias("others")), F.col("other") >= F.col("doc_id"))
     near = {(r.doc_id, r.other): r.s for r in pairs.select("doc_id", "other", spot_signatures.similarity("signatures", "others").alias("s")).collect()}
     assert near[1, 2] == 1 and near[1, 4] == 0 and near[3, 3] == 1 and near[3, 4] == 0
+
+
+def test_every_content_word_is_in_the_fingerprint(spark):
+    words = [f"item{k}" for k in range(20)]
+    texts = [" ".join(words), "the start and " + " ".join(words)]
+    texts += [text.replace(word, "other") for text in texts for word in ("item4 ", "item11 ", "item19")]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = [r.signatures for r in spot_signatures.add_signatures(rows).collect()]
+    assert len({tuple(x) for x in found}) == len(texts)
+    assert [len(x) for x in found[:2]] == [7, 8]

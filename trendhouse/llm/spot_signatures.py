@@ -1,10 +1,11 @@
 """Document fingerprints from spot signatures.
 
 Common words are anchors: they are spread over any running text but hardly
-found in menus and lists. The first content words after each anchor, up to the
-next one, form a chain, and the set of a text's chains is its fingerprint. The
-start of the text counts as an anchor too, so every text with a content word
-has a chain.
+found in menus and lists. The content words from one anchor to the next are cut
+into successive chains of three, the last of which may be shorter. The start of
+the text counts as an anchor too, so every content word is in a chain. The set of
+a text's chains is its fingerprint. An added or missing word moves the cuts up to
+the next anchor, no further.
 
 Fingerprints are compared by the Jaccard similarity of their sets. Sets are
 partitioned by length: if two lengths are so far apart that the similarity
@@ -33,9 +34,9 @@ CHAIN = 3
 def spot_signatures(text: Column | str, anchors: list[str] = ANCHORS, chain: int = CHAIN) -> Column:
     """The sorted set of 64-bit hashes of a text's chains."""
     plain = F.regexp_replace(F.lower(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
-    spots = F.split(plain, f"(?:^| )(?:{'|'.join(anchors)})(?= |$)")
-    chains = F.transform(spots, lambda spot: F.substring_index(F.trim(spot), " ", chain))
-    return F.array_sort(F.array_distinct(F.transform(F.filter(chains, lambda c: c != ""), lambda c: F.xxhash64(c))))
+    spots = F.regexp_replace(plain, f"(?:^| )(?:{'|'.join(anchors)})(?= |$)", "|")
+    chains = F.regexp_extract_all(spots, F.lit(f"[^ |]+(?: [^ |]+){{0,{chain - 1}}}"), F.lit(0))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c))))
 
 
 def fingerprint(signatures: Column | str) -> Column:
