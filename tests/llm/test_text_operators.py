@@ -75,6 +75,22 @@ def test_ngram_links(docs):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_if_each_read_orders_rows_anew(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(40):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        rows += [(k, " ".join(words)), (k, " ".join([*words[:50], "new", *words[51:]]))]
+
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.sample(frac=1, random_state=int.from_bytes(os.urandom(4), "little"))
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).mapInPandas(shuffled, "doc_id long, text string")
+    assert [r.n_links for r in ngram_join.similar_documents(docs).collect()] == [1] * 80
+    assert by_id(ngram_join.drop_similar(docs), "doc_id") == sorted(((k,) for k in range(40)), key=str)
+
+
 def test_shared_counts_equal_set_intersections():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 300, n).astype(np.uint64)) for n in (0, 1, 50, 200, 300)]

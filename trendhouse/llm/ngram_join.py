@@ -180,15 +180,19 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
                       threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One row for each row of ``docs``: row, doc_id, class_row, n_links.
 
-    row numbers the rows of ``docs``, which must be the same, in the same
-    partitions, each time they are read, as a stored table's are. class_row is
-    the smallest row that links lead to, directly or in steps, or the row
-    itself. n_links counts the other rows with a similarity of ``threshold`` or
-    more, copies included.
+    row numbers the rows of ``docs``, which are read once and stored with their
+    numbers. class_row is the smallest row that links lead to, directly or in
+    steps, or the row itself. n_links counts the other rows with a similarity
+    of ``threshold`` or more, copies included.
     """
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
+                               F.col(text_column).alias("text")), "numbered")
+    return _link(texts, n, threshold, recall)
+
+
+def _link(texts: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """:func:`similar_documents` for a stored table (row, doc_id, text)."""
     bands, rows = choose_bands(threshold, recall)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
-                        F.col(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = stored(texts.mapInArrow(_signatures(n, bands, rows),
                                      f"row long, doc_id {id_type}, same binary, bands array<long>"), "signatures")
@@ -226,9 +230,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def drop_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
     """``docs`` with the first row of each class of :func:`similar_documents`, all columns unchanged."""
     row = free_name(docs, "row")
-    lost = (similar_documents(docs, id_column, text_column, **how).where("row <> class_row")
-            .select(F.col("row").alias(row)))
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(lost, row, "left_anti").select(*docs.columns)
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    texts = numbered.select(F.col(row).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    lost = _link(texts, **how).where("row <> class_row").select(F.col("row").alias(row))
+    return numbered.join(lost, row, "left_anti").select(*docs.columns)
 
 
 def ngram_links(spark: SparkSession, folder: str) -> DataFrame:
