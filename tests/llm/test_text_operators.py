@@ -197,6 +197,13 @@ def test_severity_has_grades_however_many_texts_are_toxic():
         assert len(model.thresholds) > 1 and model.thresholds == sorted(model.thresholds)
 
 
+def test_nothing_is_dropped_if_labels_tell_nothing(docs, spark):
+    tiny = [(k, k % 2) for k in range(20)]
+    for rows in ([], [(10**9, 1), (10**9 + 1, 0)], tiny):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert toxicity.drop_toxic(docs, labels).count() == docs.count()
+
+
 def test_word_features_are_the_same_in_both_forms():
     words = ["", "a", "abc", "abcd", "abcdefg", "éèêëē"]
     owner, feature, names = toxicity.feature_table(pa.array(words))

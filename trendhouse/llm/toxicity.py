@@ -10,6 +10,10 @@ Features of a word are the word itself and its first three, four and five
 letters, which also catch inflected and compounded forms. A missing or empty
 text has no words and gets the score 0, the same as a text of unknown words.
 Texts of any length are read whole.
+
+If no feature tells toxic texts from clean ones, the model knows nothing: every
+text gets the severity 0, so none is dropped. That is so without labels, with
+labels that match no document, and with fewer than a few dozen labelled texts.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ class SeverityModel(NamedTuple):
 
     def expected(self, scores: np.ndarray) -> np.ndarray:
         """Expected grade for each score."""
-        return sum(_sigmoid(scores - t) for t in self.thresholds)
+        return sum((_sigmoid(scores - t) for t in self.thresholds), np.zeros(len(scores)))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -90,6 +94,8 @@ def fit_severity(texts: pa.Array, toxic: np.ndarray, grades: np.ndarray | None =
     expected = seen * bad / max(n, 1)
     evidence = (hits - expected) ** 2 / np.maximum(expected * (1 - bad / max(n, 1)), 1e-9)
     chosen = np.flatnonzero((evidence >= least_evidence) & (seen >= 3))
+    if not len(chosen):
+        return SeverityModel({}, [])
     names = features.take(pa.array(chosen)).to_pylist()
     place = np.full(len(features), -1)
     place[chosen] = np.arange(len(chosen))
