@@ -70,17 +70,6 @@ def read_json_files(spark: SparkSession, path: str, glob: str = "*_category_id.j
     return as_documents(document_reader(spark, glob).load(path), load_ts)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, glob: str = "*.csv",
-                       load_ts: dt.datetime | None = None) -> DataFrame:
-    """Plain CSV files bound by header name; fields a file lacks are NULL."""
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("pathGlobFilter", glob).option("recursiveFileLookup", True).csv(path))
-    present = set(raw.columns)
-    cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in CSV_COLUMNS]
-    return _lineage(raw.select(*cols, "_metadata"), load_ts).select(
-        *CSV_COLUMNS, "source_file", "load_timestamp", F.lit(16).alias("field_count"))
-
-
 def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """Files under ``path`` matching ``glob``, as rows of path, size and modification time.
 

@@ -42,20 +42,24 @@ def type_records(records: DataFrame) -> DataFrame:
 
     Works on any frame with the 16 text fields, ``source_file``,
     ``load_timestamp`` and ``field_count``. Each field is parsed once; the
-    rejection rules compare the typed value with its text.
+    rejection rules compare the typed value with its text. If the records have
+    ``record_fields`` (all fields as read), rejected ones keep them.
     """
+    kept = [c for c in ("record_fields",) if c in records.columns]
     tokens = records.select(*[null_tokens(F.col(n)).alias(n) for n, _, _ in CSV_FIELDS],
-                            "source_file", "load_timestamp", "field_count")
+                            "source_file", "load_timestamp", "field_count", *kept)
     typed_names = [n for n, t, _ in CSV_FIELDS if t != "string"]
     parsed = tokens.select("*", *[parse_as(F.col(n), t).cast(t).alias(f"_t_{n}")
                                   for n, t, _ in CSV_FIELDS if t != "string"])
     text = {n: F.col(n) for n, _, _ in CSV_FIELDS}
     typed = {n: F.col(f"_t_{n}") for n in typed_names}
+    reason = reject_reason(text, typed, F.col("field_count"))
     return parsed.select(
         *[typed[n].alias(n) if n in typed else text[n] for n, _, _ in CSV_FIELDS],
         F.col("source_file"),
         F.col("load_timestamp"),
-        reject_reason(text, typed, F.col("field_count")).alias("reject_reason"),
+        reason.alias("reject_reason"),
+        *[F.when(reason.isNotNull(), F.col(c)).alias(c) for c in kept],
     )
 
 
