@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import category_doc, docs_frame, record, records_frame, ts
@@ -12,8 +13,7 @@ from trendhouse.operators.quality import scd2_integrity
 from trendhouse.plans import reports
 from trendhouse.plans.backfill import backfill, batch_audit
 from trendhouse.plans.ingest import load_run, load_schedule, registry
-from trendhouse.plans.refresh import (StarRefresh, apply_category_windows, load_window, refresh_in_windows,
-                                      replay_fact)
+from trendhouse.plans.refresh import StarRefresh, apply_windows, load_window, replay_fact
 from trendhouse.plans.warehouse import Warehouse
 from trendhouse.schemas import LANDED_FILES, TRENDING_ROWS
 from trendhouse.sources.documents import load_category_documents
@@ -52,22 +52,12 @@ def _history(spark):
     return records_frame(spark, rows), docs_frame(spark, docs)
 
 
-def _staged(spark, wh, records, files):
-    window = load_window(F.col("load_timestamp"))
-    wh.write("raw_videos", load_video_records(records).withColumn("load_window", window), partition_by="load_window")
-    wh.write("raw_categories", load_category_documents(files).withColumn("load_window", window),
-             partition_by="load_window")
-    as_text = F.col("load_window").cast("string")
-    return (wh.read("raw_videos").withColumn("load_window", as_text),
-            wh.read("raw_categories").withColumn("load_window", as_text))
-
-
 def test_window_by_window_refresh_equals_one_pass(spark, scratch):
     records, files = _history(spark)
     wh = Warehouse(spark, scratch)
-    videos, docs = _staged(spark, wh, records, files)
+    videos, docs = load_video_records(records), load_category_documents(files)
     refresh = StarRefresh(wh)
-    batches = refresh_in_windows(refresh, videos, docs)
+    batches = apply_windows(refresh, videos, docs)
     assert batches == ["2020010100", "2020010106", "2020010112", "2020010118"]
     fact = refresh.current("fact_video_stats")
     expected = replay_fact(clean_videos(load_video_records(records)), load_window(F.col("load_timestamp")))
@@ -84,18 +74,82 @@ def test_window_by_window_refresh_equals_one_pass(spark, scratch):
     # Type-2 history holds, and the stored reports equal the reports over the star.
     for dim, key, name in [("dim_video", "video_id", "dim_video"), ("dim_category", "category_id", "dim_category")]:
         assert all(r["violations"] == 0 for r in scd2_integrity(refresh.current(dim), key, name).collect())
-    star = refresh.star(refresh.manifest)
-    stored = wh.read("category_metrics", refresh.manifest["category_metrics"])
+    star = refresh.star()
+    stored = refresh.current("category_metrics")
     assert _bag(stored, stored.columns) == _bag(reports.category_metrics(star), stored.columns)
+    stored = refresh.daily_video_metrics()
+    assert _bag(stored, stored.columns) == _bag(reports.daily_video_metrics(star), stored.columns)
     checks = wh.log.read().where(F.col("pipeline_name") == "DATA_QUALITY")
     assert checks.where(F.col("step_name") == "COMPLETE").count() == len(batches)
 
-    # Replaying the last batch, also from a restarted process, rewrites the same fact.
-    again = StarRefresh(wh)
-    last = batches[-1]
-    again.apply(last, videos.where(F.col("load_window") == last).drop("load_window"),
-                docs.where(F.col("load_window") == last).drop("load_window"))
-    assert _bag(again.current("fact_video_stats"), cols) == _bag(expected, cols)
+    # A completed batch is not applied again, also by a restarted process.
+    assert StarRefresh(wh).apply(batches[-1], videos, docs) == {}
+
+
+TABLES = ("staging_videos", "staging_categories", "dim_date", "dim_category", "dim_video", "fact_video_stats")
+
+
+def _same_tables(refresh, records, files, spark, root):
+    """Whether the refreshed tables and stored reports equal those of one backfill over all rows."""
+    once = Warehouse(spark, root, "EXPECTED")
+    backfill(once, load_video_records(records), load_category_documents(files))
+    for name in TABLES:
+        stored = refresh.current(name)
+        assert _bag(once.read(name), stored.columns) == _bag(stored, stored.columns), name
+    daily = refresh.daily_video_metrics()
+    assert _bag(once.read("daily_video_metrics"), daily.columns) == _bag(daily, daily.columns)
+
+
+def test_batches_in_any_order_and_number_leave_the_same_star(spark, scratch):
+    records, files = _history(spark)
+    videos, docs = load_video_records(records), load_category_documents(files)
+    hour = F.hour("load_timestamp")
+    refresh = StarRefresh(Warehouse(spark, scratch))
+    refresh.apply("1", videos.where(hour.isin(2, 7, 19)), docs.where(hour == 14))
+    refresh.apply("2", videos.where(hour.isin(3, 13)), None)  # late, in part for a window that came before
+    refresh.apply("3", videos.where(hour.isin(1, 8)), docs.where(hour == 1))
+    _same_tables(refresh, records, files, spark, scratch)
+
+
+def test_a_stopped_batch_is_finished_from_what_it_stored(spark, scratch, monkeypatch):
+    records, files = _history(spark)
+    videos, docs = load_video_records(records), load_category_documents(files)
+    first = F.hour("load_timestamp") < 12
+    refresh = StarRefresh(Warehouse(spark, scratch))
+    refresh.apply("1", videos.where(first), docs.where(first))
+    write, written = Warehouse.write, []
+
+    def stop_midway(self, name, *args, **kwargs):
+        if name == "fact_video_stats":
+            raise RuntimeError("stopped")  # made up: the process ends while tables are written
+        written.append(name)
+        return write(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write", stop_midway)
+    with pytest.raises(RuntimeError):
+        refresh.apply("2", videos.where(~first), docs.where(~first))
+    monkeypatch.undo()
+    assert "staging_videos" in written
+    again = StarRefresh(Warehouse(spark, scratch))
+    again.apply("2", videos.where(~first), docs.where(~first))
+    _same_tables(again, records, files, spark, scratch)
+
+
+def test_a_batch_leaves_files_of_other_parts(spark, scratch):
+    def files_of(name):
+        return {os.path.join(folder, f) for folder, _, names in os.walk(refresh.wh.path(name)) for f in names if f.endswith(".parquet")}
+
+    rows = [record(f"v{k}", f"20.01.{k % 3 + 1:02}", publish_time=f"2020-0{k % 3 + 1}-01T00:00:00Z", load_timestamp="2020-01-01T01:00:00")
+            for k in range(60)]
+    refresh = StarRefresh(Warehouse(spark, scratch))
+    refresh.apply("1", load_video_records(records_frame(spark, rows)), load_category_documents(docs_frame(spark, [
+        category_doc({2: ("Autos", True, "e1")})])))
+    before = {name: files_of(name) for name in ("dim_video", "fact_video_stats", "daily_totals")}
+    refresh.apply("2", load_video_records(records_frame(spark, [
+        record("v1", "20.01.02", title="New", publish_time="2020-02-01T00:00:00Z", load_timestamp="2020-01-02T01:00:00")])), None)
+    for name, parts in (("dim_video", 16), ("fact_video_stats", 3), ("daily_totals", 3)):
+        touched = {os.path.dirname(f) for f in before[name] - files_of(name)}
+        assert len({os.path.dirname(f) for f in before[name]}) > parts // 2 and len(touched) == 1, name
 
 
 def _landings(spark):
@@ -190,13 +244,11 @@ def test_category_fold_equals_one_merge_per_window(spark, scratch):
         category_doc({10: ("music", True, "e2")}, load_timestamp="2020-01-02T01:00:00"),
         category_doc({10: ("music", True, "e2")}, load_timestamp="2020-01-02T07:00:00"),
     ])
-    raw = load_category_documents(docs).withColumn("load_window", load_window(F.col("load_timestamp")))
+    raw = load_category_documents(docs)
     stepwise = StarRefresh(Warehouse(spark, os.path.join(scratch, "stepwise")))
-    windows = sorted(r[0] for r in raw.select("load_window").distinct().collect())
-    for w in windows:
-        stepwise.apply(w, None, raw.where(F.col("load_window") == w).drop("load_window"))
+    apply_windows(stepwise, load_video_records(records_frame(spark, [])), raw)
     folded = StarRefresh(Warehouse(spark, os.path.join(scratch, "folded")))
-    apply_category_windows(folded, "1-" + windows[-1], raw)
+    folded.apply("1", None, raw)
     for name in ("dim_category", "staging_categories"):
         a, b = stepwise.current(name), folded.current(name)
         assert _bag(a, a.columns) == _bag(b, a.columns), name
@@ -207,9 +259,8 @@ def test_category_fold_equals_one_merge_per_window(spark, scratch):
 def test_streaming_refresh_equals_one_pass(spark, scratch):
     records, files = _history(spark)
     wh = Warehouse(spark, scratch)
-    window = load_window(F.col("load_timestamp"))
-    wh.write("raw_categories", load_category_documents(files).withColumn("load_window", window))
-    wh.write("raw_videos", load_video_records(records).withColumn("load_window", window))
+    wh.write("raw_categories", load_category_documents(files))
+    wh.write("raw_videos", load_video_records(records))
     streams = {n: spark.readStream.schema(wh.read(n).schema).parquet(wh.path(n)) for n in ("raw_categories", "raw_videos")}
     refresh = StarRefresh(wh)
     driver = StreamingStarRefresh(refresh)

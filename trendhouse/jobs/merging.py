@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ..operators import quality
 from ..operators.dimensions import build_dim_category, build_dim_date, build_dim_video, build_fact
 from ..operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes
-from ..plans.refresh import StarRefresh, fact_partition
-from ..schemas import (CATEGORY_TRACKED, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY,
+from ..plans import fact_merge
+from ..plans.warehouse import Warehouse
+from ..schemas import (CATEGORY_TRACKED, FACT_COLUMNS, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY,
                        VIDEO_TRACKED)
 from ..session import cut_lineage
 from . import common
@@ -43,8 +44,7 @@ def staged_categories(spark: SparkSession, folder: str) -> DataFrame:
 def _video_merge(spark: SparkSession, folder: str, t0: str):
     staging = staged_videos(spark, folder)
     before, later = split_at(staging, t0)
-    batch = latest_per_key(later, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
-    return before, batch
+    return before, cut_lineage(latest_per_key(later, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS))
 
 
 def _category_merge(spark: SparkSession, folder: str, t0: str):
@@ -154,18 +154,17 @@ def scd2_integrity_check(spark: SparkSession, folder: str, t0: str = DEFAULT_T0)
             .unionByName(quality.scd2_integrity(_scd2_category(spark, folder, t0), "category_id", "dim_category")))
 
 
-def _merge_into_fact(spark: SparkSession, folder: str, t0: str) -> tuple[DataFrame, DataFrame, dict[str, tuple[int, int]]]:
-    """The stored fact before and after the batch at ``t0``, and the rows it updated and inserted by month."""
+def _merge_into_fact(spark: SparkSession, folder: str, t0: str) -> tuple[Warehouse, list[tuple[int, int, int, int, int]]]:
+    """A warehouse whose stored fact has taken in the batch at ``t0``, and what the merge did to each publish month."""
     before, batch = _video_merge(spark, folder, t0)
-    calendar = build_dim_date(before)
-    refresh, tables = StarRefresh(common.fresh_warehouse(spark, "fact-merge")), {}
-    refresh.store_fact(tables, "0", build_fact(before, calendar))
-    target = refresh.read(tables, "fact_video_stats")
+    calendar = cut_lineage(build_dim_date(before))
+    wh = common.fresh_warehouse(spark, "fact-merge")
+    fact_merge.store_fact(wh, build_fact(before, calendar))
     changes = upsert_changes(before, batch, VIDEO_MERGE_KEY)
     latest = latest_per_key(changes.select(*STAGING_VIDEO_COLUMNS), VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
-    merged = refresh.merge_fact(tables, "1", cut_lineage(build_fact(latest, calendar)))
-    refresh.wh.log.flush()
-    return target, refresh.read(tables, "fact_video_stats"), merged
+    months = fact_merge.merge_fact(wh, cut_lineage(build_fact(latest, calendar)))
+    wh.log.flush()
+    return wh, months
 
 
 def upsert_fact_video_stats(spark: SparkSession, folder: str, t0: str = DEFAULT_T0) -> DataFrame:
@@ -175,13 +174,10 @@ def upsert_fact_video_stats(spark: SparkSession, folder: str, t0: str = DEFAULT_
     date keys. The stored fact is split into publish months, and the merge
     writes only those it touches.
     """
-    return _merge_into_fact(spark, folder, t0)[1]
+    return fact_merge.stored_fact(_merge_into_fact(spark, folder, t0)[0]).select(*FACT_COLUMNS)
 
 
 def merge_fact_partitions(spark: SparkSession, folder: str, t0: str = DEFAULT_T0) -> DataFrame:
     """What merging the batch at ``t0`` did to each publish month of the stored fact."""
-    before, after, merged = _merge_into_fact(spark, folder, t0)
-    month = fact_partition().alias("month")
-    was, now = ({r["month"]: r["count"] for r in fact.groupBy(month).count().collect()} for fact in (before, after))
-    return spark.createDataFrame([(int(m), was.get(m, 0), *merged.get(m, (0, 0)), now[m]) for m in sorted(now)],
+    return spark.createDataFrame(_merge_into_fact(spark, folder, t0)[1],
                                  "month int, rows_before bigint, updated bigint, inserted bigint, rows_after bigint")

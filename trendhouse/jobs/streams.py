@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
-from ..plans.refresh import StarRefresh, load_window
+from ..plans.refresh import StarRefresh
 from ..plans.warehouse import is_directory
 from ..schemas import CATEGORY_DOCS, TRENDING_ROWS
 from ..session import configure
@@ -51,13 +49,11 @@ def stream_category_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_refresh_star(spark: SparkSession, folder: str) -> DataFrame:
     """Final fact of the streaming refresh: raw tables read as streams, categories
-    drained before videos, each video window applied as its own batch."""
+    drained before videos, each micro-batch merged in one pass."""
     wh = common.fresh_warehouse(spark, "stream-refresh")
-    window = load_window(F.col("load_timestamp"))
-    wh.write("raw_categories", load_category_documents(common.category_files(spark, folder))
-             .withColumn("load_window", window), "DATA_INGESTION", "LOAD_CATEGORY_DOCUMENTS")
-    wh.write("raw_videos", load_video_records(common.records(spark, folder)).withColumn("load_window", window),
-             "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
+    wh.write("raw_categories", load_category_documents(common.category_files(spark, folder)), "DATA_INGESTION",
+             "LOAD_CATEGORY_DOCUMENTS")
+    wh.write("raw_videos", load_video_records(common.records(spark, folder)), "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
     streams = {name: spark.readStream.schema(wh.read(name).schema).parquet(wh.path(name))
                for name in ("raw_categories", "raw_videos")}
     refresh = StarRefresh(wh)

@@ -1,56 +1,50 @@
-"""Incremental refresh of a stored star, one batch of newly loaded rows at a time.
-
-Each batch:
-
-1. shreds and merges new category documents into staging categories;
-2. cleans and merges new video rows into staging videos;
-3. derives each staging change feed once, from the merge's keys, and
-   shares it between the dimension merges and the fact merge;
-4. applies type-2 history to both dimensions;
-5. extends the calendar to every publish date seen;
-6. merges the fact, keeping category and date keys of matched rows;
-7. runs the quality checks and refreshes the stored reports;
-8. logs every step with its row count.
-
-Storage: every table a batch changes is written under that batch's own
-version folder; staging videos and the fact are split into month partitions
-and a batch rewrites only the partitions its keys touch. A small manifest,
-stored per completed batch, names the version each table (or partition)
-is read from. A replayed batch starts from the manifest of the batch before
-it and rewrites its own folders with the same contents, so replays and
-restarts are safe. One writer per warehouse is assumed.
+"""Incremental refresh of a stored star.
+
+A batch holds newly loaded rows of any number of load windows. All of them are
+folded onto the stored tables in one pass, which leaves what one merge per
+window would. Rows may come late, for a window that later batches have passed:
+then what they touch is worked out anew from all rows received so far.
+
+Tables are plain Parquet folders, split into parts. A batch writes only parts
+that it touches, with Spark's dynamic partition overwrite:
+
+* staging videos and the fact by month of the trending day, which is part of
+  their merge key, so only the months at hand are read and written;
+* the video dimension by a hash of the video id;
+* stored daily metrics by publish month; the batch's change is added to them.
+
+New contents of all parts are stored beside the tables first and then written
+over them. So a batch that is stopped at any point and applied again ends the
+same, and one that was completed changes nothing. What was stored for completed
+batches is no longer needed. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import calendar_columns
 from ..functions.ordering import asc_key, desc_key, pick_first
 from ..operators.cleanse import clean_videos, flatten_categories
-from ..operators.dimensions import build_fact
-from ..operators.merge import latest_per_key, scd2, upsert, upsert_changes
-from ..schemas import (CATEGORY_TRACKED, DIM_CATEGORY_COLUMNS, DIM_DATE_COLUMNS, DIM_VIDEO_COLUMNS, FACT_COLUMNS,
-                       FACT_MERGE_KEY, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, TABLE_SCHEMAS,
-                       VIDEO_MERGE_KEY, VIDEO_TRACKED)
+from ..operators.merge import latest_per_key, upsert
+from ..schemas import (CATEGORY_TRACKED, DIM_DATE_COLUMNS, FACT_COLUMNS, FACT_MERGE_KEY, STAGING_CATEGORY_COLUMNS,
+                       STAGING_VIDEO_COLUMNS, TABLE_SCHEMAS, VIDEO_MERGE_KEY, VIDEO_TRACKED)
 from ..session import cut_lineage
 from . import reports
 from .quality_run import run_checks
 from .star import Star
-from .warehouse import Warehouse, utc_now
+from .warehouse import Warehouse, path_exists, stored_parts, touch
 
 FACT_UPDATES = ["views", "likes", "dislikes", "comment_count", "source_file", "load_timestamp"]
 VIDEO_UPDATES = [c for c in STAGING_VIDEO_COLUMNS if c not in VIDEO_MERGE_KEY]
-CATEGORY_UPDATES = [c for c in STAGING_CATEGORY_COLUMNS if c != "category_id"]
 WINDOW_HOURS = 6
-#: Tables that category batches change; all others are changed by video batches.
-CATEGORY_TABLES = ("staging_categories", "dim_category", "category_metrics")
-PIPELINE = "DATA_TRANSFORMATION"
-LOG_SCHEMA = "batch_id string, completed_at timestamp, manifest string"
+#: Parts of the video dimension.
+ID_PARTS = 16
+PART = "_part"
 
 
 def load_window(ts: Column, hours: int = WINDOW_HOURS) -> Column:
@@ -59,22 +53,21 @@ def load_window(ts: Column, hours: int = WINDOW_HOURS) -> Column:
     return F.date_format(start, "yyyyMMddHH")
 
 
-def staging_partition() -> Column:
-    """Month partition of a staging row, from its merge key alone.
+def trending_month(video_id: str, batch_id: str) -> Column:
+    """Part of a row with a merge key: the month of its trending date, or ``other`` if that is no ``yy.dd.MM`` text.
 
-    Rows with a NULL key part are never updated and live in ``unkeyed``;
-    keyed rows whose trending date is not ``yy.dd.MM`` text go to ``other``.
+    Rows with a NULL key part are never updated, so each batch has a part for its own.
     """
     td = F.col("trending_date")
-    month = F.concat(F.lit("20"), F.substring(td, 1, 2), F.substring(td, 7, 2))
-    return (F.when(F.col("video_id").isNull() | td.isNull(), F.lit("unkeyed"))
-            .when(td.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"), month)
+    return (F.when(F.col(video_id).isNull() | td.isNull(), F.lit(f"unkeyed-{batch_id}"))
+            .when(td.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"), F.concat(F.lit("20"), F.substring(td, 1, 2), F.substring(td, 7, 2)))
             .otherwise(F.lit("other")))
 
 
-def fact_partition() -> Column:
-    """Month partition of a fact row: the ``yyyyMM`` of its date key."""
-    return (F.col("date_key") / 100).cast("bigint").cast("string")
+def id_part(batch_id: str, parts: int = ID_PARTS) -> Column:
+    """Part of a video dimension row: a hash of its id; rows without id are in their batch's own."""
+    return F.when(F.col("video_id").isNull(), F.lit(f"unkeyed-{batch_id}")).otherwise(
+        F.pmod(F.xxhash64("video_id"), F.lit(parts)).cast("string"))
 
 
 class StarRefresh:
@@ -83,212 +76,158 @@ class StarRefresh:
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.spark = wh.spark
-        self.log_path = wh.path("refresh_log")
-        self.manifest: dict = {}
-        self.schemas = TABLE_SCHEMAS
-        self._log: list[tuple[str, str]] | None = None
-
-    # -- manifest ---------------------------------------------------------
-    def _completed(self) -> list[tuple[str, str]]:
-        if self._log is None:
-            self._log = []
-            if self.wh.exists("refresh_log"):
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-                done: dict[str, str] = {}  # keeps the place of a batch's first commit and its last manifest
-                for r in sorted(rows, key=lambda r: r["completed_at"]):
-                    done[r["batch_id"]] = r["manifest"]
-                self._log = list(done.items())
-        return self._log
-
-    def manifest_before(self, batch_id: str) -> dict:
-        """The manifest that ``batch_id`` starts from: of the batch committed before it, or the newest if it is new."""
-        done = self._completed()
-        place = next((k for k, (b, _) in enumerate(done) if b == batch_id), len(done))
-        return json.loads(done[place - 1][1]) if place else {}
-
-    def before_window(self, prefix: str, window: str) -> dict:
-        """The newest manifest, with video tables as the last ``prefix`` batch of an earlier window left them."""
-        done = self._completed()
-        earlier = [m for b, m in done if b.startswith(prefix) and b.rpartition("-")[2] < window]
-        newest, old = (json.loads(m[-1]) if m else {} for m in ([m for _, m in done], earlier))
-        return ({k: v for k, v in newest.items() if k in CATEGORY_TABLES}
-                | {k: v for k, v in old.items() if k not in CATEGORY_TABLES})
-
-    def _commit(self, batch_id: str, manifest: dict) -> None:
-        text = json.dumps(manifest, sort_keys=True)
-        self.spark.createDataFrame([(batch_id, utc_now(), text)], LOG_SCHEMA).write.mode("append").parquet(
-            self.log_path)
-        self._log = list((dict(self._completed()) | {batch_id: text}).items())
-        self.manifest = manifest
-
-    def current(self, name: str) -> DataFrame:
-        """A table as of the last completed batch."""
-        done = self._completed()
-        return self.read(json.loads(done[-1][1]) if done else {}, name)
-
-    # -- reading tables ----------------------------------------------------
-    def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], self.schemas[name])
-
-    def read(self, m: dict, name: str) -> DataFrame:
-        entry = m.get(name)
-        if entry is None:
-            return self._empty(name)
-        reader = self.spark.read.schema(self.schemas[name])
-        if isinstance(entry, str):
-            return reader.parquet(self.wh.path(name, entry))
-        if isinstance(entry, list):
-            return reader.parquet(*[self.wh.path(name, v) for v in entry])
-        if not entry:
-            return self._empty(name)
-        return reader.parquet(*[f"{self.wh.path(name, v)}/_part={p}" for p, v in sorted(entry.items())])
-
-    def read_parts(self, m: dict, name: str, parts: list[str]) -> DataFrame:
-        entry = {p: v for p, v in (m.get(name) or {}).items() if p in parts}
-        return self.read({name: entry}, name) if entry else self._empty(name)
-
-    def _write_parts(self, m: dict, name: str, rows: DataFrame, part: Column, parts: list[str],
-                     batch_id: str, step: str) -> int:
-        n = self.wh.write(name, rows.withColumn("_part", part), step=step, version=batch_id,
-                          partition_by="_part")
-        entry = dict(m.get(name) or {})
-        entry.update({p: batch_id for p in parts})
-        m[name] = entry
-        return n
-
-    def star(self, m: dict) -> Star:
-        return Star(raw_videos=self._empty("staging_videos"), raw_categories=self._empty("staging_categories"),
-                    staging_videos=self.read(m, "staging_videos"),
-                    staging_categories=self.read(m, "staging_categories"),
-                    dim_date=self.read(m, "dim_date"), dim_category=self.read(m, "dim_category"),
-                    dim_video=self.read(m, "dim_video"), fact_video_stats=self.read(m, "fact_video_stats"))
-
-    # -- one batch ---------------------------------------------------------
-    def apply(self, batch_id: str, raw_videos: DataFrame | None, raw_categories: DataFrame | None,
-              base: dict | None = None) -> dict:
-        """Apply one batch of raw rows (either may be ``None``); returns row counts by step.
-
-        ``base`` is the manifest to start from, if not the one before the batch.
+        self.schemas = TABLE_SCHEMAS | {
+            "category_metrics": T._parse_datatype_string("category_id bigint, category_name string, video_count bigint, "
+                                                         "first_loaded timestamp, last_loaded timestamp"),
+            "daily_totals": reports.DAILY_TOTALS}
+
+    # -- tables --------------------------------------------------------------
+    def _read(self, name: str, path: str, parts: list[str] | None = None) -> DataFrame:
+        schema = self.schemas[name]
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.StringType())])).parquet(path)
+        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
+
+    def current(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """A table, or some parts of it, as the last batch left it."""
+        return self._read(name, self.wh.path(name), parts)
+
+    def star(self) -> Star:
+        tables = {name: self.current(name) for name in TABLE_SCHEMAS}
+        return Star(raw_videos=tables["staging_videos"], raw_categories=tables["staging_categories"], **tables)
+
+    def daily_video_metrics(self) -> DataFrame:
+        """The stored daily metrics."""
+        return reports.daily_metrics_of(self.current("daily_totals"))
+
+    def _kept(self, name: str, rows: DataFrame, batch_id: str) -> tuple[DataFrame, DataFrame]:
+        """Keep a batch's rows; returns them and those of all other batches, as stored."""
+        self.wh.write(name, rows.withColumn("batch", F.lit(batch_id)), step=f"KEEP_{name.upper()}", partition_by="batch", dynamic=True)
+        fields = [f for f in rows.schema.fields if f.name != "batch"]
+        kept = self.spark.read.schema(T.StructType([*fields, T.StructField("batch", T.StringType())])).parquet(self.wh.path(name))
+        return tuple(kept.where(test).drop("batch") for test in (F.col("batch") == batch_id, F.col("batch") != batch_id))
+
+    # -- one batch -----------------------------------------------------------
+    def apply(self, batch_id: str, raw_videos: DataFrame | None, raw_categories: DataFrame | None) -> dict[str, int]:
+        """Apply a batch of raw rows (either may be ``None``); returns the rows written by table.
+
+        Nothing is done for a batch that was completed before.
         """
-        m = self.manifest_before(batch_id) if base is None else dict(base)
-        counts: dict[str, int] = {}
-        if raw_categories is not None:
-            counts.update(self._categories(m, batch_id, raw_categories))
-        if raw_videos is not None:
-            counts.update(self._videos(m, batch_id, raw_videos))
-        self.finish(m, batch_id, counts)
+        stored = self.wh.path("refresh_batches", batch_id)
+        if path_exists(self.spark, f"{stored}/_done"):
+            return {}
+        names = f"{stored}/_tables="
+        prepared = [name for name in self.schemas if path_exists(self.spark, f"{names}{name}")]
+        if not path_exists(self.spark, f"{stored}/_prepared"):
+            prepared = self._prepare(stored, batch_id, raw_videos, raw_categories)
+            for name in prepared:
+                touch(self.spark, f"{names}{name}")
+            touch(self.spark, f"{stored}/_prepared")
+        counts = {name: self.wh.write(name, self.spark.read.schema(T.StructType(
+            [*self.schemas[name].fields, T.StructField(PART, T.StringType())])).parquet(f"{stored}/{name}").hint("rebalance", PART),
+            step=f"REFRESH_{name.upper()}", partition_by=PART, dynamic=True) for name in prepared}
+        run_checks(self.wh.log, self.current("fact_video_stats"), self.current("dim_category"))
+        self.wh.log.flush()
+        touch(self.spark, f"{stored}/_done")
         return counts
 
-    def finish(self, m: dict, batch_id: str, counts: dict) -> None:
-        """End of a batch: checks, stored reports, log, and the manifest commit."""
-        star = self.star(m)
-        run_checks(self.wh.log, star.fact_video_stats, star.dim_category)
-        # Category metrics read only the category dimension: when this batch
-        # left it as it was, the stored table still equals its report.
-        if "dim_category" in counts or "category_metrics" not in m:
-            counts["category_metrics"] = self.wh.write("category_metrics", reports.category_metrics(star),
-                                                       step="REFRESH_CATEGORY_METRICS", version=batch_id)
-            m["category_metrics"] = batch_id
-        counts["daily_video_metrics"] = self.wh.write("daily_video_metrics", reports.daily_video_metrics(star),
-                                                      step="REFRESH_DAILY_VIDEO_METRICS", version=batch_id)
-        m["daily_video_metrics"] = batch_id
-        self.wh.log.flush()
-        self._commit(batch_id, m)
-
-    def committed(self, batch_id: str) -> bool:
-        return any(b == batch_id for b, _ in self._completed())
-
-    def _categories(self, m: dict, batch_id: str, raw: DataFrame) -> dict:
-        shredded = flatten_categories(raw)
-        batch = latest_per_key(shredded, ["category_id"], STAGING_CATEGORY_COLUMNS)
-        before = self.read(m, "staging_categories")
-        n = self.wh.write("staging_categories", upsert(before, batch, ["category_id"], CATEGORY_UPDATES),
-                          step="PROCESS_NEW_CATEGORIES", version=batch_id)
-        m["staging_categories"] = batch_id
-        changed = self.wh.write("staging_category_changes", upsert_changes(before, batch, ["category_id"]),
-                                step="STAGING_CATEGORY_CHANGES", version=batch_id)
-        out = {"staging_categories": n, "staging_category_changes": changed}
-        if changed:
-            changes = self.wh.read("staging_category_changes", batch_id)
-            dim_batch = latest_per_key(changes.select(*STAGING_CATEGORY_COLUMNS), ["category_id"],
-                                       STAGING_CATEGORY_COLUMNS)
-            dim = scd2(self.read(m, "dim_category"), dim_batch, "category_id", "category_key", CATEGORY_TRACKED)
-            out["dim_category"] = self.wh.write("dim_category", dim.select(*DIM_CATEGORY_COLUMNS),
-                                                step="UPDATE_DIM_CATEGORY", version=batch_id)
-            m["dim_category"] = batch_id
-        return out
-
-    def _videos(self, m: dict, batch_id: str, raw: DataFrame) -> dict:
-        cleaned = clean_videos(raw)
-        # The partition lookup, the merge and the change feed all read the
-        # reduced batch: compute it once.
-        batch = cut_lineage(latest_per_key(cleaned, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS))
-        parts = [r[0] for r in batch.select(staging_partition()).distinct().collect()]
-        before = self.read_parts(m, "staging_videos", parts)
-        merged = upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES)
-        n = self._write_parts(m, "staging_videos", merged, staging_partition(), parts, batch_id,
-                              "PROCESS_NEW_VIDEOS")
-        changed = self.wh.write("staging_video_changes", upsert_changes(before, batch, VIDEO_MERGE_KEY),
-                                step="STAGING_VIDEO_CHANGES", version=batch_id)
-        out = {"staging_videos": n, "staging_video_changes": changed}
-        if not changed:
-            return out
-        changes = self.wh.read("staging_video_changes", batch_id).select(*STAGING_VIDEO_COLUMNS)
-
-        # The calendar is one contiguous run of days; its span is kept in the
-        # manifest, so a batch whose publish dates fall inside it adds nothing.
-        lo, hi = changes.agg(F.min("publish_date"), F.max("publish_date")).head()
-        span = m.get("dim_date_span")
-        inside = lo is None or (span is not None and span[0] <= lo.isoformat() and hi.isoformat() <= span[1])
-        added = 0
-        if not inside:
-            new_days = extend_calendar(self.read(m, "dim_date"), changes)
-            added = self.wh.write("dim_date", new_days, step="EXTEND_DIM_DATE", version=batch_id)
-            if added:
-                m["dim_date"] = list(m.get("dim_date") or []) + [batch_id]
-            m["dim_date_span"] = [min(lo.isoformat(), span[0]) if span else lo.isoformat(),
-                                  max(hi.isoformat(), span[1]) if span else hi.isoformat()]
-        out["dim_date"] = added
-
-        dim_batch = latest_per_key(changes, ["video_id"], STAGING_VIDEO_COLUMNS, latest_trending_day=True)
-        dim = scd2(self.read(m, "dim_video"), dim_batch, "video_id", "video_key", VIDEO_TRACKED)
-        out["dim_video"] = self.wh.write("dim_video", dim.select(*DIM_VIDEO_COLUMNS), step="UPDATE_DIM_VIDEO",
-                                         version=batch_id)
-        m["dim_video"] = batch_id
-
-        latest = latest_per_key(changes, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
-        fact_batch = build_fact(latest, self.read(m, "dim_date"), broadcast_calendar=False)
-        fact_batch = cut_lineage(fact_batch)
-        out["fact_video_stats"] = sum(map(sum, self.merge_fact(m, batch_id, fact_batch).values()))
-        return out
-
-    # -- the fact, by publish month ------------------------------------------
-    def store_fact(self, m: dict, version: str, fact: DataFrame) -> None:
-        """Store a whole fact, split into publish months."""
-        m["fact_video_stats"] = {}
-        if self.wh.write("fact_video_stats", fact.withColumn("_part", fact_partition()), step="CREATE_FACT_VIDEO_STATS",
-                         version=version, partition_by="_part"):
-            months = self.wh.read("fact_video_stats", version).select(F.col("_part").cast("string")).distinct().collect()
-            m["fact_video_stats"] = {month: version for month, in months}
-
-    def merge_fact(self, m: dict, version: str, batch: DataFrame) -> dict[str, tuple[int, int]]:
-        """Merge ``batch`` (one row per non-NULL key) into the stored fact; returns rows updated and inserted, by month.
-
-        Matched rows take new counters and lineage and keep their category and
-        date keys. Only months with updated or inserted rows are written.
+    def _prepare(self, stored: str, batch_id: str, raw_videos: DataFrame | None, raw_categories: DataFrame | None) -> list[str]:
+        """Store the new contents of all parts that the batch touches; returns the tables that have any."""
+        prepared: dict[str, list[str]] = {}
+
+        def store(name: str, rows: DataFrame, part: Column) -> None:
+            path = f"{stored}/{name}"
+            (rows.select(*self.schemas[name].fieldNames(), part.alias(PART)).hint("rebalance", PART)
+             .write.mode("overwrite").partitionBy(PART).parquet(path))
+            if parts := stored_parts(self.spark, path, PART):
+                prepared[name] = parts
+
+        def after(name: str) -> DataFrame:
+            """A table as it will be once the batch is written over it."""
+            if name not in prepared:
+                return self.current(name)
+            table = self.wh.path(name)
+            rest = self.current(name)
+            if path_exists(self.spark, table):
+                fields = [*self.schemas[name].fields, T.StructField(PART, T.StringType())]
+                rest = self.spark.read.schema(T.StructType(fields)).parquet(table).where(~F.col(PART).isin(prepared[name])).drop(PART)
+            return rest.unionByName(self._read(name, f"{stored}/{name}"))
+
+        window = load_window(F.col("load_timestamp"))
+        whole = F.lit("all")
+        if raw_categories is not None:
+            staged = flatten_categories(raw_categories).withColumn("_window", window)
+            own, others = self._kept("refreshed_categories", staged, batch_id)
+            staged = own.unionByName(others)  # category files are few: all of them are folded again
+            store("staging_categories", latest_category_rows(staged), whole)
+            store("dim_category", fold_windows(self.spark.createDataFrame([], self.schemas["dim_category"]), staged, "category_id",
+                                               "category_key", CATEGORY_TRACKED, STAGING_CATEGORY_COLUMNS), whole)
+            store("category_metrics", reports.category_metrics_of(after("dim_category")), whole)
+        ids = None
+        if raw_videos is not None:
+            rows, others = self._kept("refreshed_videos", clean_videos(raw_videos).withColumn("_window", window), batch_id)
+            ids = cut_lineage(rows.select("video_id").dropna().distinct())
+            self._merge_videos(store, batch_id, rows, others, ids)
+        self._daily_totals(store, after, None if "dim_category" in prepared else ids)
+        return list(prepared)
+
+    def _merge_videos(self, store, batch_id: str, rows: DataFrame, others: DataFrame, ids: DataFrame) -> None:
+        """Staging, calendar, dimension and fact after the batch's ``rows``; ``others`` are those of all other batches."""
+        first = rows.agg(F.min("_window")).first()[0]
+        if first is None:
+            return
+        late = not others.where(F.col("_window") >= first).isEmpty()
+        present = " AND ".join(f"{key} IS NOT NULL" for key in VIDEO_MERGE_KEY)
+        keyed, unkeyed = rows.where(present), rows.where(f"NOT ({present})")
+        history = rows
+        if late:
+            earlier = cut_lineage(others.join(ids, "video_id", "left_semi"))
+            history = rows.unionByName(earlier)
+            keyed = keyed.unionByName(earlier.join(keyed.select(*VIDEO_MERGE_KEY).distinct(), VIDEO_MERGE_KEY, "left_semi"))
+
+        def parts(part: Column) -> list[str]:
+            return [r[0] for r in rows.select(part).distinct().collect()]  # months and hash parts: few
+
+        month = parts(trending_month("video_id", batch_id))
+        newest = latest_per_key(keyed, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS).unionByName(unkeyed.select(*STAGING_VIDEO_COLUMNS))
+        store("staging_videos", upsert(self.current("staging_videos", month), newest, VIDEO_MERGE_KEY, VIDEO_UPDATES),
+              trending_month("video_id", batch_id))
+        calendar = self.current("dim_date")
+        store("dim_date", calendar.unionByName(extend_calendar(calendar, rows)), F.lit("all"))
+
+        dim = self.current("dim_video", parts(id_part(batch_id)))
+        if late:
+            dim = dim.join(ids, "video_id", "left_anti").select(*dim.columns)
+        store("dim_video", fold_windows(dim, history, "video_id", "video_key", VIDEO_TRACKED, STAGING_VIDEO_COLUMNS, True), id_part(batch_id))
+
+        # A stored fact keeps the category and date of its first row, unless an earlier one has come late.
+        updates = FACT_UPDATES + ["category_key", "date_key"] * late
+        facts = replay_fact(keyed.unionByName(unkeyed), F.col("_window"))
+        store("fact_video_stats", upsert(self.current("fact_video_stats", month), facts, FACT_MERGE_KEY, updates),
+              trending_month("video_key", batch_id))
+
+    def _daily_totals(self, store, after, ids: DataFrame | None) -> None:
+        """Daily totals after the batch: changed by what its videos count for now and counted for before.
+
+        Without ``ids``, as when categories have changed, they are worked out anew.
         """
-        stored, month = self.read(m, "fact_video_stats"), fact_partition().alias("month")
-        updated = stored.join(batch.select(*FACT_MERGE_KEY), FACT_MERGE_KEY, "left_semi")
-        inserted = batch.join(stored.select(*FACT_MERGE_KEY), FACT_MERGE_KEY, "left_anti")
-        counts = (updated.select(month, F.lit(1).alias("updated"), F.lit(0).alias("inserted"))
-                  .unionByName(inserted.select(month, F.lit(0).alias("updated"), F.lit(1).alias("inserted")))
-                  .groupBy("month").agg(F.sum("updated"), F.sum("inserted")).collect())  # a row for each month
-        merged = {month: (changed, new) for month, changed, new in counts}
-        if merged:
-            target = self.read_parts(m, "fact_video_stats", list(merged))
-            self._write_parts(m, "fact_video_stats", upsert(target, batch, FACT_MERGE_KEY, FACT_UPDATES).select(*FACT_COLUMNS),
-                              fact_partition(), list(merged), version, "UPDATE_FACT_TABLE")
-        return merged
+        month = F.coalesce(F.date_format("day", "yyyyMM"), F.lit("none"))
+        tables = ("fact_video_stats", "dim_video", "dim_category")
+        if ids is None:
+            before = self.current("daily_totals")
+            store("daily_totals", reports.added(before.unionByName(reports.negated(before)).unionByName(
+                reports.daily_totals(*map(after, tables)))), month)
+            return
+
+        def of_ids(facts: DataFrame, videos: DataFrame, categories: DataFrame) -> DataFrame:
+            return reports.daily_totals(facts.join(ids, F.col("video_key") == ids["video_id"], "left_semi"),
+                                        videos.join(ids, "video_id", "left_semi"), categories)
+
+        change = cut_lineage(reports.negated(of_ids(*map(self.current, tables))).unionByName(of_ids(*map(after, tables))))
+        months = [r[0] for r in change.select(month).distinct().collect()]
+        store("daily_totals", reports.added(self.current("daily_totals", months).unionByName(change)), month)
+
 
 def extend_calendar(calendar: DataFrame, rows: DataFrame) -> DataFrame:
     """Calendar days missing from ``calendar`` for it to span every publish date
@@ -339,25 +278,6 @@ def replay(staging: DataFrame, window: Column) -> DataFrame:
     return keyed_facts.unionByName(unkeyed)
 
 
-def refresh_in_windows(refresh: StarRefresh, raw_videos: DataFrame, raw_categories: DataFrame) -> list[str]:
-    """Apply every load window of the raw tables in time order; returns the batch ids.
-
-    Both tables carry ``load_window`` (see :func:`load_window`); stored
-    partitioned by it, each batch reads only its own rows.
-    """
-    video_windows = {r[0] for r in raw_videos.select("load_window").distinct().collect()}
-    category_windows = {r[0] for r in raw_categories.select("load_window").distinct().collect()}
-    done = []
-    for w in sorted(video_windows | category_windows):
-        refresh.apply(w,
-                      raw_videos.where(F.col("load_window") == w).drop("load_window")
-                      if w in video_windows else None,
-                      raw_categories.where(F.col("load_window") == w).drop("load_window")
-                      if w in category_windows else None)
-        done.append(w)
-    return done
-
-
 def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column: str, tracked: list[str], columns: list[str],
                  latest_trending_day: bool = False) -> DataFrame:
     """Type-2 history after applying many windows in order, in one pass.
@@ -366,8 +286,8 @@ def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column:
     window keeps its latest row per id. An id's windows are then gone through in
     order, starting from its stored current row if it has one: a window opens a
     version when a tracked value differs from the current version's, a change to
-    or from NULL not counting. Only tracked values are gathered, at most one row
-    per id and window. The result equals one type-2 merge per window.
+    or from NULL not counting. Only hashes of tracked values are gathered, at most
+    one row per id and window. The result equals one type-2 merge per window.
     """
     attributes = [c for c in dim.columns if c not in (key_column, "version", "is_current")]
     latest = latest_per_key(staged, [id_column, "_window"], [*columns, "_window"], latest_trending_day)
@@ -381,7 +301,8 @@ def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column:
         changed = reduce(lambda a, b: a | b, [F.coalesce(row[c] != current[c], F.lit(False)) for c in tracked])
         return F.when((F.size(opened) == 0) | changed, F.concat(opened, F.array(row))).otherwise(opened)
 
-    seen = F.sort_array(F.collect_list(F.struct("_window", *tracked)))
+    hashes = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in tracked]
+    seen = F.sort_array(F.collect_list(F.struct("_window", *hashes)))
     versions = (keyed.groupBy(id_column).agg(seen.alias("_seen"), F.coalesce(F.max("version"), F.lit(1)).alias("_first"))
                 .withColumn("_opened", F.aggregate("_seen", F.slice("_seen", 1, 0), follow))
                 .select(id_column, "_first", F.size("_opened").alias("_count"),
@@ -404,26 +325,10 @@ def latest_category_rows(staged: DataFrame) -> DataFrame:
     return keyed.unionByName(staged.where(F.col("category_id").isNull()).select(*cols))
 
 
-def apply_category_windows(refresh: StarRefresh, batch_id: str, raw_categories: DataFrame,
-                           base: dict | None = None) -> dict:
-    """Apply many windows of category documents (``load_window`` column) as one batch.
-
-    Staging ends as one upsert per window would leave it, the dimension gets
-    the same type-2 history as one merge per window, and checks and stored
-    reports run once at the end.
-    """
-    m = refresh.manifest_before(batch_id) if base is None else dict(base)
-    staged = flatten_categories(raw_categories, keep=("load_window",)).withColumnRenamed("load_window", "_window")
-    staged = cut_lineage(staged)
-    wh = refresh.wh
-    before = refresh.read(m, "staging_categories")
-    merged = upsert(before, latest_category_rows(staged), ["category_id"], CATEGORY_UPDATES)
-    counts = {"staging_categories": wh.write("staging_categories", merged, step="PROCESS_NEW_CATEGORIES",
-                                             version=batch_id)}
-    m["staging_categories"] = batch_id
-    dim = fold_windows(refresh.read(m, "dim_category"), staged, "category_id", "category_key", CATEGORY_TRACKED,
-                       STAGING_CATEGORY_COLUMNS)
-    counts["dim_category"] = wh.write("dim_category", dim, step="UPDATE_DIM_CATEGORY", version=batch_id)
-    m["dim_category"] = batch_id
-    refresh.finish(m, batch_id, counts)
-    return counts
+def apply_windows(refresh: StarRefresh, raw_videos: DataFrame, raw_categories: DataFrame) -> list[str]:
+    """Apply the load windows of both tables one after another; returns their names, which are the batch ids."""
+    window = load_window(F.col("load_timestamp"))
+    names = sorted({r[0] for df in (raw_videos, raw_categories) for r in df.select(window).distinct().collect()})
+    for name in names:
+        refresh.apply(name, *(df.where(window == name) for df in (raw_videos, raw_categories)))
+    return names

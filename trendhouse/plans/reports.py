@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.parsing import percentage, trending_day
 from ..operators.weighted import capped_weight, top_n_per_key, top_n_weighted
@@ -222,31 +223,65 @@ _METRICS = [("views", "total_views"), ("likes", "total_likes"), ("dislikes", "to
 _AVERAGES = [("views", "avg_views"), ("likes", "avg_likes"), ("dislikes", "avg_dislikes")]
 
 
-def daily_video_metrics(star: Star) -> DataFrame:
-    """Per publish day and category name over current video rows (every row
-    is current in the historical build) and every category row.
+#: Sums per publish day and category name that can be added up and taken apart again.
+DAILY_TOTALS = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("category_name", T.StringType()),
+     T.StructField("joined_rows", T.DecimalType(38, 0)), T.StructField("video_count", T.LongType())]
+    + [T.StructField(f"{kind}_{c}", T.DecimalType(38, 0)) for c, _ in _METRICS for kind in ("sum", "filled")])
+_DAILY_SUMS = DAILY_TOTALS.fieldNames()[2:]
 
-    Sums and means are over joined rows: each fact's counters weigh in once
-    per matching video row times once per matching category row.
+
+def daily_totals(facts: DataFrame, dim_video: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """``DAILY_TOTALS`` over current video rows and every category row.
+
+    Each fact weighs in once per matching video row times once per matching
+    category row. All figures are sums over videos, so those of some videos can
+    be taken away and added anew.
     """
-    per_video = star.fact_video_stats.groupBy("video_key", "category_key").agg(
-        *[F.sum(F.col(c).cast(EXACT)).alias(f"s_{c}") for c, _ in _METRICS],
-        *[F.count(c).alias(f"n_{c}") for c, _ in _AVERAGES])
-    videos = (_video_rows(star, ["publish_date"], True)
-              .groupBy("video_id", "publish_date").agg(F.count(F.lit(1)).alias("cv")))
-    cats = _category_rows(star).groupBy("category_id", "category_name").agg(F.count(F.lit(1)).alias("cc"))
+    per_video = facts.groupBy("video_key", "category_key").agg(
+        F.count(F.lit(1)).alias("facts"), *[F.sum(F.col(c).cast(EXACT)).alias(f"s_{c}") for c, _ in _METRICS],
+        *[F.count(c).alias(f"n_{c}") for c, _ in _METRICS])
+    videos = (dim_video.where("is_current").groupBy("video_id", "publish_date").agg(F.count(F.lit(1)).alias("cv")))
+    cats = dim_category.groupBy("category_id", "category_name").agg(F.count(F.lit(1)).alias("cc"))
     joined = (per_video.join(videos, F.col("video_key") == F.col("video_id"))
               .join(cats, F.col("category_key") == F.col("category_id"))
               .withColumn("w", (F.col("cv") * F.col("cc")).cast(EXACT)))
-    sums = [F.sum(F.col(f"s_{c}") * F.col("w")).cast(EXACT).alias(out) for c, out in _METRICS]
-    counts = [F.sum(F.col(f"n_{c}") * F.col("w")).alias(f"c_{c}") for c, _ in _AVERAGES]
-    grouped = joined.groupBy(F.col("publish_date").alias("day"), "category_name").agg(
-        F.count_distinct("video_id").alias("video_count"), *sums, *counts)
-    totals = dict(_METRICS)
-    return grouped.select(
-        "day", "category_name", "video_count", *[out for _, out in _METRICS],
-        *[(F.col(totals[c]).cast("double") / F.nullif(F.col(f"c_{c}"), F.lit(0)).cast("double")).alias(out)
-          for c, out in _AVERAGES])
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(F.col(column) * F.col("w")), F.lit(0)).cast(EXACT)
+
+    return joined.groupBy(F.col("publish_date").alias("day"), "category_name").agg(
+        total("facts").alias("joined_rows"), F.count_distinct("video_id").alias("video_count"),
+        *[total(f"{short}_{c}").alias(f"{kind}_{c}") for c, _ in _METRICS for kind, short in (("sum", "s"), ("filled", "n"))])
+
+
+def negated(totals: DataFrame) -> DataFrame:
+    """Totals that take ``totals`` away when they are added."""
+    return totals.select("day", "category_name", *[(-F.col(c)).cast(DAILY_TOTALS[c].dataType).alias(c) for c in _DAILY_SUMS])
+
+
+def added(totals: DataFrame) -> DataFrame:
+    """One row per day and category name, also if nothing is left of it."""
+    return totals.groupBy("day", "category_name").agg(
+        *[F.sum(c).cast(DAILY_TOTALS[c].dataType).alias(c) for c in _DAILY_SUMS])
+
+
+def daily_metrics_of(totals: DataFrame) -> DataFrame:
+    """The daily report from its totals; a metric without any value is NULL."""
+    return totals.where("joined_rows > 0").select(
+        "day", "category_name", "video_count",
+        *[F.when(F.col(f"filled_{c}") > 0, F.col(f"sum_{c}")).alias(out) for c, out in _METRICS],
+        *[(F.col(f"sum_{c}").cast("double") / F.nullif(F.col(f"filled_{c}"), F.lit(0)).cast("double")).alias(out) for c, out in _AVERAGES])
+
+
+def daily_video_metrics(star: Star) -> DataFrame:
+    """Per publish day and category name over current video rows (every row
+    is current in the historical build) and every category row.
+
+    Sums and means are over joined rows, see :func:`daily_totals`.
+    """
+    videos = _video_rows(star, ["publish_date"], True).withColumn("is_current", F.lit(True))
+    return daily_metrics_of(daily_totals(star.fact_video_stats, videos, star.dim_category))
 
 
 def _latest_joined(star: Star, video_cols: list[str]) -> DataFrame:

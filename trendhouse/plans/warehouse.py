@@ -105,7 +105,7 @@ class Warehouse:
         """
         started = dt.datetime.now(dt.timezone.utc)
         if name == "fact_video_stats":
-            df = clustered(df, list(FACT_LAYOUT), FACT_SPREAD)
+            df = clustered(df, [*([partition_by] if partition_by else []), *FACT_LAYOUT], FACT_SPREAD)
         # Observed above any range-partitioning exchange, whose sampling pass
         # would otherwise count rows twice.
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
@@ -134,6 +134,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def stored_parts(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that the table at ``path`` is split by; no file is read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [status.getPath().getName() for status in found]
+    return [name[len(column) + 1:] for name in names if name.startswith(f"{column}=")]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make ``path`` an empty file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing directory."""
     jvm = spark.sparkContext._jvm

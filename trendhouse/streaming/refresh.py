@@ -1,29 +1,17 @@
 """The incremental refresh driven by Structured Streaming over the raw tables.
 
-Raw category documents and raw video rows, each tagged with its 6-hour load
-window, are read as streams. The category stream is drained first: its
-micro-batches fold all their windows into staging and the type-2 category
-dimension in one pass (category files are small and bounded). The video
-stream follows: inside each micro-batch every window is applied, in window
-order, as its own refresh batch (staging merge, change feed, dimensions,
-calendar, fact, checks, stored reports, log).
-
-Rows can arrive late, for a window that was applied before. So each
-micro-batch's rows are kept, by epoch. If any are late, the window is applied
-anew from all its rows, on top of the windows before it, and the later windows
-after it. The result is the same as if all rows had been there at once.
-
-A refresh batch is named by stream, epoch and window. Batches that were
-committed are skipped when a micro-batch is replayed after a failure; one
-interrupted before its commit rewrites its own table versions.
+The stream of raw category documents is drained first, then the stream of raw
+video rows. Each micro-batch is one refresh batch, whatever load windows its
+rows are of, named by stream and epoch. A micro-batch that Spark hands over
+again after a failure therefore ends the same, and rows that come late for
+their window are merged as if they had been there in time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ..plans.refresh import CATEGORY_TABLES, StarRefresh, apply_category_windows
+from ..plans.refresh import StarRefresh
 
 
 class StreamingStarRefresh:
@@ -32,40 +20,11 @@ class StreamingStarRefresh:
     def __init__(self, refresh: StarRefresh):
         self.refresh = refresh
 
-    def _keep(self, name: str, df: DataFrame, epoch_id: int) -> tuple[DataFrame, list[str]]:
-        """Store a micro-batch's rows; returns all rows up to it and its own load windows."""
-        wh = self.refresh.wh
-        wh.write(name, df.withColumn("epoch", F.lit(epoch_id).cast("int")), step=f"KEEP_{name.upper()}",
-                 partition_by="epoch", dynamic=True)
-        rows = wh.read(name).where(F.col("epoch") <= epoch_id).withColumn("load_window", F.col("load_window").cast("string"))
-        own = rows.where(F.col("epoch") == epoch_id).select("load_window").distinct().collect()
-        return rows, sorted(r[0] for r in own)
-
     def category_batch(self, df: DataFrame, epoch_id: int) -> None:
-        batch_id = f"categories-{epoch_id}"
-        if self.refresh.committed(batch_id):
-            return
-        rows, windows = self._keep("refreshed_categories", df, epoch_id)
-        if not windows:
-            return
-        late = not rows.where((F.col("epoch") < epoch_id) & (F.col("load_window") >= windows[0])).isEmpty()
-        base = self.refresh.manifest_before(batch_id)
-        if late:  # category files are few: fold all of them again
-            base = {k: v for k, v in base.items() if k not in CATEGORY_TABLES}
-        else:
-            rows = rows.where(F.col("epoch") == epoch_id)
-        apply_category_windows(self.refresh, batch_id, rows.drop("epoch"), base)
+        self.refresh.apply(f"categories-{epoch_id}", None, df)
 
     def video_batch(self, df: DataFrame, epoch_id: int) -> None:
-        rows, own = self._keep("refreshed_videos", df, epoch_id)
-        if not own:
-            return
-        windows = sorted(r[0] for r in rows.where(F.col("load_window") >= own[0]).select("load_window").distinct().collect())
-        for window in windows:
-            batch_id = f"videos-{epoch_id}-{window}"
-            if not self.refresh.committed(batch_id):
-                base = self.refresh.before_window("videos-", window) if window == own[0] else None
-                self.refresh.apply(batch_id, rows.where(F.col("load_window") == window).drop("load_window", "epoch"), None, base)
+        self.refresh.apply(f"videos-{epoch_id}", df, None)
 
     def run(self, categories: DataFrame, videos: DataFrame, checkpoint_root: str) -> None:
         """Drain the category stream, then the video stream (``availableNow`` triggers)."""
