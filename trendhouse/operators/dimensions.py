@@ -78,14 +78,20 @@ def video_version_order() -> list[Column]:
             + [F.col(c).asc_nulls_last() for c in rest])
 
 
+def version_slice() -> Column:
+    """What :func:`video_version_order` sorts by first, as one value that never falls along it."""
+    last = F.lit("9999-12-31")
+    return F.struct(F.coalesce("load_timestamp", last.cast("timestamp")), F.coalesce(trending_day(F.col("trending_date")), last.cast("date")))
+
+
 def build_dim_video(staging_videos: DataFrame, current: str = "all") -> DataFrame:
     """One video row per staging row, numbered per id by load time and trending day.
 
-    Numbering is split by load day so a video trending everywhere every
-    day (a large share of all rows) is not numbered by a single task.
+    Numbering is split by load time and trending day, so a video trending
+    everywhere every day (a large share of all rows) is not numbered by a
+    single task, also when all of its rows were loaded at once.
     """
-    numbered = number_within(staging_videos, ["video_id"], video_version_order(),
-                             F.to_date("load_timestamp"), "version", "_versions")
+    numbered = number_within(staging_videos, ["video_id"], video_version_order(), version_slice(), "version", "_versions")
     return numbered.select(
         F.col("video_id").alias("video_key"),
         *[c for c in DIM_VIDEO_COLUMNS if c not in ("video_key", "version", "is_current")],

@@ -1,54 +1,53 @@
-"""Change reading on an append-only table by load time, with a stored offset.
+"""Reads what was appended to a table since a consumer last read it.
 
-Raw tables only grow, and every row carries the load time of its file, which
-never decreases from one load to the next. A consumer's offset is the latest
-load time it has consumed; reading returns rows after the offset up to a new
-bound and, once committed, never returns them again, also after a restart.
+A file stream follows the table's folder. Its checkpoint knows which files were
+read, so rows come back exactly once whenever they were appended, also with a
+load time that others have passed. What the stream finds is kept until the
+consumer has committed it: if it stops before, the next read returns the same
+rows again, together with newer ones.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .warehouse import Warehouse
-
-OFFSETS = "consumer_offsets"
-OFFSET_SCHEMA = "consumer string, offset_ts timestamp, committed_at timestamp"
+from .warehouse import Warehouse, path_exists, stored_parts, touch
 
 
 class TableConsumer:
-    """Reads the rows appended to a table since this consumer's last commit."""
-
-    def __init__(self, wh: Warehouse, consumer: str, ts_col: str = "load_timestamp"):
-        self.wh, self.consumer, self.ts_col = wh, consumer, ts_col
-
-    def offset(self) -> dt.datetime | None:
-        """The committed offset, or None before the first commit."""
-        if not self.wh.exists(OFFSETS):
-            return None
-        row = (self.wh.spark.read.schema(OFFSET_SCHEMA).parquet(self.wh.path(OFFSETS))
-               .where(F.col("consumer") == self.consumer).agg(F.max("offset_ts")).head())
-        return row[0]
-
-    def commit(self, upto: dt.datetime) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        (self.wh.spark.createDataFrame([(self.consumer, upto, now)], OFFSET_SCHEMA)
-         .write.mode("append").parquet(self.wh.path(OFFSETS)))
-
-    def read(self, table: DataFrame, upto: dt.datetime | None = None) -> tuple[DataFrame, dt.datetime | None]:
-        """Rows after the offset and at or before ``upto`` (default: the newest row).
-
-        Returns the rows and the bound to pass to :meth:`commit` after they
-        are processed.
-        """
-        ts = F.col(self.ts_col)
-        if upto is None:
-            upto = table.agg(F.max(ts)).head()[0]
-        start = self.offset()
-        rows = table.where(ts <= F.lit(upto)) if upto is not None else table.where(F.lit(False))
-        if start is not None:
-            rows = rows.where(ts > F.lit(start))
-        return rows, upto
+    """One reader of ``table``, known by its name across restarts. Rows must be appended, never rewritten."""
+
+    def __init__(self, wh: Warehouse, consumer: str, table: str, schema: T.StructType):
+        self.wh, self.table, self.schema = wh, table, schema
+        self.root = wh.path("consumers", f"{consumer}-{table}")
+        self.found = f"{self.root}/found"
+        self.marks = f"{self.root}/marks"
+
+    def _numbers(self, folder: str, name: str) -> list[int]:
+        if not path_exists(self.wh.spark, folder):
+            return []
+        return [int(x) for x in stored_parts(self.wh.spark, folder, name)]
+
+    def _keep(self, rows: DataFrame, epoch_id: int) -> None:
+        (rows.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(self.found))
+
+    def read(self) -> DataFrame:
+        """All rows appended since the last commit."""
+        spark = self.wh.spark
+        query = (spark.readStream.schema(self.schema).parquet(self.wh.path(self.table)).writeStream.foreachBatch(self._keep)
+                 .option("checkpointLocation", f"{self.root}/offsets").trigger(availableNow=True).start())
+        query.awaitTermination()
+        if not path_exists(spark, self.found):
+            return spark.createDataFrame([], self.schema)
+        done = max(self._numbers(self.marks, "consumed"), default=-1)
+        fields = [*self.schema.fields, T.StructField("epoch", T.IntegerType())]
+        return spark.read.schema(T.StructType(fields)).parquet(self.found).where(F.col("epoch") > done).drop("epoch")
+
+    def commit(self) -> None:
+        """Never return again what :meth:`read` has returned."""
+        epochs = self._numbers(self.found, "epoch") if path_exists(self.wh.spark, self.found) else []
+        if epochs:
+            touch(self.wh.spark, f"{self.marks}/consumed={max(epochs)}")
