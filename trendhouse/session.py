@@ -20,6 +20,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles methods of over 8000 bytes, as code generated for the typing of 16 fields would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
