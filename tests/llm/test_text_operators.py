@@ -75,6 +75,29 @@ def test_ngram_links(docs):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_a_shared_header_does_not_make_all_pairs_be_compared(spark, monkeypatch):
+    rng = random.Random(6)
+    header = [f"h{k}" for k in range(60)]
+    texts = [header + [f"w{rng.randrange(10**6)}" for _ in range(40)] for _ in range(200)]
+    texts += [[*text[:70], "new", *text[71:]] for text in texts[:30]] + texts[:5]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    grams = [{tuple(text[k:k + 5]) for k in range(96)} for text in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for a in grams]
+    groups = []
+
+    def spied(*tables_):
+        groups.append(tables.stored(compared_groups(*tables_), "test-groups"))
+        return groups[-1]
+
+    compared_groups = ngram_join.compared_groups
+    monkeypatch.setattr(ngram_join, "compared_groups", spied)
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    found = ngram_join.similar_documents(docs)
+    assert by_id(found, "doc_id", "n_links") == sorted(enumerate(links), key=str)
+    sizes = groups[0].select("row", F.inline("tiles")).groupBy("group", "band").count().collect()
+    assert groups[0].where("by_band").count() > 200 and sum(r["count"] ** 2 for r in sizes) < 0.8 * 225 ** 2
+
+
 def test_near_copies_are_found_if_each_read_orders_rows_anew(spark):
     rng = random.Random(4)
     rows = []
@@ -128,6 +151,23 @@ def test_shards_are_of_nearly_equal_size(spark):
     assert len(sizes) == 7 and max(sizes) < 1.02 * min(sizes)
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_one(spark):
+    rng = random.Random(8)
+    texts = [f"{k}" * 30 for k in range(3000)]
+    for k, times in enumerate([900, 60, 60, 40, 40, 30, *[3] * 200]):
+        texts += [f"copied {k} " + "y" * rng.randint(50, 200)] * times
+    rows = [(k, text, f"s{rng.randrange(4)}", "en") for k, text in enumerate(texts)] + [(None, texts[-1], None, None)]
+    docs = tables.stored(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), "test-copies")
+    shards, sizes, weights = {}, {}, {}
+    for r in sharding.assign_shards(docs, 10).collect():
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+        weights[r.text_crc32] = weights.get(r.text_crc32, 0) + r.size
+        sizes[r.shard] = sizes.get(r.shard, 0) + r.size
+    parted = [text for text, own in shards.items() if len(own) > 1]
+    assert parted == [text for text, weight in weights.items() if weight > sum(sizes.values()) / 10] and len(parted) == 1
+    assert len(sizes) == 10 and max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_token_files(docs, spark):
     from tokenizers import Tokenizer
 
@@ -142,6 +182,19 @@ def test_token_files(docs, spark):
     file = token_files.TokenFile(manifest.first().path)
     whole = file.tokens()
     assert [file.token(k) for k in range(0, len(whole), 97)] == whole[::97].tolist()
+    assert token_files.read_tokens(token_files.write_tokens(docs.limit(0), token_files.new_run_dir(spark, "test-tokens"),
+                                                            piece_encoding.read_file(path))).count() == 0
+
+
+def test_token_files_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_TOKENS", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.lit("some words " * 20).alias("text"))
+    manifest = tables.stored(token_files.write_tokens(docs, token_files.new_run_dir(spark, "test-tokens"), piece_encoding.read_file(path)), "test-manifest")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    read = token_files.read_tokens(manifest)
+    assert manifest.count() > 3 and read.select(F.spark_partition_id()).distinct().count() > 1 and read.count() == 60
 
 
 def test_pieces_equal_the_library():

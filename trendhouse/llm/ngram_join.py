@@ -10,6 +10,10 @@
    bounded size. A tile counts its links by matrix products and reports, per
    representative, how many documents it is linked with and one link that
    leads to the smallest; it never reports all pairs.
+5. A text that many documents share in part, like a header, can tie thousands
+   of them together that are hardly alike. If it takes fewer comparisons, such
+   a group is compared bucket by bucket instead, and a pair counts in the first
+   band that both share only.
 
 Words are runs of anything but white space, lower-cased. A text with fewer
 than n words has one n-gram, all of its words; one without words has none and
@@ -26,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -35,6 +39,7 @@ from .words import runs, words_of
 
 #: Representatives compared at once; a tile pairs two blocks of so many.
 BLOCK = 512
+TILES = "array<struct<group: long, band: int, blocks: int, block: int>>"
 #: Columns of the 0/1 matrices that are multiplied at once.
 FEATURES = 4096
 
@@ -119,7 +124,7 @@ def _sets(n: int):
                 batch = whole.slice(part.start, part.stop - part.start)
                 _, _, grams, bounds = ngram_hashes(batch["text"], n)
                 yield pa.record_batch({
-                    **{name: batch[name] for name in ("root", "row", "copies", "blocks", "block")},
+                    **{name: batch[name] for name in ("row", "copies", "tiles", "bands")},
                     "grams": pa.array([np.unique(grams[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
     return gather
@@ -147,7 +152,7 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 def _compare(threshold: float):
     def tile(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         """Links between the tile's two blocks (or within its one block) at ``threshold`` or more."""
-        _, first, second = key
+        _, band, first, second = key
         group = group.sort_values("row", ignore_index=True)
         sets = [np.frombuffer(x, np.uint64) for x in group["grams"]]
         rows, copies, block = (group[c].to_numpy() for c in ("row", "copies", "block"))
@@ -158,6 +163,10 @@ def _compare(threshold: float):
         linked = shared >= threshold * (sizes[a][:, None] + sizes[b][None, :] - shared) - 1e-9
         if first == second:
             np.fill_diagonal(linked, False)
+        if band > 0:  # pairs that share an earlier band are counted there
+            hashes = np.stack(group["bands"])[:, :band]
+            for earlier in hashes.T:
+                linked &= earlier[a][:, None] != earlier[b][None, :]
         root = np.arange(len(sets))
         while True:  # each takes the smallest root among its neighbours' until nothing changes
             old = root.copy()
@@ -176,6 +185,32 @@ def _compare(threshold: float):
     return tile
 
 
+def compared_groups(tied: DataFrame, banded: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Rows (row, tiles, by_band): the groups that each tied row is compared in, and its block in each.
+
+    That is the row's component (band -1), or its buckets if a component has over
+    one block and all of its buckets together make fewer pairs.
+    """
+    def tile(group: Column, band: Column, size: str) -> Column:
+        blocks = F.ceil(F.col(size) / BLOCK).cast("int")
+        return F.struct(group.alias("group"), band.cast("int").alias("band"), blocks.alias("blocks"),
+                        F.pmod(F.xxhash64("row"), blocks).cast("int").alias("block"))
+
+    nodes = tied.withColumnRenamed("node", "row")
+    pairs = (buckets.join(nodes, buckets["low"] == nodes["row"]).groupBy("root")
+             .agg(F.sum(F.col("members").cast("double") * F.col("members")).alias("pairs")))
+    sizes = stored(nodes.groupBy("root").agg(F.count("*").alias("size")).join(pairs, "root", "left").select(
+        "root", "size", F.coalesce((F.col("size") > BLOCK) & (F.col("pairs") < F.col("size").cast("double") * F.col("size")),
+                                   F.lit(False)).alias("by_band")), "components")
+    sized = nodes.join(sizes, "root")
+    whole = sized.where("NOT by_band").select("row", F.array(tile(F.col("root"), F.lit(-1), "size")).alias("tiles"), "by_band")
+    if sizes.where("by_band").isEmpty():
+        return whole
+    loose = banded.join(buckets, ["band", "hash"]).join(sized.where("by_band").select("row"), "row", "left_semi")
+    return whole.unionByName(loose.groupBy("row").agg(F.collect_list(tile(F.col("hash"), F.col("band"), "members")).alias("tiles"))
+                             .withColumn("by_band", F.lit(True)))
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5,
                       threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One row for each row of ``docs``: row, doc_id, class_row, n_links.
@@ -201,21 +236,22 @@ def _link(texts: DataFrame, n: int = 5, threshold: float = 0.8, recall: float =
 
     banded = (signed.join(same.select(F.col("first").alias("row")), "row", "left_semi")
               .select("row", F.posexplode("bands").alias("band", "hash")))
-    buckets = banded.groupBy("band", "hash").agg(F.min("row").alias("low"), F.count("*").alias("members")).where("members > 1")
+    buckets = stored(banded.groupBy("band", "hash").agg(F.min("row").alias("low"), F.count("*").alias("members")).where("members > 1"),
+                     "buckets")
     ties = (banded.join(buckets, ["band", "hash"]).where("row > low")
             .select(F.col("row").alias("a"), F.col("low").alias("b")).distinct())
     tied = stored(connected_components(ties), "candidates")
 
-    blocks = tied.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (tied.withColumnRenamed("node", "row").join(blocks, "root")
-               .join(same.select(F.col("first").alias("row"), "copies"), "row")
-               .withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int")))
+    members = compared_groups(tied, banded, buckets).join(same.select(F.col("first").alias("row"), "copies"), "row")
+    bands_of = signed.select("row", "bands").join(members.where("by_band").select("row"), "row", "left_semi")
+    members = members.join(bands_of, "row", "left").drop("by_band")
     sets = texts.select("row", "text").join(members, "row").mapInArrow(
-        _sets(n), "root long, row long, copies long, blocks int, block int, grams binary")
-    tiles = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("root", "row", "copies", "block", "grams", F.least("block", "other").alias("i"),
+        _sets(n), f"row long, copies long, tiles {TILES}, bands array<long>, grams binary")
+    tiles = (sets.select("row", "copies", "bands", "grams", F.inline("tiles"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("group", "band", "row", "copies", "bands", "block", "grams", F.least("block", "other").alias("i"),
                      F.greatest("block", "other").alias("j")))
-    links = stored(tiles.groupBy("root", "i", "j").applyInPandas(_compare(threshold), "row long, to long, links long"), "links")
+    links = stored(tiles.groupBy("group", "band", "i", "j").applyInPandas(_compare(threshold), "row long, to long, links long"), "links")
 
     joined = connected_components(links.select(F.col("row").alias("a"), F.col("to").alias("b")))
     counts = links.groupBy("row").agg(F.sum("links").alias("links"))

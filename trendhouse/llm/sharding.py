@@ -11,14 +11,18 @@ equal intervals, and the one with the median is divided further. Only these sums
 at most 1024 a node, reach the driver.
 
 A document's size is its text's UTF-8 bytes plus 16; a missing text has none.
-Equal texts lie at one point of the tree and share a shard, unless together they
-weigh over a hundredth of one; then they are dealt to several points.
-Missing sources and languages count as empty.
+Equal texts share a shard, unless together they weigh more than one; only then are
+they dealt to several points of the tree. Groups of copies that weigh over a
+hundredth of a shard, of which there are at most a hundred times as many as
+shards, are given to the emptiest shards first; the tree fills what room is left.
+Other equal texts lie at one point. Missing sources and languages count as empty,
+and rows without id are dealt out like all others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heapify, heapreplace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,10 +69,29 @@ def _spread(text: str) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1 << 20)) / (1 << 20)
 
 
-def _split(rows: DataFrame, root: Node, nodes: list[Node], spare: int) -> None:
+def _share(room: list[int], node: Node) -> float:
+    """How much of a node's room is in the first half of its shards."""
+    own = room[node.first:node.first + node.count]
+    return sum(own[:node.count // 2]) / sum(own) if sum(own) else node.count // 2 / node.count
+
+
+def place_groups(groups: list[tuple[int, int]], shards: int, size: float) -> tuple[dict[int, int], list[int]]:
+    """A shard for each of ``groups`` (key, weight), the heaviest first, and the bytes that shards of ``size`` have left."""
+    room = [(-size, shard) for shard in range(shards)]
+    heapify(room)
+    placed = {}
+    for key, weight in sorted(groups, key=lambda group: (-group[1], group[0])):
+        free, shard = room[0]
+        placed[key] = shard
+        heapreplace(room, (free + weight, shard))
+    return placed, [max(0, int(-free)) for free, _ in sorted(room, key=lambda x: x[1])]
+
+
+def _split(rows: DataFrame, root: Node, nodes: list[Node], spare: int, room: list[int]) -> None:
     """Split all of ``nodes``, which have over one shard each, at the weighted median of their widest dimension.
 
-    A cut may miss the median by half of ``spare`` bytes, or by half a point.
+    Bytes on either side are in proportion to the ``room`` of the shards there. A
+    cut may miss that by half of ``spare`` bytes, or by half a point.
     """
     at = root.shard().alias("node")
     ranges = {r["node"]: r for r in rows.groupBy(at).agg(
@@ -80,7 +103,7 @@ def _split(rows: DataFrame, root: Node, nodes: list[Node], spare: int) -> None:
             node.dimension = max(DIMENSIONS, key=lambda d: found[f"high_{d}"] - found[f"low_{d}"])
             low, high = (found[f"{n}_{node.dimension}"] for n in ("low", "high"))
             node.cut = low
-            open_at[node.first] = low, -(-(high - low + 1) // INTERVALS), found["bytes"] * (node.count // 2) / node.count
+            open_at[node.first] = low, -(-(high - low + 1) // INTERVALS), found["bytes"] * _share(room, node)
     by_first = {node.first: node for node in nodes}
     while open_at:
         ahead, width = (F.coalesce(*(F.when(F.col("node") == first, value) for first, value in values.items())) for values in (
@@ -121,23 +144,27 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     slim = stored(docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                               F.xxhash64(text).alias("same"), "source", "lang", F.monotonically_increasing_id().alias("row")), "sizes")
     total, n_rows = slim.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    copies = (slim.groupBy("same").agg(F.sum("size").alias("weight"), F.count("*").alias("rows"), F.min("source").alias("source"),
-                                       F.min("lang").alias("lang")).where("rows > 1"))
-    points = F.ceil(F.coalesce("weight", F.lit(0)) / max(1, total // (100 * shards))).cast("long")
-    tie = F.xxhash64("same", F.pmod(F.xxhash64("row"), F.greatest(points, F.lit(1))))
+    copies = stored(slim.groupBy("same").agg(F.sum("size").alias("weight"), F.count("*").alias("rows"), F.min("source").alias("source"),
+                                             F.min("lang").alias("lang")).where("rows > 1"), "copies")
+    heavy = copies.where((F.col("weight") * 100 * shards > total) & (F.col("weight") * shards <= total)).select("same", "weight")
+    fixed, room = place_groups([tuple(group) for group in heavy.collect()], shards, total / shards)  # under 100 * shards groups
+    fixed = F.broadcast(docs.sparkSession.createDataFrame(list(fixed.items()), "same long, fixed int"))
+    # Copies that outweigh a shard are the only ones with several points.
+    points = F.when(F.col("weight") * shards > total, F.ceil(F.col("weight") / max(1, total // (100 * shards)))).otherwise(1).cast("long")
+    tie = F.xxhash64("same", F.pmod(F.xxhash64("row"), points))
     rows = stored(slim.join(copies.withColumnsRenamed({"source": "one_source", "lang": "one_lang"}), "same", "left")
-                  .withColumns({"source": F.when(F.col("rows").isNull(), F.col("source")).otherwise(F.col("one_source")),
+                  .join(fixed, "same", "left").withColumns({"source": F.when(F.col("rows").isNull(), F.col("source")).otherwise(F.col("one_source")),
                                 "lang": F.when(F.col("rows").isNull(), F.col("lang")).otherwise(F.col("one_lang")), "tie": tie})
-                  .select("doc_id", "size", "text_crc32", "row", _place(F.log2("size") / 40, F.col("tie")).alias("by_size"),
+                  .select("doc_id", "size", "text_crc32", "row", "fixed", _place(F.log2("size") / 40, F.col("tie")).alias("by_size"),
                           _place(_spread("source"), F.col("tie")).alias("by_source"),
                           _place(_spread("lang"), F.col("tie")).alias("by_lang")), "points")
     root = Node(0, shards)
     level = [root]
     while level := [node for node in level if node.count > 1]:
-        _split(rows, root, level, total // (500 * shards))
+        _split(rows.where("fixed IS NULL"), root, level, total // (500 * shards), room)
         level = [child for node in level for child in (node.below, node.above)]
 
-    placed = rows.select("doc_id", "size", "text_crc32", root.shard().alias("shard"), "row",
+    placed = rows.select("doc_id", "size", "text_crc32", F.coalesce("fixed", root.shard()).alias("shard"), "row",
                          F.pmod(F.xxhash64("row"), F.lit(n_rows // NUMBERED + 1)).alias("part"))
     counts = placed.groupBy("shard", "part").agg(F.count("*").alias("here"))
     before = Window.partitionBy("shard").orderBy("part")

@@ -223,7 +223,9 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                     "doc_id": pa.array(file.read("doc_ids"), mask=file.read("filled") == 0), "start": starts + start,
                     "n_tokens": ends - starts, "ids_crc32": [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts, ends)]})
 
-    return manifest.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Rows are tiny but files are not: without a number of partitions, all files would be read in one task.
+    tasks = max(1, min(manifest.count(), int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return manifest.repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_positions(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
