@@ -23,7 +23,7 @@ is linked with nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .repeated_passages import Beside, with_side
 from .tables import documents, free_name, stored
 from .words import runs, words_of
 
@@ -117,15 +118,20 @@ def _signatures(n: int, bands: int, rows: int):
     return sign
 
 
-def _sets(n: int):
+def _sets(n: int, read: Callable[[int], pa.Table | None]):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The n-gram sets of texts that ``read`` has a row for, with that row's columns."""
         for whole in batches:
-            for part in runs(whole["text"], 1_000_000):
-                batch = whole.slice(part.start, part.stop - part.start)
-                _, _, grams, bounds = ngram_hashes(batch["text"], n)
-                yield pa.record_batch({
-                    **{name: batch[name] for name in ("row", "copies", "tiles", "bands")},
-                    "grams": pa.array([np.unique(grams[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+            for batch, side in with_side(read, whole):
+                if side is None or not side.num_rows:
+                    continue
+                texts = batch["text"].take(pc.index_in(side["row"].combine_chunks(), value_set=batch["row"]))
+                for part in runs(texts, 1_000_000):
+                    _, _, grams, bounds = ngram_hashes(texts[part], n)
+                    own = side.slice(part.start, part.stop - part.start).combine_chunks()
+                    yield pa.record_batch({
+                        **{name: own[name].combine_chunks() for name in ("row", "copies", "tiles", "bands")},
+                        "grams": pa.array([np.unique(grams[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
     return gather
 
@@ -245,8 +251,9 @@ def _link(texts: DataFrame, n: int = 5, threshold: float = 0.8, recall: float =
     members = compared_groups(tied, banded, buckets).join(same.select(F.col("first").alias("row"), "copies"), "row")
     bands_of = signed.select("row", "bands").join(members.where("by_band").select("row"), "row", "left_semi")
     members = members.join(bands_of, "row", "left").drop("by_band")
-    sets = texts.select("row", "text").join(members, "row").mapInArrow(
-        _sets(n), f"row long, copies long, tiles {TILES}, bands array<long>, grams binary")
+    # Most texts are tied to none; all stay where they are, and each task reads the members among its own.
+    sets = texts.select("row", "text").mapInArrow(
+        _sets(n, Beside(members.select("row", "copies", "tiles", "bands"), "compared").reader()), f"row long, copies long, tiles {TILES}, bands array<long>, grams binary")
     tiles = (sets.select("row", "copies", "bands", "grams", F.inline("tiles"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("group", "band", "row", "copies", "bands", "block", "grams", F.least("block", "other").alias("i"),

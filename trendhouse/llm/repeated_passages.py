@@ -208,7 +208,7 @@ def _read_part(path: str, part: int) -> pa.Table | None:
     return pa.concat_tables([pq.ParquetFile(store.open_input_file(x)).read() for x in files]).sort_by("row")
 
 
-def _with_side(read: Callable[[int], pa.Table | None], batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Table | None]]:
+def with_side(read: Callable[[int], pa.Table | None], batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Table | None]]:
     """``batch`` by parts of the corpus, each with the rows beside it that belong to its range of rows."""
     numbers = batch["row"].to_numpy()
     edges = [0, *(np.flatnonzero(np.diff(numbers >> 33)) + 1).tolist(), len(numbers)]
@@ -226,7 +226,7 @@ def _surroundings(length: int, read: Callable[[int], pa.Table | None]):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, side in _with_side(read, whole):
+            for batch, side in with_side(read, whole):
                 if side is None or not side.num_rows:
                     continue
                 places = pc.index_in(side["row"], value_set=batch["row"]).to_numpy()
@@ -246,7 +246,7 @@ def _surroundings(length: int, read: Callable[[int], pa.Table | None]):
 def _removal(read: Callable[[int], pa.Table | None]):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, side in _with_side(read, whole):
+            for batch, side in with_side(read, whole):
                 rows = batch["row"].to_numpy()
                 own = side["row"].to_numpy() if side is not None else np.empty(0, np.int64)
                 bounds = np.searchsorted(own, rows), np.searchsorted(own, rows, "right")
