@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("trending_rows", "category_docs", "landed_files", "step_log")
+INPUT_TABLES = ("trending_rows", "category_docs", "landed_files", "step_log", "timed_steps")
 
 
 def data_dir(scale: str) -> str:

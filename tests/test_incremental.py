@@ -12,7 +12,7 @@ from trendhouse.operators.cleanse import clean_videos
 from trendhouse.operators.quality import scd2_integrity
 from trendhouse.plans import reports
 from trendhouse.plans.backfill import backfill, batch_audit
-from trendhouse.plans.ingest import load_run, load_schedule, registry
+from trendhouse.plans.ingest import load_run, load_schedule, registry, run_log
 from trendhouse.plans.refresh import StarRefresh, apply_windows, load_window, replay_fact
 from trendhouse.plans.warehouse import Warehouse
 from trendhouse.schemas import LANDED_FILES, TRENDING_ROWS
@@ -187,6 +187,10 @@ def test_scheduled_runs_equal_one_pass_and_survive_reruns(spark, scratch):
     assert sorted(r["video_id"] for r in raw.collect()) == ["x1", "y2"]
     assert stepwise.read("raw_rejected_videos").count() == 1
     assert {r["path"]: r["record_count"] for r in loads.collect()}["US/z_videos.csv.gz"] == 0
+    logged = {wh: [(r["run_time"], r["status"], r["records_processed"]) for r in run_log(wh).orderBy("run_time", "status").collect()]
+              for wh in (stepwise, backfill)}
+    runs = len(logged[backfill]) // 2
+    assert logged[stepwise][:2 * runs] == logged[backfill] and len(logged[stepwise]) == 8 and logged[backfill][-1][2] == 2
 
 
 def test_stream_loads_each_path_once_across_restarts(spark, scratch):

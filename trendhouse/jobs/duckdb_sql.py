@@ -880,3 +880,50 @@ tagged AS (
 SELECT tag, count(DISTINCT video_id) AS video_count, count(DISTINCT channel_title) AS channel_count,
   min(publish_date) AS first_published, max(publish_date) AS last_published, max(views) AS peak_views
 FROM tagged WHERE tag <> '' GROUP BY tag"""
+
+UPSERT_THROUGHPUT = """SELECT *, rows_merged / nullif(seconds, 0) AS rows_per_second FROM (
+  SELECT pipeline_run_id, step_name, status, start_time, records_processed AS rows_merged,
+    CASE WHEN end_time >= start_time THEN (epoch_us(end_time) - epoch_us(start_time)) / 1e6 END AS seconds
+  FROM timed_steps
+  WHERE step_name IN ('PROCESS_NEW_VIDEOS', 'PROCESS_NEW_CATEGORIES', 'UPDATE_DIMENSIONS', 'UPDATE_FACT_TABLE'))"""
+
+TIME_TO_TREND = f"""WITH snapshots AS ({LATEST_VIDEO_SNAPSHOTS}),
+categories AS ({FLATTEN_STAGING_CATEGORIES}),
+firsts AS (
+  SELECT category_id, publish_date, CAST({_TRENDING_DAY} AS DATE) AS trending_day FROM snapshots
+  WHERE video_id IS NOT NULL AND ({_TRENDING_DAY}) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY ({_TRENDING_DAY})) = 1
+),
+days AS (SELECT category_id, CAST(trending_day - publish_date AS INTEGER) AS days FROM firsts WHERE publish_date IS NOT NULL),
+names AS (
+  SELECT category_id, category_name FROM categories
+  QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY load_timestamp DESC, category_name ASC NULLS LAST) = 1
+)
+SELECT d.category_id, n.category_name, count(*) AS video_count, median(days) AS median_days,
+  list_sort(list(days))[CAST((9 * count(*) + 9) // 10 AS BIGINT)] AS p90_days, max(days) AS longest_days
+FROM days d LEFT JOIN names n ON n.category_id = d.category_id GROUP BY d.category_id, n.category_name"""
+
+LOAD_RUN_LOG = f"""WITH loads AS ({LOAD_NEW_FILES_ONCE}),
+raw AS ({LOAD_VIDEO_RECORDS}),
+added AS (
+  SELECT l.run_time, count(*) AS n FROM loads l JOIN raw r ON r.source_file = l.path AND r.load_timestamp = l.landed_at GROUP BY 1
+),
+runs AS (
+  SELECT unnest(generate_series(TIMESTAMP '2018-01-01', greatest(TIMESTAMP '2018-01-01', (
+    SELECT time_bucket(INTERVAL 6 HOUR, max(timezone('UTC', landed_at)) + INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND) FROM landed_files)),
+    INTERVAL 6 HOUR)) AS run_time
+),
+sizes AS (SELECT run_time, CAST(coalesce(sum(n) OVER (ORDER BY run_time), 0) AS BIGINT) AS size FROM runs LEFT JOIN added USING (run_time))
+SELECT run_time, 'MONITOR_NEW_FILES' AS step_name, 'DATA_INGESTION' AS pipeline_name, 'RUNNING' AS status,
+  CAST(0 AS BIGINT) AS records_processed, CAST(NULL AS VARCHAR) AS error_message FROM sizes
+UNION ALL SELECT run_time, 'MONITOR_NEW_FILES_COMPLETE', 'DATA_INGESTION', 'SUCCESS', size, NULL FROM sizes"""
+
+_WITHOUT_FAULTY = """(
+  SELECT * FROM trending_rows t WHERE NOT (timezone('UTC', load_timestamp) >= TIMESTAMP '2019-07-01' AND timezone('UTC', load_timestamp) < TIMESTAMP '2019-10-01')
+    AND load_timestamp = (SELECT min(load_timestamp) FROM trending_rows o WHERE o.source_file = t.source_file))"""
+
+UNDO_LOADS = f"""WITH sound_rows AS {_WITHOUT_FAULTY},
+before AS ({REFRESH_STAR_BATCHES}),
+after AS ({REFRESH_STAR_BATCHES.replace("trending_rows", "sound_rows")})
+SELECT 'removed' AS change, * FROM (SELECT * FROM before EXCEPT ALL SELECT * FROM after)
+UNION ALL SELECT 'added', * FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM before)"""

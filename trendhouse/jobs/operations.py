@@ -14,6 +14,7 @@ from ..plans.feed import derive_feed
 from ..plans.quality_run import outcome_frame, run_checks
 from ..plans.warehouse import Warehouse
 from ..session import new_run_dir
+from ..sources import read_input
 from ..sources.records import load_video_records
 from . import common
 from .merging import DEFAULT_T0, split_at
@@ -34,6 +35,12 @@ def refresh_run_history(spark: SparkSession, folder: str) -> DataFrame:
     return audit.run_history(common.step_log(spark, folder))
 
 
+def upsert_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows merged per second by each merging step of the timed refresh runs."""
+    common.configure(spark)
+    return audit.merge_rates(read_input(spark, folder, "timed_steps"))
+
+
 def recent_run_steps(spark: SparkSession, folder: str) -> DataFrame:
     """The latest 100 rows of the step log."""
     return audit.recent_steps(common.step_log(spark, folder))

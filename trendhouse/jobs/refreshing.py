@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans import retention
 from ..plans.backfill import backfill, batch_audit
+from ..plans.undo import faulty_landings, withdraw_loads
 from ..plans.warehouse import Warehouse
+from ..sources.landing import LANDING
 from ..sources.documents import load_category_documents
 from ..sources.records import load_video_records
 from . import common
@@ -37,3 +40,18 @@ def refresh_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What every load window merged, and how the quality checks stood after it."""
     return batch_audit(_refreshed(spark, folder).log.read())
+
+
+def undo_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes in the refreshed fact when faulty files, and all but the first landing of a path, are taken back out."""
+    wh = common.fresh_warehouse(spark, "undo")
+    records, files = common.records(spark, folder), common.category_files(spark, folder)
+    wh.write("raw_videos", load_video_records(records), "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
+    wh.write("raw_categories", load_category_documents(files), "DATA_INGESTION", "LOAD_CATEGORY_DOCUMENTS")
+    backfill(wh, wh.read("raw_videos"), wh.read("raw_categories"))
+    return withdraw_loads(wh, faulty_landings(records.select(*LANDING).unionByName(files.select(*LANDING))))
+
+
+def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video, what moves to the archive when snapshots from before July 2019 are no longer kept."""
+    return retention.apply_retention(_refreshed(spark, folder))

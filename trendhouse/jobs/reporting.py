@@ -142,3 +142,8 @@ def category_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def tag_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many videos and channels use each tag, when, and the most views a video with it reached."""
     return trends.tag_reach(common.star(spark, folder).staging_videos)
+
+
+def time_to_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after publication videos first trend, per category."""
+    return trends.time_to_trend(latest_video_snapshots(spark, folder), common.categories(spark, folder)[1])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHECK_STEPS = ("NULL_KEY_CHECK", "MISSING_CATEGORY_CHECK")
+#: Steps of a refresh that merge rows into stored tables.
+MERGE_STEPS = ("PROCESS_NEW_VIDEOS", "PROCESS_NEW_CATEGORIES", "UPDATE_DIMENSIONS", "UPDATE_FACT_TABLE")
 #: Log ids that are put in order in one task.
 SLICE_IDS = 1_000_000
 
@@ -31,6 +33,15 @@ def daily_check_outcomes(log: DataFrame, checks: tuple[str, ...] = CHECK_STEPS)
                  .alias("failed_records")))
 
 
+def merge_rates(log: DataFrame, steps: tuple[str, ...] = MERGE_STEPS) -> DataFrame:
+    """Rows merged per second by each execution of a merging step; NULL if it has no end, or one that isn't after its start."""
+    seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6
+    return (log.where(F.col("step_name").isin(*steps))
+            .select("pipeline_run_id", "step_name", "status", "start_time", F.col("records_processed").alias("rows_merged"),
+                    F.when(seconds >= 0, seconds).alias("seconds"))
+            .withColumn("rows_per_second", F.try_divide(F.col("rows_merged").cast("double"), F.col("seconds"))))
+
+
 def recent_steps(log: DataFrame, k: int = 100) -> DataFrame:
     """The latest ``k`` audit rows by start time, then run id, newest first."""
     return log.orderBy(F.col("start_time").desc_nulls_last(), F.col("pipeline_run_id").desc_nulls_last()).limit(k)

@@ -46,7 +46,7 @@ def flatten_categories(documents: DataFrame, keep: tuple[str, ...] = ()) -> Data
     id_text = F.try_variant_get(F.col("item"), "$.id", "string")
     flag_text = F.lower(F.try_variant_get(F.col("item"), "$.snippet.assignable", "string"))
     return exploded.select(
-        F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("bigint")).alias("category_id"),
+        F.when(id_text.rlike(r"^[+-]?[0-9]+\z"), id_text.try_cast("bigint")).alias("category_id"),
         F.try_variant_get(F.col("item"), "$.snippet.title", "string").alias("category_name"),
         F.when(flag_text == "true", F.lit(True)).when(flag_text == "false", F.lit(False)).alias("assignable"),
         F.try_variant_get(F.col("item"), "$.etag", "string").alias("etag"),

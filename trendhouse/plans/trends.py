@@ -85,3 +85,29 @@ def tag_reach(staging_videos: DataFrame) -> DataFrame:
             .groupBy("tag", "video_id", "channel_title").agg(*ranges)
             .groupBy("tag").agg(F.count_distinct("video_id").alias("video_count"),
                                 F.count_distinct("channel_title").alias("channel_count"), *ranges))
+
+
+def time_to_trend(snapshots: DataFrame, staging_categories: DataFrame) -> DataFrame:
+    """Per category, how many days after publication videos first trend: median, 90th percentile and longest.
+
+    ``snapshots`` holds one row per video and trending day. Each video counts
+    once, by its first readable day, if it has a publish date. Categories carry
+    their newest name. Ranks are read off the number of videos per day count, so
+    no category is sorted in one task.
+    """
+    day = trending_day(F.col("trending_date"))
+    first = (snapshots.where(F.col("video_id").isNotNull() & day.isNotNull()).groupBy("video_id")
+             .agg(F.min(F.struct(day.alias("day"), "category_id", "publish_date")).alias("first")).select("first.*")
+             .where("publish_date IS NOT NULL"))
+    per_days = first.groupBy("category_id", F.date_diff("day", "publish_date").alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    category = Window.partitionBy("category_id")
+    ranked = per_days.withColumns({"upto": F.sum("n").over(category.orderBy("days")), "total": F.sum("n").over(category)})
+    # With an even number of videos the two middle ones are those at total / 2 and right after it.
+    low = F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("days")))
+    high = F.min(F.when(F.col("upto") * 2 > F.col("total"), F.col("days")))
+    found = ranked.groupBy("category_id").agg(
+        F.sum("n").alias("video_count"), ((low + high) / 2).alias("median_days"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("total") * 9, F.col("days"))).alias("p90_days"), F.max("days").alias("longest_days"))
+    names = name_spans(staging_categories).where("until IS NULL").select("category_id", "category_name")
+    return found.join(names, "category_id", "left").select(
+        "category_id", "category_name", "video_count", "median_days", "p90_days", "longest_days")

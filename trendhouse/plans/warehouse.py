@@ -22,6 +22,7 @@ LAYERS = {
     "staging_videos": "staging", "staging_categories": "staging",
     "dim_date": "dwh", "dim_category": "dwh", "dim_video": "dwh", "fact_video_stats": "dwh",
     "category_metrics": "analytics", "daily_video_metrics": "analytics",
+    "fact_video_stats_archive": "archive", "dim_video_archive": "archive", "withdrawn_landings": "raw",
 }
 FACT_LAYOUT = ("date_key", "category_key")
 

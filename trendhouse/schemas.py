@@ -67,6 +67,7 @@ INPUT_SCHEMAS = {
     "category_docs": CATEGORY_DOCS,
     "landed_files": LANDED_FILES,
     "step_log": STEP_LOG,
+    "timed_steps": STEP_LOG,
 }
 
 RAW_VIDEO_COLUMNS = CSV_COLUMNS + ["source_file", "load_timestamp"]
