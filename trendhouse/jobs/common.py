@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.cleanse import flatten_categories
 from ..plans.star import Star, build_star
 from ..plans.warehouse import Warehouse
+from ..schemas import COUNTERS
 from ..session import configure, cut_lineage, new_run_dir
 from ..sources import read_input
 from ..sources.documents import load_category_documents
@@ -34,14 +36,25 @@ def step_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "step_log")
 
 
-def star(spark: SparkSession, folder: str, current: str = "all") -> Star:
+#: What the calendar and the fact are made of.
+FACT_SOURCES = ["video_id", "trending_date", "category_id", "publish_date", "publish_year", *COUNTERS, "source_file", "load_timestamp"]
+#: What the reports read besides; tags, links and descriptions are most of a video's bytes.
+REPORT_SOURCES = [*FACT_SOURCES, "title", "channel_title", "publish_time"]
+
+
+def star(spark: SparkSession, folder: str, current: str = "all", columns: list[str] | None = None) -> Star:
     """The star built from the landed inputs of ``folder``.
 
     Staging videos are stored in the shared folder first: the calendar,
     the video dimension and the fact all read them, and parsing landed text
-    is the costliest step, so it runs once per job.
+    is the costliest step, so it runs once per job. With ``columns``, only these
+    are stored, and all others read as NULL.
     """
-    return build_star(records(spark, folder), category_files(spark, folder), current=current, stage=cut_lineage)
+    def stage(staging: DataFrame) -> DataFrame:
+        kept = cut_lineage(staging.select(*(columns or staging.columns)))
+        return kept.select(*(F.col(f.name) if f.name in kept.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in staging.schema))
+
+    return build_star(records(spark, folder), category_files(spark, folder), current=current, stage=stage)
 
 
 def categories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -63,14 +63,14 @@ def flatten_staging_categories(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed 1000-day calendar from the earliest publish date."""
     wh = common.fresh_warehouse(spark, "dim-date")
-    wh.write("dim_date", build_dim_date(common.star(spark, folder).staging_videos), step="CREATE_DIM_DATE")
+    wh.write("dim_date", build_dim_date(common.star(spark, folder, columns=common.FACT_SOURCES).staging_videos), step="CREATE_DIM_DATE")
     return wh.read("dim_date")
 
 
 def extend_dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     """A calendar spanning every publish date; later loads append only missing days."""
     wh = common.fresh_warehouse(spark, "dim-date-extended")
-    wh.write("dim_date", extend_dim_date(common.star(spark, folder).staging_videos), step="EXTEND_DIM_DATE",
+    wh.write("dim_date", extend_dim_date(common.star(spark, folder, columns=common.FACT_SOURCES).staging_videos), step="EXTEND_DIM_DATE",
              mode="append")
     return wh.read("dim_date")
 
@@ -103,7 +103,7 @@ def build_dim_video_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_video_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot fact, stored clustered by date and category key."""
-    s = common.star(spark, folder)
+    s = common.star(spark, folder, columns=common.FACT_SOURCES)
     wh = common.fresh_warehouse(spark, "fact")
     wh.write("fact_video_stats", build_fact(s.staging_videos, s.dim_date), step="CREATE_FACT_VIDEO_STATS")
     return wh.read("fact_video_stats")
@@ -111,7 +111,7 @@ def build_fact_video_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """The fact written laid out by (date_key, category_key), read back."""
-    s = common.star(spark, folder)
+    s = common.star(spark, folder, columns=common.FACT_SOURCES)
     wh = common.fresh_warehouse(spark, "fact-clustered")
     wh.write("fact_video_stats", s.fact_video_stats, step="CREATE_FACT_VIDEO_STATS")
     return wh.read("fact_video_stats")
@@ -136,7 +136,7 @@ def table_row_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each staging video row paired with its matching staging categories, or marked INVALID."""
-    s = common.star(spark, folder)
+    s = common.star(spark, folder, columns=common.FACT_SOURCES)
     cats = s.staging_categories.select(F.col("category_id").alias("valid_category_id"), "category_name")
     return (s.staging_videos.select("video_id", F.col("category_id").alias("video_category_id"))
             .join(cats, F.col("video_category_id") == F.col("valid_category_id"), "left")
@@ -147,17 +147,17 @@ def validate_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Merge keys carried by several staging rows."""
-    return profiling.duplicate_merge_keys(common.star(spark, folder).staging_videos)
+    return profiling.duplicate_merge_keys(common.star(spark, folder, columns=common.FACT_SOURCES).staging_videos)
 
 
 def star_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """How far natural-key joins multiply each video's fact rows."""
-    s = common.star(spark, folder)
+    s = common.star(spark, folder, columns=common.FACT_SOURCES)
     return profiling.star_join_fanout(s.fact_video_stats, s.dim_video, s.dim_category)
 
 
 def calendar_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows the fixed calendar drops from the fact, per publish year."""
-    s = common.star(spark, folder)
+    s = common.star(spark, folder, columns=common.FACT_SOURCES)
     return profiling.calendar_coverage(s.staging_videos, s.dim_date)
 
