@@ -230,6 +230,32 @@ def test_licenses(spark):
         (4, 2, 0, None, None, "", ""), (5, 6, 0, None, None, "", "gpl"), (6, 4, 0, None, None, "", "")]
 
 
+def test_altered_licence_notices(spark):
+    """Each notice, with any one word outside its key phrase altered, left out or put in, still gets its label; made-up texts around it."""
+    rng, rows, expected = random.Random(8), [], {}
+    for template in license_scan.TEMPLATES:
+        words, key = template.words.split(), template.key.split()
+        at = next(k for k in range(len(words)) if words[k:k + len(key)] == key)
+        for k in range(len(words)):
+            if at <= k < at + len(key):
+                continue
+            for new in (["other"], [], [words[k], "other"]):
+                text = [f"w{rng.randrange(50)}" for _ in range(rng.randrange(40))] + words[:k] + new + words[k + 1:] + ["end"]
+                expected[len(rows)] = template.label
+                rows.append((len(rows), " ".join(text), "x"))
+    clean = len(rows)
+    rows += [(clean + k, " ".join(rng.choices(license_scan.TEMPLATES[k % 9].words.split(), k=200)), None) for k in range(20)]
+    rows += [(None, None, None), (None, "", None), rows[0], (-1, "software " * 50000, None)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, starts_0 string"))
+    result = found.collect()
+    assert len(result) == len(rows) and found.columns[:2] == ["doc_id", "starts_0"]
+    labels = {r.doc_id: r.labels.split(",") for r in result}
+    assert [k for k, label in expected.items() if label not in labels[k]] == []
+    assert all(0 <= r.score <= 1 for r in result) and labels[-1] == [""]
+    assert all(labels[clean + k] == [""] for k in range(20))  # a notice's words in any order are no notice
+    assert license_scan.scan_licenses(spark.createDataFrame([], "text string")).count() == 0
+
+
 def test_severity_finds_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = tables.documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
