@@ -191,9 +191,11 @@ def _compare(threshold: float):
     return tile
 
 
-def compared_groups(tied: DataFrame, banded: DataFrame, buckets: DataFrame) -> DataFrame:
+def compared_groups(tied: DataFrame, bucketed: DataFrame) -> DataFrame:
     """Rows (row, tiles, by_band): the groups that each tied row is compared in, and its block in each.
 
+    ``bucketed`` has a row (row, band, hash, low, members) for each member of a bucket.
+
     That is the row's component (band -1), or its buckets if a component has over
     one block and all of its buckets together make fewer pairs.
     """
@@ -203,7 +205,7 @@ def compared_groups(tied: DataFrame, banded: DataFrame, buckets: DataFrame) -> D
                         F.pmod(F.xxhash64("row"), blocks).cast("int").alias("block"))
 
     nodes = tied.withColumnRenamed("node", "row")
-    pairs = (buckets.join(nodes, buckets["low"] == nodes["row"]).groupBy("root")
+    pairs = (bucketed.where("row = low").join(nodes, "row").groupBy("root")
              .agg(F.sum(F.col("members").cast("double") * F.col("members")).alias("pairs")))
     sizes = stored(nodes.groupBy("root").agg(F.count("*").alias("size")).join(pairs, "root", "left").select(
         "root", "size", F.coalesce((F.col("size") > BLOCK) & (F.col("pairs") < F.col("size").cast("double") * F.col("size")),
@@ -212,7 +214,7 @@ def compared_groups(tied: DataFrame, banded: DataFrame, buckets: DataFrame) -> D
     whole = sized.where("NOT by_band").select("row", F.array(tile(F.col("root"), F.lit(-1), "size")).alias("tiles"), "by_band")
     if sizes.where("by_band").isEmpty():
         return whole
-    loose = banded.join(buckets, ["band", "hash"]).join(sized.where("by_band").select("row"), "row", "left_semi")
+    loose = bucketed.join(sized.where("by_band").select("row"), "row", "left_semi")
     return whole.unionByName(loose.groupBy("row").agg(F.collect_list(tile(F.col("hash"), F.col("band"), "members")).alias("tiles"))
                              .withColumn("by_band", F.lit(True)))
 
@@ -237,19 +239,18 @@ def _link(texts: DataFrame, n: int = 5, threshold: float = 0.8, recall: float =
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = stored(texts.mapInArrow(_signatures(n, bands, rows),
                                      f"row long, doc_id {id_type}, same binary, bands array<long>"), "signatures")
-    same = stored(signed.where("same is not null").groupBy("same").agg(F.min("row").alias("first"), F.count("*").alias("copies")),
-                  "same-words")
-
-    banded = (signed.join(same.select(F.col("first").alias("row")), "row", "left_semi")
-              .select("row", F.posexplode("bands").alias("band", "hash")))
-    buckets = stored(banded.groupBy("band", "hash").agg(F.min("row").alias("low"), F.count("*").alias("members")).where("members > 1"),
-                     "buckets")
-    ties = (banded.join(buckets, ["band", "hash"]).where("row > low")
-            .select(F.col("row").alias("a"), F.col("low").alias("b")).distinct())
+    # The representatives' bands come along, so that no join has to fetch them.
+    same = stored(signed.where("same is not null").groupBy("same").agg(F.min(F.struct("row", "bands")).alias("_low"), F.count("*").alias("copies"))
+                  .select("same", F.col("_low.row").alias("first"), F.col("_low.bands").alias("bands"), "copies"), "same-words")
+
+    banded = same.select(F.col("first").alias("row"), F.posexplode("bands").alias("band", "hash"))
+    buckets = banded.groupBy("band", "hash").agg(F.min("row").alias("low"), F.count("*").alias("members")).where("members > 1")
+    bucketed = stored(banded.join(stored(buckets, "buckets"), ["band", "hash"]), "bucketed")
+    ties = bucketed.where("row > low").select(F.col("row").alias("a"), F.col("low").alias("b")).distinct()
     tied = stored(connected_components(ties), "candidates")
 
-    members = compared_groups(tied, banded, buckets).join(same.select(F.col("first").alias("row"), "copies"), "row")
-    bands_of = signed.select("row", "bands").join(members.where("by_band").select("row"), "row", "left_semi")
+    members = compared_groups(tied, bucketed).join(same.select(F.col("first").alias("row"), "copies"), "row")
+    bands_of = same.select(F.col("first").alias("row"), "bands").join(members.where("by_band").select("row"), "row", "left_semi")
     members = members.join(bands_of, "row", "left").drop("by_band")
     # Most texts are tied to none; all stay where they are, and each task reads the members among its own.
     sets = texts.select("row", "text").mapInArrow(
