@@ -75,7 +75,9 @@ def test_split_numbering_matches_window_on_a_hot_key(spark):
     df = spark.createDataFrame(rows, "g string, a int, b int")
     order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
     ours = number_within(df, ["g"], order, F.col("a"), "n", "size")
+    sliced = number_within(df, ["g"], order, F.col("a"), "n", "size", limit=60)
     w = Window.partitionBy("g").orderBy(*order)
     ref = df.withColumn("n", F.row_number().over(w)).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("g")))
     cols = ["g", "a", "b", "n", "size"]
     assert _bag(ours, cols) == _bag(ref, cols)
+    assert _bag(sliced, cols) == _bag(ref, cols)
