@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from trendhouse.operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes
+from trendhouse.operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes, upsert_marked
 
 TARGET = "k string, d string, v bigint, c bigint"
 
@@ -86,3 +86,6 @@ def test_upsert_changes_equal_the_compared_feed(spark):
     cols = ["k", "d", "v", "c", "change_type"]
     assert _rows(upsert_changes(target, batch, ["k", "d"]), cols) == _rows(compared, cols)
     assert len(_rows(compared, cols)) == 4
+    marked = upsert_marked(target, batch, ["k", "d"], ["v", "c"])
+    assert _rows(marked.where("change_type IS NOT NULL"), cols) == _rows(compared, cols)
+    assert marked.count() == after.count()

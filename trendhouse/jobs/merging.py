@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..operators.dimensions import build_dim_category, build_dim_date, build_dim_video, build_fact
-from ..operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes
+from ..operators.merge import latest_per_key, scd2, table_changes, upsert, upsert_changes, upsert_marked
 from ..plans import fact_merge
 from ..plans.warehouse import Warehouse
 from ..schemas import (CATEGORY_TRACKED, FACT_COLUMNS, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY,
@@ -44,7 +44,7 @@ def staged_categories(spark: SparkSession, folder: str) -> DataFrame:
 def _video_merge(spark: SparkSession, folder: str, t0: str):
     staging = staged_videos(spark, folder)
     before, later = split_at(staging, t0)
-    return before, cut_lineage(latest_per_key(later, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS))
+    return before, cut_lineage(latest_per_key(later, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS), near="video_id")
 
 
 def _category_merge(spark: SparkSession, folder: str, t0: str):
@@ -66,19 +66,16 @@ def upsert_staging_videos(spark: SparkSession, folder: str, t0: str = DEFAULT_T0
     wh = common.fresh_warehouse(spark, "upsert-staging-videos")
     wh.write("staging_videos", before, version="0", step="CREATE_STAGING_VIDEOS")
     target = wh.read("staging_videos", "0")
-    merged = upsert(target, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES)
-    wh.write("staging_videos", merged, version="1", step="PROCESS_NEW_VIDEOS")
-    after = wh.read("staging_videos", "1")
-    wh.write("staging_video_changes", table_changes(target, after, VIDEO_MERGE_KEY, batch), version="1",
-             step="STAGING_VIDEO_CHANGES")
-    return after
+    merged = cut_lineage(upsert_marked(target, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES), near="video_id")
+    wh.write("staging_videos", merged.drop("change_type"), version="1", step="PROCESS_NEW_VIDEOS")
+    wh.write("staging_video_changes", merged.where("change_type IS NOT NULL"), version="1", step="STAGING_VIDEO_CHANGES")
+    return wh.read("staging_videos", "1")
 
 
 def staging_video_changes(spark: SparkSession, folder: str, t0: str = DEFAULT_T0) -> DataFrame:
     """Rows inserted or updated in staging videos by the merge at ``t0``, as new images."""
     before, batch = _video_merge(spark, folder, t0)
-    after = upsert(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES)
-    changes = table_changes(before, after, VIDEO_MERGE_KEY, batch)
+    changes = upsert_marked(before, batch, VIDEO_MERGE_KEY, VIDEO_UPDATES).where("change_type IS NOT NULL")
     return changes.select("video_id", "trending_date", "title", "category_id", "publish_date", "views", "likes",
                           "dislikes", "comment_count", "description", "source_file", "load_timestamp",
                           "change_type")

@@ -9,13 +9,15 @@ in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordering import asc_key, desc_key, pick_first
+from ..functions.ordering import desc_key, pick_first
 from ..functions.parsing import trending_day
+from .sequence import split_large_groups
 
 
 def _all_present(keys: list[str]) -> Column:
@@ -34,12 +36,25 @@ def latest_per_key(df: DataFrame, keys: list[str], columns: list[str] | None = N
     order = [desc_key("load_timestamp", "timestamp")]
     if latest_trending_day:
         order.append(desc_key(trending_day(F.col("trending_date")), "date"))
-    order += [asc_key(c) for c in columns if c not in keys and c != "load_timestamp"]
+    ties = [c for c in columns if c not in keys and c != "load_timestamp"]
     present = _all_present(keys)
-    picked = pick_first(df.where(present), keys, order, columns)
+    picked = by_first_key(df.where(present), keys, lambda rows: pick_first(rows, keys, order, columns, ties))
     return picked.unionByName(df.where(~present).select(*columns))
 
 
+def by_first_key(rows: DataFrame, keys: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work``, which handles the rows of each ``keys`` value on their own, done on all ``rows``.
+
+    Rows are shuffled by the first key alone, so that a video's snapshots, which
+    repeat its texts, stay next to each other and compress well on the way. Rows
+    of a first key with very many are spread by all keys.
+    """
+    if len(keys) == 1:
+        return work(rows)
+    small, large = split_large_groups(rows, keys[:1])
+    return work(small.repartition(keys[0])).unionByName(work(large))
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update: list[str]) -> DataFrame:
     """Merge ``batch`` (at most one row per non-NULL key) into ``target``.
 
@@ -50,17 +65,33 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update: list[st
     Presence is decided by a flag, never by ``coalesce``, so a NULL in the
     batch overwrites a value.
     """
+    return upsert_marked(target, batch, keys, update).drop("change_type")
+
+
+def upsert_marked(target: DataFrame, batch: DataFrame, keys: list[str], update: list[str]) -> DataFrame:
+    """:func:`upsert` with a ``change_type``: INSERT or UPDATE, or NULL for rows that are as they were.
+
+    Both tables are shuffled once, together: the batch row of a key comes before
+    the target rows that it updates.
+    """
     present = _all_present(keys)
-    keyed = batch.where(present)
-    incoming = keyed.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update], F.lit(True).alias("_matched"))
-    merged = target.join(incoming, keys, "left")
-    hit = F.coalesce(F.col("_matched"), F.lit(False))
-    updated = merged.select(*[
-        F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c)
-        for c in target.columns])
-    inserts = keyed.join(target.select(*keys).where(present).distinct(), keys, "left_anti")
-    return (updated.unionByName(inserts.select(*target.columns))
-            .unionByName(batch.where(~present).select(*target.columns)))
+    columns = target.columns
+    both = target.select(*columns, F.lit(1).alias("_old")).unionByName(batch.select(*columns, F.lit(0).alias("_old")))
+    inserted = F.when(F.col("_old") == 0, F.lit("INSERT"))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        key = Window.partitionBy(*keys).orderBy("_old")
+        incoming = F.when(F.col("_old") == 0, F.struct(*update))
+        seen = (rows.withColumns({"_new": F.first(incoming).over(key.rowsBetween(Window.unboundedPreceding, 0)),
+                                  "_next": F.lead("_old").over(key)})
+                .where((F.col("_old") == 1) | F.col("_next").isNull()))
+        hit = F.col("_new").isNotNull()
+        differ = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_new.{c}")) for c in update])
+        return seen.select(*[F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in update else F.col(c) for c in columns],
+                           F.coalesce(inserted, F.when(hit & differ, F.lit("UPDATE"))).alias("change_type"))
+
+    unkeyed = both.where(~present).select(*columns, inserted.alias("change_type"))
+    return by_first_key(both.where(present), keys, merged).unionByName(unkeyed)
 
 
 def table_changes(before: DataFrame, after: DataFrame, keys: list[str],
