@@ -71,7 +71,7 @@ def window_figures(videos: DataFrame, categories: DataFrame, documents: DataFram
 def backfill(wh: Warehouse, raw_videos: DataFrame, raw_categories: DataFrame) -> None:
     """Write all tables of ``wh`` as refreshing it window by window from nothing would leave them."""
     window = load_window(F.col("load_timestamp"))
-    videos = cut_lineage(clean_videos(raw_videos).withColumn("_window", window))
+    videos = cut_lineage(clean_videos(raw_videos).withColumn("_window", window), near="video_id")
     categories = cut_lineage(flatten_categories(raw_categories).withColumn("_window", window))
 
     def write(name: str, df: DataFrame) -> DataFrame:

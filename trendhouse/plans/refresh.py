@@ -33,7 +33,7 @@ from ..operators.cleanse import clean_videos, flatten_categories
 from ..operators.merge import latest_per_key, upsert
 from ..schemas import (CATEGORY_TRACKED, DIM_DATE_COLUMNS, FACT_COLUMNS, FACT_MERGE_KEY, STAGING_CATEGORY_COLUMNS,
                        STAGING_VIDEO_COLUMNS, TABLE_SCHEMAS, VIDEO_MERGE_KEY, VIDEO_TRACKED)
-from ..session import cut_lineage
+from ..session import CODEC, cut_lineage
 from . import reports
 from .quality_run import run_checks
 from .star import Star
@@ -139,7 +139,7 @@ class StarRefresh:
         def store(name: str, rows: DataFrame, part: Column) -> None:
             path = f"{stored}/{name}"
             (rows.select(*self.schemas[name].fieldNames(), part.alias(PART)).hint("rebalance", PART)
-             .write.mode("overwrite").partitionBy(PART).parquet(path))
+             .write.mode("overwrite").option("compression", CODEC).partitionBy(PART).parquet(path))
             if parts := stored_parts(self.spark, path, PART):
                 prepared[name] = parts
 
@@ -257,9 +257,7 @@ def replay(staging: DataFrame, window: Column) -> DataFrame:
     """:func:`replay_fact` with the batch that brought each fact in, as ``_since``."""
     staged = staging.withColumn("_batch", window)
     keyed = staged.where(F.col("video_id").isNotNull() & F.col("trending_date").isNotNull())
-    rest = [c for c in STAGING_VIDEO_COLUMNS if c not in VIDEO_MERGE_KEY and c != "load_timestamp"]
-    order = [desc_key("load_timestamp", "timestamp")] + [asc_key(c) for c in rest]
-    per_batch = pick_first(keyed, VIDEO_MERGE_KEY + ["_batch"], order, STAGING_VIDEO_COLUMNS + ["_batch"])
+    per_batch = latest_per_key(keyed, [*VIDEO_MERGE_KEY, "_batch"], [*STAGING_VIDEO_COLUMNS, "_batch"])
     used = per_batch.where(F.col("publish_date").isNotNull())
     first = F.min(F.struct("_batch", "category_id", "publish_date"))
     last = F.max(F.struct("_batch", *FACT_UPDATES))
@@ -293,7 +291,7 @@ def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column:
     latest = latest_per_key(staged, [id_column, "_window"], [*columns, "_window"], latest_trending_day)
     live = F.col("is_current") & F.col(id_column).isNotNull()
     rows = cut_lineage(dim.where(live).select(*attributes, "version", F.lit("").alias("_window")).unionByName(
-        latest.select(*attributes, F.lit(None).cast("int").alias("version"), "_window")))
+        latest.select(*attributes, F.lit(None).cast("int").alias("version"), "_window")), near=id_column)
     keyed, key = rows.where(F.col(id_column).isNotNull()), F.col(id_column).alias(key_column)
 
     def follow(opened: Column, row: Column) -> Column:
@@ -305,11 +303,11 @@ def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column:
     seen = F.sort_array(F.collect_list(F.struct("_window", *hashes)))
     versions = (keyed.groupBy(id_column).agg(seen.alias("_seen"), F.coalesce(F.max("version"), F.lit(1)).alias("_first"))
                 .withColumn("_opened", F.aggregate("_seen", F.slice("_seen", 1, 0), follow))
-                .select(id_column, "_first", F.size("_opened").alias("_count"),
-                        F.posexplode(F.transform("_opened", lambda r: r["_window"])).alias("_place", "_window")))
-    history = keyed.drop("version").join(versions, [id_column, "_window"]).select(
-        key, *attributes, (F.col("_first") + F.col("_place")).cast("int").alias("version"),
-        (F.col("_place") + 1 == F.col("_count")).alias("is_current"))
+                .select(id_column, "_first", F.transform("_opened", lambda r: r["_window"]).alias("_opened")))
+    place = F.array_position("_opened", F.col("_window"))  # from 1; 0 for windows that opened none
+    history = keyed.drop("version").join(versions, id_column).where(place > 0).select(
+        key, *attributes, (F.col("_first") + place - 1).cast("int").alias("version"),
+        (place == F.size("_opened")).alias("is_current"))
     unkeyed = rows.where(F.col(id_column).isNull()).select(
         key, *attributes, F.lit(1).alias("version"), F.lit(True).alias("is_current"))
     return history.unionByName(unkeyed).unionByName(dim.where(~live)).select(*dim.columns)
