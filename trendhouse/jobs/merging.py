@@ -157,7 +157,7 @@ def _merge_into_fact(spark: SparkSession, folder: str, t0: str) -> tuple[Warehou
     calendar = cut_lineage(build_dim_date(before))
     wh = common.fresh_warehouse(spark, "fact-merge")
     fact_merge.store_fact(wh, build_fact(before, calendar))
-    changes = upsert_changes(before, batch, VIDEO_MERGE_KEY)
+    changes = cut_lineage(upsert_changes(before, batch, VIDEO_MERGE_KEY), near="video_id")
     latest = latest_per_key(changes.select(*STAGING_VIDEO_COLUMNS), VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)
     months = fact_merge.merge_fact(wh, cut_lineage(build_fact(latest, calendar)))
     wh.log.flush()

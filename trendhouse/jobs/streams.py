@@ -53,7 +53,8 @@ def stream_refresh_star(spark: SparkSession, folder: str) -> DataFrame:
     wh = common.fresh_warehouse(spark, "stream-refresh")
     wh.write("raw_categories", load_category_documents(common.category_files(spark, folder)), "DATA_INGESTION",
              "LOAD_CATEGORY_DOCUMENTS")
-    wh.write("raw_videos", load_video_records(common.records(spark, folder)), "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
+    videos = load_video_records(common.records(spark, folder)).sortWithinPartitions("video_id")  # alike rows compress well together
+    wh.write("raw_videos", videos, "DATA_INGESTION", "LOAD_VIDEO_RECORDS")
     streams = {name: spark.readStream.schema(wh.read(name).schema).parquet(wh.path(name))
                for name in ("raw_categories", "raw_videos")}
     refresh = StarRefresh(wh)

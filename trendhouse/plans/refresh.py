@@ -190,7 +190,8 @@ class StarRefresh:
             return [r[0] for r in rows.select(part).distinct().collect()]  # months and hash parts: few
 
         month = parts(trending_month("video_id", batch_id))
-        newest = latest_per_key(keyed, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS).unionByName(unkeyed.select(*STAGING_VIDEO_COLUMNS))
+        newest = cut_lineage(latest_per_key(keyed, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS).unionByName(
+            unkeyed.select(*STAGING_VIDEO_COLUMNS)), near="video_id")  # a merge reads its batch more than once
         store("staging_videos", upsert(self.current("staging_videos", month), newest, VIDEO_MERGE_KEY, VIDEO_UPDATES),
               trending_month("video_id", batch_id))
         calendar = self.current("dim_date")
@@ -203,7 +204,7 @@ class StarRefresh:
 
         # A stored fact keeps the category and date of its first row, unless an earlier one has come late.
         updates = FACT_UPDATES + ["category_key", "date_key"] * late
-        facts = replay_fact(keyed.unionByName(unkeyed), F.col("_window"))
+        facts = cut_lineage(replay_fact(keyed.unionByName(unkeyed), F.col("_window")))
         store("fact_video_stats", upsert(self.current("fact_video_stats", month), facts, FACT_MERGE_KEY, updates),
               trending_month("video_key", batch_id))
 
