@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from builders import category_doc, docs_frame, record, records_frame
 from trendhouse.plans.build import build_into
 from trendhouse.plans.warehouse import Warehouse
+from trendhouse.session import TASK_BYTES, TASK_SIZES, configure
 
 VIDEOS, DAYS = 3000, 6
 
@@ -31,3 +32,16 @@ def test_repeated_texts_are_stored_in_little_room(spark, scratch):
     for name in ("raw_videos", "staging_videos", "dim_video"):
         assert wh.read(name).count() == VIDEOS * DAYS
         assert size(wh.path(name)) < texts / 3, name
+
+
+def test_tasks_are_kept_small_enough_to_sort_texts(spark):
+    before = {key: spark.conf.get(key) for key in TASK_SIZES}
+    try:
+        for given, kept in (("128MB", str(TASK_BYTES)), ("1m", "1m")):
+            for key in TASK_SIZES:
+                spark.conf.set(key, given)
+            configure(spark)
+            assert {spark.conf.get(key) for key in TASK_SIZES} == {kept}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
