@@ -5,9 +5,15 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from builders import category_doc, docs_frame, record, records_frame
+from trendhouse.operators.cleanse import clean_videos
+from trendhouse.operators.merge import latest_per_key
+from trendhouse.plans.backfill import mark_latest
 from trendhouse.plans.build import build_into
+from trendhouse.plans.refresh import load_window
 from trendhouse.plans.warehouse import Warehouse
+from trendhouse.schemas import STAGING_VIDEO_COLUMNS, VIDEO_MERGE_KEY
 from trendhouse.session import TASK_BYTES, TASK_SIZES, configure
+from trendhouse.sources.records import load_video_records
 
 VIDEOS, DAYS = 3000, 6
 
@@ -45,3 +51,18 @@ def test_tasks_are_kept_small_enough_to_sort_texts(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_one_shuffle_marks_the_latest_rows_of_every_kind(spark):
+    """Made-up rows: tied load times, a repeated row, and NULLs in parts of the keys."""
+    days = ["17.01.11", "17.02.11", None]
+    rows = [record(video_id=video, trending_date=day, title=title, load_timestamp=f"2017-11-0{load}T0{load}:00:00")
+            for video in ("a", "b", None) for day in days for load in (1, 1, 2) for title in ("x", "y")]
+    videos = clean_videos(load_video_records(records_frame(spark, rows))).withColumn("_window", load_window(F.col("load_timestamp")))
+    marked = mark_latest(videos)
+    for mark, keys, by_day in (("_in_staging", VIDEO_MERGE_KEY, False), ("_in_batch", [*VIDEO_MERGE_KEY, "_window"], False),
+                               ("_in_history", ["video_id", "_window"], True)):
+        expected = latest_per_key(videos, keys, [*STAGING_VIDEO_COLUMNS, "_window"], by_day)
+        assert 0 < expected.count() < len(rows), mark
+        found = marked.where(mark).select(*expected.columns)
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty(), mark

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ordering import asc_last
+from ..functions.parsing import trending_day
 from ..operators.cleanse import clean_videos, flatten_categories
 from ..operators.dimensions import extend_dim_date
-from ..operators.merge import latest_per_key
+from ..operators.merge import by_first_key, latest_per_key
 from ..schemas import (CATEGORY_TRACKED, STAGING_CATEGORY_COLUMNS, STAGING_VIDEO_COLUMNS, TABLE_SCHEMAS, VIDEO_MERGE_KEY,
                        VIDEO_TRACKED)
 from ..session import cut_lineage
 from . import reports
 from .quality_run import run_checks
-from .refresh import fold_windows, load_window, replay
+from .refresh import fold_latest, fold_windows, load_window, merged_facts
 from .star import Star
 from .warehouse import Warehouse, utc_now
 
@@ -68,28 +70,51 @@ def window_figures(videos: DataFrame, categories: DataFrame, documents: DataFram
             .withColumns({name: F.sum(name).over(so_far) for name in FIGURES[-2:]}))
 
 
+def mark_latest(videos: DataFrame) -> DataFrame:
+    """Mark the rows that are the latest of their kind, as :func:`latest_per_key` picks them.
+
+    ``_in_staging`` is the latest row of a merge key, ``_in_batch`` that of a merge key in its window, and ``_in_history``
+    that of a video in its window. Rows with a NULL key part are all marked. The texts of a video are shuffled once for
+    the three, and later steps only filter.
+    """
+    ties = asc_last([c for c in STAGING_VIDEO_COLUMNS if c not in ("video_id", "load_timestamp")])
+    newest = F.col("load_timestamp").desc_nulls_last()
+    last_day = trending_day(F.col("trending_date")).desc_nulls_last()
+    kinds = {"_in_staging": (VIDEO_MERGE_KEY, [newest, *ties]), "_in_batch": ([*VIDEO_MERGE_KEY, "_window"], [newest, *ties]),
+             "_in_history": (["video_id", "_window"], [newest, last_day, *ties])}
+
+    def marked(rows: DataFrame) -> DataFrame:
+        for name, (keys, order) in kinds.items():
+            first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+            rows = rows.withColumn(name, first | F.expr(" OR ".join(f"{key} IS NULL" for key in keys)))
+        return rows
+
+    without_id = videos.where("video_id IS NULL").withColumns({name: F.lit(True) for name in kinds})
+    return by_first_key(videos.where("video_id IS NOT NULL"), VIDEO_MERGE_KEY, marked).unionByName(without_id)
+
+
 def backfill(wh: Warehouse, raw_videos: DataFrame, raw_categories: DataFrame) -> None:
     """Write all tables of ``wh`` as refreshing it window by window from nothing would leave them."""
     window = load_window(F.col("load_timestamp"))
-    videos = cut_lineage(clean_videos(raw_videos).withColumn("_window", window), near="video_id")
+    videos = cut_lineage(mark_latest(cut_lineage(clean_videos(raw_videos).withColumn("_window", window), near="video_id")), near="video_id")
     categories = cut_lineage(flatten_categories(raw_categories).withColumn("_window", window))
 
     def write(name: str, df: DataFrame) -> DataFrame:
         wh.write(name, df, step=f"REFRESH_{name.upper()}")
         return wh.spark.read.schema(df.schema).parquet(wh.path(name))
 
-    def history(name: str, staged: DataFrame, key: str, tracked: list[str], columns: list[str], by_day: bool) -> DataFrame:
-        empty = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
-        return write(name, fold_windows(empty, staged, f"{key}_id", f"{key}_key", tracked, columns, by_day))
+    def empty(name: str) -> DataFrame:
+        return wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
 
-    facts = cut_lineage(replay(videos, F.col("_window")))
+    facts = cut_lineage(merged_facts(videos.where("_in_batch").withColumnRenamed("_window", "_batch")))
     star = Star(
         raw_videos=raw_videos, raw_categories=raw_categories,
-        staging_videos=write("staging_videos", latest_per_key(videos, VIDEO_MERGE_KEY, STAGING_VIDEO_COLUMNS)),
+        staging_videos=write("staging_videos", videos.where("_in_staging").select(*STAGING_VIDEO_COLUMNS)),
         staging_categories=write("staging_categories", latest_per_key(categories, ["category_id"], STAGING_CATEGORY_COLUMNS)),
         dim_date=write("dim_date", extend_dim_date(videos)),
-        dim_category=history("dim_category", categories, "category", CATEGORY_TRACKED, STAGING_CATEGORY_COLUMNS, False),
-        dim_video=history("dim_video", videos, "video", VIDEO_TRACKED, STAGING_VIDEO_COLUMNS, True),
+        dim_category=write("dim_category", fold_windows(empty("dim_category"), categories, "category_id", "category_key",
+                                                        CATEGORY_TRACKED, STAGING_CATEGORY_COLUMNS)),
+        dim_video=write("dim_video", fold_latest(empty("dim_video"), videos.where("_in_history"), "video_id", "video_key", VIDEO_TRACKED)),
         fact_video_stats=write("fact_video_stats", facts.drop("_since")))
     figures = window_figures(videos, categories, raw_categories.select(window.alias("_window")),
                              facts.withColumnRenamed("_since", "_window"), star.dim_video.withColumn("_window", window),

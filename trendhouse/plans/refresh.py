@@ -257,20 +257,23 @@ def replay_fact(staging: DataFrame, window: Column) -> DataFrame:
 def replay(staging: DataFrame, window: Column) -> DataFrame:
     """:func:`replay_fact` with the batch that brought each fact in, as ``_since``."""
     staged = staging.withColumn("_batch", window)
-    keyed = staged.where(F.col("video_id").isNotNull() & F.col("trending_date").isNotNull())
-    per_batch = latest_per_key(keyed, [*VIDEO_MERGE_KEY, "_batch"], [*STAGING_VIDEO_COLUMNS, "_batch"])
-    used = per_batch.where(F.col("publish_date").isNotNull())
+    return merged_facts(latest_per_key(staged, [*VIDEO_MERGE_KEY, "_batch"], [*STAGING_VIDEO_COLUMNS, "_batch"]))
+
+
+def merged_facts(latest: DataFrame) -> DataFrame:
+    """:func:`replay` of the row that each batch (``_batch``) leaves of a merge key, and all rows with a NULL key part."""
+    present = F.col("video_id").isNotNull() & F.col("trending_date").isNotNull()
+    used = latest.where(F.col("publish_date").isNotNull())
     first = F.min(F.struct("_batch", "category_id", "publish_date"))
     last = F.max(F.struct("_batch", *FACT_UPDATES))
-    per_key = used.groupBy(*VIDEO_MERGE_KEY).agg(first.alias("f"), last.alias("l"))
+    per_key = used.where(present).groupBy(*VIDEO_MERGE_KEY).agg(first.alias("f"), last.alias("l"))
     keyed_facts = per_key.select(
         F.col("video_id").alias("video_key"), F.col("f.category_id").alias("category_key"),
         *calendar_columns(F.col("f.publish_date"))[:1],
         *[F.col(f"l.{c}").alias(c) for c in ["views", "likes", "dislikes", "comment_count"]],
         "trending_date", F.col("l.source_file").alias("source_file"),
         F.col("l.load_timestamp").alias("load_timestamp"), F.col("f._batch").alias("_since"))
-    unkeyed = (staged.where((F.col("video_id").isNull() | F.col("trending_date").isNull())
-                            & F.col("publish_date").isNotNull())
+    unkeyed = (used.where(~present)
                .select(F.col("video_id").alias("video_key"), F.col("category_id").alias("category_key"),
                        *calendar_columns(F.col("publish_date"))[:1], "views", "likes", "dislikes",
                        "comment_count", "trending_date", "source_file", "load_timestamp", F.col("_batch").alias("_since")))
@@ -288,8 +291,13 @@ def fold_windows(dim: DataFrame, staged: DataFrame, id_column: str, key_column:
     or from NULL not counting. Only hashes of tracked values are gathered, at most
     one row per id and window. The result equals one type-2 merge per window.
     """
-    attributes = [c for c in dim.columns if c not in (key_column, "version", "is_current")]
     latest = latest_per_key(staged, [id_column, "_window"], [*columns, "_window"], latest_trending_day)
+    return fold_latest(dim, latest, id_column, key_column, tracked)
+
+
+def fold_latest(dim: DataFrame, latest: DataFrame, id_column: str, key_column: str, tracked: list[str]) -> DataFrame:
+    """:func:`fold_windows` of the row that each window leaves of an id."""
+    attributes = [c for c in dim.columns if c not in (key_column, "version", "is_current")]
     live = F.col("is_current") & F.col(id_column).isNotNull()
     rows = cut_lineage(dim.where(live).select(*attributes, "version", F.lit("").alias("_window")).unionByName(
         latest.select(*attributes, F.lit(None).cast("int").alias("version"), "_window")), near=id_column)
