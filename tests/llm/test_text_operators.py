@@ -186,6 +186,41 @@ def test_token_files(docs, spark):
                                                             piece_encoding.read_file(path))).count() == 0
 
 
+def test_words_across_lines_are_encoded_together(monkeypatch):
+    """Made-up texts with all kinds of white space get the library's ids, and one call encodes many words that span lines."""
+    import tokenizers
+
+    class Counted:
+        def __init__(self, library):
+            self.library = library
+
+        def __getattr__(self, name):
+            return getattr(self.library, name)
+
+        @classmethod
+        def from_buffer(cls, data):
+            return cls(library.from_buffer(data))
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.library.encode_batch_fast(texts, **options)
+
+    given, rng = [], random.Random(7)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    tokenizer, library = piece_encoding.read_file(path), tokenizers.Tokenizer.from_file(path)
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    token_files._word_ids.cache_clear()
+    signs = [*"  aé.\n\t'3\x85\u00a0\u2003\u2026\u3000か", "<|endoftext|>"]
+    odd = [None, "", *("".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(2000)), ""]
+    lines = ["start" + "".join(f" end{k}.\nNext{k}" for k in range(400))]
+    for texts in (lines, odd, odd[5:]):
+        ids, lengths = token_files.token_ids(pa.array([None, *texts])[1:], tokenizer)
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
+        assert texts is not lines or len(given) < 5
+    token_files._word_ids.cache_clear()
+
+
 def test_token_files_are_read_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TOKENS", 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")

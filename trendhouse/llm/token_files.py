@@ -34,11 +34,13 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .piece_encoding import read_file
 from .tables import documents, stored
-from .words import Memo, cut_at_spaces, joined, lay_out, runs
+from .words import Memo, cut_after_words, joined, lay_out, runs
 
 TOKENIZER = "byte_bpe_50k.json"
-#: White space as tokenizers split by it; a cut before a space is safe after any other character.
-NO_SPACE = r"[^\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+#: Words that can be encoded as one text: only their first character is a space, and their last one is no white space.
+JOINABLE = re.compile(r" [^ ]*\S")
+#: So many words are encoded together.
+TOGETHER = 500
 #: A file ends after the document that brings it to so many tokens.
 FILE_TOKENS = 8_000_000
 #: Bits between two entries of a rank directory.
@@ -137,8 +139,8 @@ def _word_ids(tokenizer: bytes) -> Memo:
         return [np.array(x.ids, np.uint32).tobytes() for x in library.encode_batch_fast(words, add_special_tokens=False)]
 
     def together(words: list[str]) -> list[bytes]:
-        """Words with a space before and none inside are encoded as one text; each begins at an id that opens with a space."""
-        ids = np.array(library.encode("".join(words), add_special_tokens=False).ids, np.uint32)
+        """Joinable words are encoded as one text; each begins at an id that opens with a space."""
+        ids = np.array(library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.uint32)
         starts = (np.flatnonzero(opens[ids]) * 4).tolist()
         if len(starts) != len(words):
             return one_by_one(words)
@@ -146,23 +148,24 @@ def _word_ids(tokenizer: bytes) -> Memo:
         return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
     def encode(words: list[str]) -> list[bytes]:
-        plain = [word[:1] == " " and word[1:].split() == [word[1:]] for word in words]
-
-        def parts(flag: bool) -> Iterator[bytes]:
-            some = [word for word, p in zip(words, plain) if p == flag]
-            for k in range(0, len(some), 500):
-                yield from (together if flag else one_by_one)(some[k:k + 500])
-
-        found = {flag: parts(flag) for flag in (True, False)}
-        return [next(found[flag]) for flag in plain]
+        found, places = [b""] * len(words), {True: [], False: []}
+        for k, match in enumerate(map(JOINABLE.fullmatch, words)):
+            places[match is not None].append(k)
+        for joinable, at in places.items():
+            for k in range(0, len(at), TOGETHER):
+                some = at[k:k + TOGETHER]
+                for place, ids in zip(some, (together if joinable else one_by_one)([words[i] for i in some])):
+                    found[place] = ids
+        return found
 
     return Memo(encode)
 
 
 def token_ids(texts: pa.Array, tokenizer: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all ``texts`` in a row, and how many each has."""
-    words = cut_at_spaces(pc.fill_null(texts, ""), NO_SPACE)
-    ids, starts, lengths = joined(_word_ids(tokenizer)(words.distinct.to_pylist()), "uint32")
+    words = cut_after_words(texts)  # tokenizers split texts there too
+    distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist()
+    ids, starts, lengths = joined(_word_ids(tokenizer)(distinct), "uint32")
     lengths = lengths[words.codes]
     return lay_out(ids, starts[words.codes], lengths), np.diff(np.concatenate([[0], np.cumsum(lengths)])[words.bounds])
 
