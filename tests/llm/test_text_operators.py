@@ -244,6 +244,19 @@ def test_pieces_equal_the_library():
     assert piece_encoding.decode_ids(ids, model).to_pylist() == ["", *(library.decode(x) for x in library.encode(texts))]
 
 
+def test_parts_that_no_piece_spans_are_encoded_once(monkeypatch):
+    import sentencepiece
+
+    model = piece_encoding.read_file(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL))
+    given, encode = [], piece_encoding.PieceEncoder.encode
+    monkeypatch.setattr(piece_encoding.PieceEncoder, "encode", lambda self, word: given.append(word) or encode(self, word))
+    piece_encoding._encoder.cache_clear()
+    texts = [f"hello{a}{b} hello{b}{a}hello" for a in "§¶日🙂" for b in "§¶日🙂é"]
+    assert piece_encoding.encode_texts(pa.array(texts), model).to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert len(given) == len(set(given)) < 20
+    piece_encoding._encoder.cache_clear()
+
+
 def test_packing(docs):
     found = packing.pack(docs, packing.byte_tokens("text"), permitted=(256, 1024)).collect()
     assert sum(r.n_tokens for r in found) == sum(len((r.text or "").encode()) + 1 for r in docs.collect())

@@ -3,11 +3,14 @@
 BPE builds a text's pieces by merging neighbours in the order of their scores.
 The result can be found from left to right instead, since a row of pieces is
 the right one exactly if each two neighbours are: that is, if merging their
-joined text gives the two again. So, for each word:
+joined text gives the two again. Texts are cut between characters that are
+neighbours in no piece, as nothing is ever merged there. Then, for each distinct
+part:
 
-1. An Aho-Corasick automaton finds the longest piece that starts at each place.
+1. An Aho-Corasick automaton finds the longest piece that starts at a place.
 2. The next piece is the longest one that is compatible with the piece before
-   it. Compatibility is checked by merging the two anew, and remembered.
+   it. Compatibility is checked by merging the two anew. The outcome is
+   remembered for each piece before and longest piece.
 3. Where none fits, the piece before is shortened instead. A bit field holds the
    places from which no encoding goes on, so none is tried twice.
 
@@ -30,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents
-from .words import Memo, cut_at_spaces, joined, lay_out, runs
+from .words import Memo, cut_where, joined, lay_out, runs
 
 #: What the library writes for a space.
 SPACE = "▁"
@@ -60,8 +63,18 @@ class PieceEncoder:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         known = set(whole)
-        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in known), None) for piece in whole}
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.longest: dict[str, str | None] = {"": None}  # of each beginning of a piece: the longest piece that it begins with
+        for piece in whole:
+            for n in range(1, len(piece) + 1):
+                self.longest[piece[:n]] = piece[:n] if piece[:n] in known else self.longest[piece[:n - 1]]
+        self.shorter = {piece: self.longest[piece[:-1]] for piece in whole}
+        self.reach = max(map(len, whole))
+        self.following: dict[tuple[str, str], str | None] = {}
+        self.inner = np.zeros((256, 256), bool)  # last byte of a character, first byte of the next one in some piece
+        for piece in self.scores:
+            characters = [c.encode() for c in piece.replace(SPACE, " ")]
+            for one, other in zip(characters, characters[1:]):
+                self.inner[one[-1], other[0]] = True
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours by score, the leftmost first among equals, until none can be merged."""
@@ -73,45 +86,52 @@ class PieceEncoder:
             k = min(found)[1]
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
-    def fits(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the two pieces' joined text gives the two again."""
-        if len(self.compatible) > 1_000_000:
-            self.compatible.clear()
-        known = self.compatible[pair] = self.merge(pair[0] + pair[1]) == list(pair)
-        return known
+    def follow(self, last: str, piece: str | None) -> str | None:
+        """The longest piece, ``piece`` or a beginning of it, that merging leaves as it is after ``last``."""
+        if len(self.following) > 1_000_000:
+            self.following.clear()
+        fit = piece
+        while fit is not None and self.merge(last + fit) != [last, fit]:
+            fit = self.shorter[fit]
+        self.following[last, piece] = fit
+        return fit
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text; characters without a piece stay on their own."""
-        longest = dict.fromkeys(range(len(text) + 1))
-        for end, piece in self.automaton.iter(text):
-            longest[end + 1 - len(piece)] = piece
         out: list[str] = []
-        compatible, shorter = self.compatible, self.shorter
+        longest, shorter, following, reach, beginning = self.longest, self.shorter, self.following, self.reach, self.automaton.longest_prefix
         start, last = 0, None  # last: the piece before start, None after a character without a piece
         failed = 0  # bit k: no encoding goes on from place k
-        piece = longest[0]
         while start < len(text):
-            if piece is None and longest[start] is None:
+            ahead = text[start:start + reach]
+            piece = longest[ahead[:beginning(ahead)]]
+            if piece is None:
                 out.append(text[start])
                 start += 1
-                last, piece = None, longest[start]
+                last = None
                 continue
-            while piece is not None:
-                if last is None or (fit := compatible.get((last, piece))) or fit is None and self.fits((last, piece)):
-                    end = start + len(piece)
-                    if not failed or not failed >> end & 1:
-                        break
-                piece = shorter[piece]
-            if piece is not None:
-                out.append(piece)
-                start, last, piece = end, piece, longest[end]
-            else:
-                failed |= 1 << start
-                start -= len(last)
-                piece = shorter[out.pop()]
-                last = out[-1] if out and out[-1] in shorter else None
+            while True:
+                if last is not None:
+                    pair = last, piece
+                    piece = following[pair] if pair in following else self.follow(*pair)
+                if piece is None:
+                    failed |= 1 << start
+                    start -= len(last)
+                    piece = shorter[out.pop()]
+                    last = out[-1] if out and out[-1] in shorter else None
+                elif failed and failed >> start + len(piece) & 1:
+                    piece = shorter[piece]
+                else:
+                    break
+            out.append(piece)
+            start += len(piece)
+            last = piece
         return out
 
+    def cuts(self, text: np.ndarray) -> np.ndarray:
+        """Places in UTF-8 bytes between characters that are neighbours in no piece."""
+        return np.flatnonzero(~self.inner[text[:-1], text[1:]] & (text[1:] & 0xC0 != 0x80)) + 1
+
     def encode(self, word: str) -> bytes:
         """Ids of a word's pieces, as 32-bit integers."""
         pieces = self.pieces(word.replace(" ", SPACE))
@@ -123,17 +143,17 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def _word_ids(model: bytes) -> Memo:
+def _encoder(model: bytes) -> tuple[PieceEncoder, Memo]:
     encoder = PieceEncoder(model)
-    return Memo(lambda words: list(map(encoder.encode, words)))
+    return encoder, Memo(lambda words: list(map(encoder.encode, words)))
 
 
 def encode_texts(texts: pa.Array, model: bytes) -> pa.Array:
     """Each text's ids, as a list of 32-bit integers."""
-    memo, parts = _word_ids(model), []
+    (encoder, memo), parts = _encoder(model), []
     for part in runs(texts):
         filled = pc.replace_substring(pc.fill_null(texts[part], ""), SPACE, " ")
-        words = cut_at_spaces(pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, "")))
+        words = cut_where(pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, "")), encoder.cuts)
         ids, starts, lengths = joined(memo(words.distinct.to_pylist()), "int32")
         ends = np.concatenate([[0], np.cumsum(lengths[words.codes])])[words.bounds]
         parts.append(pa.ListArray.from_arrays(ends.astype(np.int32), lay_out(ids, starts[words.codes], lengths[words.codes])))

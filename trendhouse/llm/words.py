@@ -75,34 +75,34 @@ def joined(parts: list[bytes], dtype: str) -> tuple[np.ndarray, np.ndarray, np.n
     return np.frombuffer(b"".join(parts), dtype), np.cumsum(lengths) - lengths, lengths
 
 
-def unused_character(texts: pa.Array) -> str:
-    """A character that none of ``texts`` contains."""
-    return next(c for c in map(chr, (0, *range(0xE000, 0x110000))) if not pc.any(pc.match_substring(texts, c)).as_py())
+def cut_where(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """Cut ``texts`` at the places that ``cuts`` finds in their joined UTF-8 bytes; nothing is left out.
 
-
-def cut_at_spaces(texts: pa.Array) -> Words:
-    """Cut ``texts`` before each space that follows another character; nothing is left out."""
-    mark = unused_character(texts)
-    return words_of(pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", f"\\1{mark} "), mark))
-
-
-def cut_after_words(texts: pa.Array) -> Words:
-    """Cut ``texts`` before spaces that follow a character other than white space; nothing is left out.
-
-    Cuts are found in the texts' bytes, which the words share. White space beyond ASCII is told by its first bytes,
-    as are a few other characters (quotes and dashes among them); there is no cut after any of these.
+    The words share the bytes of the texts. A missing text counts as an empty one, which has no words.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     if bounds[0] == bounds[-1]:
         return Words(np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int32), texts[:0])
-    text = np.frombuffer(data, np.uint8)
-    at = np.flatnonzero(text[bounds[0]:bounds[-1]] == ord(" ")) + bounds[0]
-    third, second, last = (text[np.maximum(at - k, 0)] for k in (3, 2, 1))
-    wide = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3) & np.isin(second, (0x80, 0x81, 0x9A)))
-    starts = np.sort(np.concatenate([bounds[:-1], at[(last > ord(" ")) & ((last < 0x80) | ~wide)]]))
-    starts = starts[(np.diff(starts, prepend=-1) > 0) & (starts < bounds[-1])]
-    ends = pa.py_buffer(np.append(starts, bounds[-1]))
-    coded = pa.LargeStringArray.from_buffers(len(starts), ends, data).dictionary_encode()
+    first = np.zeros(bounds[-1] - bounds[0] + 1, bool)
+    first[cuts(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]])] = True
+    first[bounds - bounds[0]] = True
+    starts = np.flatnonzero(first) + bounds[0]
+    coded = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data).dictionary_encode()
     return Words(np.searchsorted(starts, bounds), coded.indices.to_numpy(zero_copy_only=False), coded.dictionary)
+
+
+def cut_after_words(texts: pa.Array) -> Words:
+    """Cut ``texts`` before spaces that follow a character other than white space; nothing is left out.
+
+    White space beyond ASCII is told by its first bytes, as are a few other characters (quotes and dashes among them);
+    there is no cut after any of these.
+    """
+    def cuts(text: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(text == ord(" "))
+        third, second, last = (text[np.maximum(at - k, 0)] for k in (3, 2, 1))
+        wide = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3) & np.isin(second, (0x80, 0x81, 0x9A)))
+        return at[(last > ord(" ")) & ((last < 0x80) | ~wide)]
+
+    return cut_where(texts, cuts)
